@@ -209,3 +209,85 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("rows_out"),
     )
+
+
+# The same cleaning in plain SQL over a view `title_records`, used to test the
+# operators in DuckDB. `checked` holds the first row per (run_id, mal_id), coerced,
+# with the first broken rule in `first_error`.
+_WHOLE = ("CASE WHEN TRY_CAST({c} AS DECIMAL(38,10)) = floor(TRY_CAST({c} AS DECIMAL(38,10))) "
+          "THEN TRY_CAST(TRY_CAST({c} AS DECIMAL(38,10)) AS INTEGER) END")
+_NAMES = ("CASE WHEN {c} IS NULL OR len({c}) = 0 THEN NULL ELSE array_to_string("
+          "list_filter(list_transform({c}, lambda x: x.name), lambda n: n IS NOT NULL AND n <> ''), ', ') END")
+_DATE = ("CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+         "THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END")
+_FLAGS = "'true','yes','on','t','y','1','false','no','off','f','n','0'"
+
+CHECKED_ROWS_SQL = f"""
+WITH f AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, mal_id ORDER BY page, pos) AS rn
+        FROM title_records WHERE mal_id IS NOT NULL) WHERE rn = 1),
+c AS (SELECT run_id, mal_id, title, title_english, title_japanese, "type" AS type_,
+        "source" AS source_, {_WHOLE.format(c='episodes')} AS episodes, status AS status_,
+        CASE WHEN lower(airing) IN ('true','yes','on','t','y','1') THEN true
+             WHEN lower(airing) IN ('false','no','off','f','n','0') THEN false END AS airing,
+        {_DATE.format(c='aired."from"')} AS aired_from, {_DATE.format(c='aired."to"')} AS aired_to,
+        duration, rating,
+        CASE WHEN isfinite(TRY_CAST(score AS DOUBLE)) THEN TRY_CAST(score AS DOUBLE) END AS score,
+        {_WHOLE.format(c='scored_by')} AS scored_by, {_WHOLE.format(c='"rank"')} AS rank_,
+        {_WHOLE.format(c='popularity')} AS popularity, {_WHOLE.format(c='members')} AS members,
+        {_WHOLE.format(c='favorites')} AS favorites, synopsis, {_WHOLE.format(c='"year"')} AS year_,
+        season, {_NAMES.format(c='studios')} AS studios, {_NAMES.format(c='genres')} AS genres,
+        {_NAMES.format(c='themes')} AS themes, {_NAMES.format(c='demographics')} AS demographics,
+        airing AS airing_text, score AS score_text
+      FROM f),
+checked AS (SELECT *, CASE
+        WHEN mal_id <= 0 THEN 'mal_id'
+        WHEN title IS NULL OR title = '' THEN 'title'
+        WHEN episodes < 0 THEN 'episodes'
+        WHEN airing_text IS NOT NULL AND lower(airing_text) NOT IN ({_FLAGS}) THEN 'airing'
+        WHEN score_text IS NOT NULL AND (score IS NULL OR score < 0 OR score > 10) THEN 'score'
+        WHEN scored_by < 0 THEN 'scored_by'
+        WHEN rank_ < 0 THEN 'rank_'
+        WHEN popularity < 0 THEN 'popularity'
+        WHEN members < 0 THEN 'members'
+        WHEN favorites < 0 THEN 'favorites'
+        WHEN year_ < 1900 OR year_ > 2100 THEN 'year_'
+      END AS first_error FROM c)
+"""
+
+_CLEAN_SELECT = (
+    "run_id, mal_id, title, title_english, title_japanese, type_, source_, episodes, status_, "
+    "airing, aired_from, aired_to, duration, rating, score, scored_by, rank_, popularity, "
+    "members, favorites, synopsis, year_, season, studios, genres, themes, demographics"
+)
+
+TITLE_BATCH_CLEAN_SQL = (
+    CHECKED_ROWS_SQL + f"SELECT {_CLEAN_SELECT} FROM checked WHERE first_error IS NULL"
+)
+
+REJECTED_ROWS_QUARANTINE_SQL = (
+    CHECKED_ROWS_SQL
+    + "SELECT run_id, mal_id, title, first_error FROM checked WHERE first_error IS NOT NULL"
+)
+
+CLEANING_FUNNEL_SQL = CHECKED_ROWS_SQL + """,
+p AS (SELECT DISTINCT run_id, page, pos, mal_id FROM title_records),
+l AS (SELECT run_id, count(*) AS rows_in, count(*) FILTER (WHERE mal_id IS NULL) AS null_keys,
+             count(*) FILTER (WHERE mal_id IS NOT NULL) - count(DISTINCT mal_id) AS repeated_keys
+      FROM p GROUP BY run_id),
+r AS (SELECT run_id, count(*) AS rejected FROM checked WHERE first_error IS NOT NULL GROUP BY run_id)
+SELECT l.run_id, rows_in::BIGINT AS rows_in, null_keys::BIGINT AS null_keys,
+       repeated_keys::BIGINT AS repeated_keys, coalesce(rejected, 0)::BIGINT AS rejected,
+       (rows_in - null_keys - repeated_keys - coalesce(rejected, 0))::BIGINT AS rows_out
+FROM l LEFT JOIN r USING (run_id)
+"""
+
+RECORD_FLATTEN_SQL = f"""
+SELECT run_id, page, pos, mal_id, title, title_english, title_japanese, "type" AS type_,
+       "source" AS source_, episodes, status AS status_, airing,
+       aired."from" AS aired_from, aired."to" AS aired_to, duration, rating, score, scored_by,
+       "rank" AS rank_, popularity, members, favorites, synopsis, "year" AS year_, season,
+       {_NAMES.format(c='studios')} AS studios, {_NAMES.format(c='genres')} AS genres,
+       {_NAMES.format(c='themes')} AS themes, {_NAMES.format(c='demographics')} AS demographics
+FROM title_records
+"""
