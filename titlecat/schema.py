@@ -107,3 +107,26 @@ STATUS_FAILED = "FALLITO"
 def ddl(columns: list[tuple[str, str]]) -> str:
     """A DDL schema string for a list of (name, type) pairs."""
     return ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
+
+
+def _spark_type(dtype: str):
+    from pyspark.sql import types as T
+
+    simple = {
+        "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+        "boolean": T.BooleanType(), "date": T.DateType(), "double": T.DoubleType(),
+        "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
+    }
+    if dtype in simple:
+        return simple[dtype]
+    if dtype.startswith("decimal("):
+        precision, scale = dtype[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    raise ValueError(f"unsupported type {dtype}")
+
+
+def struct_type(columns: list[tuple[str, str]]):
+    """A StructType for (name, type) pairs, built without a running session."""
+    from pyspark.sql import types as T
+
+    return T.StructType([T.StructField(name, _spark_type(dtype)) for name, dtype in columns])
