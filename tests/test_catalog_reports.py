@@ -36,6 +36,7 @@ CASES = [
     (catalog.theme_and_demographic_frequency, reports.THEME_AND_DEMOGRAPHIC_FREQUENCY_SQL),
     (catalog.popularity_vs_score, reports.POPULARITY_VS_SCORE_SQL),
     (catalog.score_popularity_fit, reports.SCORE_POPULARITY_FIT_SQL),
+    (catalog.approx_genre_heavy_hitters, reports.APPROX_GENRE_HEAVY_HITTERS_SQL),
     (catalog.numeric_summary, profile.NUMERIC_SUMMARY_SQL),
     (catalog.score_histogram, profile.SCORE_HISTOGRAM_SQL),
     (catalog.catalog_constraint_audit, profile.CATALOG_CONSTRAINT_AUDIT_SQL),
@@ -48,3 +49,21 @@ def test_report_matches_sql(spark, scale, job, sql):
     root = data_root(scale)
     expected = duck(root).execute(sql).fetchall()
     assert_same_rows(job(spark, root), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_numeric_summary_ranks_within_one_percent(spark, scale):
+    root = data_root(scale)
+    con = duck(root)
+    for row in catalog.approx_numeric_summary(spark, root).collect():
+        c = row.column_name
+        values = sorted(v[0] for v in con.execute(
+            f"SELECT {c}::DOUBLE FROM title_catalog WHERE {c} IS NOT NULL").fetchall())
+        n = len(values)
+        assert row["count"] == n
+        assert row["min"] == values[0] and row["max"] == values[-1]
+        assert abs(row["mean"] - sum(values) / n) <= 1e-9 * max(1.0, abs(row["mean"]))
+        for q, got in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [i for i, v in enumerate(values, start=1) if v == got]
+            assert ranks, f"{c} p{q} is not a value of the column"
+            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1

@@ -13,7 +13,7 @@ from tests.conftest import data_root, duck
 from titlecat.operators import clean
 from titlecat.operators import upsert as up
 from titlecat.plans import store
-from titlecat.sources.archive import archive_batches
+from titlecat.sources.archive import archive_batches, read_archive
 from titlecat.sources.versioned_table import VersionedTable
 
 CASES = [
@@ -104,8 +104,10 @@ def test_archive_modes(spark):
     assert not archive_batches(rows.limit(0), path)
     assert archive_batches(rows, path)
     assert archive_batches(rows.filter("run_id = 1"), path)
-    assert spark.read.parquet(path).count() == 4
+    assert read_archive(spark, path).count() == 4
     with pytest.raises(FileExistsError):
         archive_batches(rows, path, "fail")
     assert archive_batches(rows, path, "replace")
-    assert sorted(r.x for r in spark.read.parquet(path).collect()) == ["b", "c"]
+    assert sorted(r.x for r in read_archive(spark, path).collect()) == ["b", "c"]
+    assert archive_batches(rows.filter("run_id = 1"), path)
+    assert sorted(r.x for r in read_archive(spark, path).collect()) == ["a", "b", "c"]

@@ -494,3 +494,32 @@ SELECT n::BIGINT AS n,
        CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
 FROM a
 """
+
+
+def heavy_hitters(catalog: DataFrame, column: str, name: str, share: float = 0.01) -> DataFrame:
+    """Tokens of a name-list column that make up at least `share` of all its tokens.
+
+    Counts are exact: a partial aggregate per task and one row per distinct token
+    after the shuffle, which is already the compact summary a sketch would give;
+    the total is a scalar subquery.
+    """
+    tokens = _tokens(catalog, column)
+    total = tokens.agg(F.count(F.lit(1))).scalar()
+    counts = tokens.groupBy(F.col("token").alias(name)).agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("n") >= F.lit(share) * total).select(
+        name, F.col("n").cast("double").alias("n_est")
+    )
+
+
+def genre_heavy_hitters(catalog: DataFrame) -> DataFrame:
+    """Genres holding at least one percent of all genre credits."""
+    return heavy_hitters(catalog, "genres", "genere", 0.01)
+
+
+APPROX_GENRE_HEAVY_HITTERS_SQL = """
+WITH t AS (SELECT trim(tok, ' ') AS genere FROM (
+             SELECT unnest(string_split(genres, ', ')) AS tok FROM title_catalog
+             WHERE genres IS NOT NULL AND genres <> '')),
+c AS (SELECT genere, count(*) AS n FROM t GROUP BY 1)
+SELECT genere, n::DOUBLE AS n_est FROM c WHERE n >= 0.01 * (SELECT count(*) FROM t)
+"""

@@ -187,17 +187,21 @@ FROM l WHERE mal_id NOT IN (SELECT mal_id FROM title_catalog)
 # Replaying clean run batches ------------------------------------------------
 
 
-def latest_clean_rows(records: DataFrame) -> DataFrame:
+def latest_batch_rows(batch: DataFrame) -> DataFrame:
     """For every key in any run's clean batch, its row from the greatest run_id.
 
     Columns: mal_id, run_id and the other 25 catalogue columns (score a double).
     """
-    batch = clean_batch(records)
     return last_per_key(batch, "mal_id", ["run_id"]).select(
         "mal_id", "run_id", *[c for c in CATALOG_NAMES if c != "mal_id"]
     )
 
 
+def latest_clean_rows(records: DataFrame) -> DataFrame:
+    """`latest_batch_rows` of the clean batches of raw records."""
+    return latest_batch_rows(clean_batch(records))
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     """Clean rows in the catalogue's stored types (score as rounded decimal(4,2))."""
     cols = []
@@ -216,7 +220,12 @@ def refresh_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
     has it, so the replay is one reduction per key and one merge. Keys in no
     clean batch keep their stored row; no row is deleted.
     """
-    winners = _as_stored(latest_clean_rows(records))
+    return refresh_from_batches(catalog, clean_batch(records))
+
+
+def refresh_from_batches(catalog: DataFrame, batches: DataFrame) -> DataFrame:
+    """The catalogue after applying clean run batches (run_id + 26 columns) in run order."""
+    winners = _as_stored(latest_batch_rows(batches))
     return upsert(catalog.select(*CATALOG_NAMES), winners, "mal_id")
 
 

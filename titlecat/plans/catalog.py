@@ -166,3 +166,8 @@ def score_histogram(spark: SparkSession, root: str) -> DataFrame:
 def catalog_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue's constraint check."""
     return profile.constraint_audit(_catalog(spark, root))
+
+
+def approx_genre_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Genres with at least one percent of all genre credits."""
+    return reports.genre_heavy_hitters(_catalog(spark, root))

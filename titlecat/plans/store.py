@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from titlecat.operators import upsert
 from titlecat.operators.clean import clean_batch
 from titlecat.session import fresh_dir
-from titlecat.sources.archive import archive_batches
+from titlecat.sources.archive import archive_batches, read_archive
 from titlecat.sources.tables import read_table
 from titlecat.sources.versioned_table import VersionedTable
 
@@ -63,4 +63,4 @@ def clean_batch_archive_append(spark: SparkSession, root: str, mode: str = "appe
     batches = clean_batch(read_table(spark, root, "title_records"))
     if not archive_batches(batches, path, mode):
         return batches.limit(0)
-    return spark.read.parquet(path)
+    return read_archive(spark, path)

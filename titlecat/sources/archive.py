@@ -1,23 +1,43 @@
-"""Appending clean batches to an archive table, with append, replace and fail modes."""
+"""An append-only archive of clean run batches, with append, replace and fail modes.
+
+The archive is a folder of numbered segments, each written by one Spark job and
+complete once it holds `_SUCCESS`. Appending adds a segment and never copies
+earlier ones. Replacing adds a segment marked as a new base; readers start from
+the newest base, so older segments drop out of view without being deleted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlecat.sources.versioned_table import path_exists
+from titlecat.sources.versioned_table import is_complete, list_children
 
 ARCHIVE_MODES = ("append", "replace", "fail")
+_SEGMENT = re.compile(r"^seg=(\d+)-(append|replace)$")
+
+
+def segments(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
+    """Complete segments as (number, kind, folder), oldest first."""
+    found = []
+    for name in list_children(spark, path):
+        m = _SEGMENT.match(name)
+        folder = f"{path.rstrip('/')}/{name}"
+        if m and is_complete(spark, folder):
+            found.append((int(m.group(1)), m.group(2), folder))
+    return sorted(found)
 
 
 def archive_batches(batches: DataFrame, path: str, mode: str = "append",
                     order: str = "run_id") -> bool:
     """Write run batches to the archive at `path`; return whether anything was written.
 
-    * append: add every batch (one write; rows keep their `order` column, so the
-      archive holds each batch as if appended in ascending order);
+    * append: add every batch in one segment (rows keep their `order` column, so
+      the archive holds each batch as if appended in ascending order);
     * replace: keep only the batch with the greatest `order` value;
-    * fail: refuse (FileExistsError) when the archive already exists.
+    * fail: refuse with FileExistsError when the archive already has data.
 
     Empty input writes nothing in every mode.
     """
@@ -26,13 +46,23 @@ def archive_batches(batches: DataFrame, path: str, mode: str = "append",
     if batches.isEmpty():
         return False
     spark = batches.sparkSession
-    if mode == "fail":
-        if path_exists(spark, path):
-            raise FileExistsError(f"archive {path} already exists")
-        batches.write.mode("errorifexists").parquet(path)
-    elif mode == "replace":
+    existing = segments(spark, path)
+    if mode == "fail" and existing:
+        raise FileExistsError(f"archive {path} already exists")
+    taken = [int(m.group(1)) for n in list_children(spark, path) if (m := _SEGMENT.match(n))]
+    number = max(taken + [0]) + 1
+    kind = "replace" if mode == "replace" else "append"
+    if mode == "replace":
         last = batches.agg(F.max(order)).scalar()
-        batches.filter(F.col(order) == last).write.mode("overwrite").parquet(path)
-    else:
-        batches.write.mode("append").parquet(path)
+        batches = batches.filter(F.col(order) == last)
+    batches.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/seg={number:012d}-{kind}")
     return True
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's current rows: the newest base segment and every later one."""
+    segs = segments(spark, path)
+    if not segs:
+        raise FileNotFoundError(f"no archive at {path}")
+    base = max([i for i, (_, kind, _) in enumerate(segs) if kind == "replace"] + [0])
+    return spark.read.parquet(*[folder for _, _, folder in segs[base:]])

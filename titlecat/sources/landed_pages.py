@@ -97,9 +97,29 @@ def page_fetch_outcomes(pages: DataFrame) -> DataFrame:
     return page_outcomes(pages).drop("body", "error")
 
 
-def _judged_pages(pages: DataFrame, max_pages: int) -> DataFrame:
-    """Page outcomes within the walk's range, with the envelope's data and next-page flag."""
+def page_settled(pages: DataFrame) -> DataFrame:
+    """Per landed (run_id, page): whether its outcome is final given the attempts so far.
+
+    A page is settled once an attempt ended it or all its attempts were used;
+    more landed rows cannot change a settled page.
+    """
+    read = attempts_read(pages)
+    ended = F.max(F.when(~_retryable(F.col("http_status")), 1).otherwise(0)) == 1
+    return read.groupBy("run_id", "page").agg(
+        (ended | (F.count(F.lit(1)) >= MAX_ATTEMPTS)).alias("settled")
+    )
+
+
+def _judged_pages(pages: DataFrame, max_pages: int, settled_only: bool = False) -> DataFrame:
+    """Page outcomes within the walk's range, with the envelope's data and next-page flag.
+
+    With `settled_only`, pages whose outcome may still change are left out, so
+    the walk stops before them as before an absent page.
+    """
     outcomes = page_outcomes(pages).filter(F.col("page").between(1, max_pages))
+    if settled_only:
+        outcomes = outcomes.join(page_settled(pages).filter("settled"), ["run_id", "page"],
+                                 "left_semi")
     env = F.from_json(F.col("body"), ENVELOPE_DDL)
     data = env.getField("data")
     has_data = F.coalesce(F.size(data) > 0, F.lit(False))
@@ -114,13 +134,14 @@ def _judged_pages(pages: DataFrame, max_pages: int) -> DataFrame:
     )
 
 
-def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+              settled_only: bool = False) -> DataFrame:
     """Per run in the landed pages: how many pages the walk keeps and why it stopped.
 
     Columns: run_id, pages_kept, stop_reason ('last_page', 'page_limit',
     'empty_page' or 'failed_page'), first_page_failed, first_page_error.
     """
-    judged = _judged_pages(pages, max_pages)
+    judged = _judged_pages(pages, max_pages, settled_only)
     runs = pages.select("run_id").distinct()
     per_run = judged.groupBy("run_id").agg(
         F.min(F.when(~F.col("good"), F.col("page"))).alias("_bad"),
@@ -159,14 +180,16 @@ def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame
     )
 
 
-def extract_records(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def extract_records(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+                    settled_only: bool = False) -> DataFrame:
     """Raw records each run would have extracted, in order.
 
     Columns: run_id, page, pos (0-based in `data`), mal_id (when it is a whole
-    JSON number, else null) and record (the element as JSON text).
+    JSON number, else null) and record (the element as JSON text). With
+    `settled_only`, only pages whose earlier pages are all settled are walked.
     """
-    judged = _judged_pages(pages, max_pages).filter(F.col("good"))
-    walks = run_walks(pages, max_pages).select("run_id", "pages_kept")
+    judged = _judged_pages(pages, max_pages, settled_only).filter(F.col("good"))
+    walks = run_walks(pages, max_pages, settled_only).select("run_id", "pages_kept")
     kept = judged.join(walks, "run_id").filter(F.col("page") <= F.col("pages_kept"))
     recs = kept.select("run_id", "page", F.posexplode("data").alias("pos", "record"))
     numeric = F.from_json(F.col("record"), "struct<mal_id: double>").getField("mal_id")
