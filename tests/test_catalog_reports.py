@@ -67,3 +67,20 @@ def test_approx_numeric_summary_ranks_within_one_percent(spark, scale):
             ranks = [i for i, v in enumerate(values, start=1) if v == got]
             assert ranks, f"{c} p{q} is not a value of the column"
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_exact_quantiles_interpolate_like_numpy(spark):
+    import numpy as np
+
+    from titlecat.operators.quantiles import exact_quantiles
+
+    rows = [("a", float(v)) for v in [1, 2, 3, 4]] + [("b", 5.0)] + [(None, float(v)) for v in
+                                                                      range(100)]
+    rows += [("a", None), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.p25, r.p50, r.p75) for r in
+           exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).collect()}
+    assert got["a"] == (1.75, 2.5, 3.25)
+    assert got["b"] == (5.0, 5.0, 5.0)
+    assert got[None] == tuple(float(np.percentile(range(100), q)) for q in (25, 50, 75))
+    assert "c" not in got

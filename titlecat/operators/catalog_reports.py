@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from titlecat.functions.names import name_tokens
 from titlecat.functions.rounding import percent_half_even
 from titlecat.operators.ordering import ordered_position, top_k_with_position
+from titlecat.operators.quantiles import exact_quantiles
 
 
 def total_count(catalog: DataFrame) -> DataFrame:
@@ -424,16 +425,14 @@ GROUP BY 1, 2
 
 
 def score_quartiles_by_type(catalog: DataFrame) -> DataFrame:
-    """Exact interpolated quartiles of the score per type (null type included)."""
-    q = F.percentile(F.col("score").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        catalog.groupBy("type_")
-        .agg(F.count("score").alias("scored"), q.alias("q"))
-        .select(
-            "type_", "scored",
-            F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
-        )
-    )
+    """Exact interpolated quartiles of the score per type (null type included).
+
+    Types whose titles have no score get a row with null quartiles.
+    """
+    types = catalog.groupBy("type_").agg(F.count("score").alias("scored"))
+    q = exact_quantiles(catalog, ["type_"], "score", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    joined = types.join(q, types["type_"].eqNullSafe(q["type_"]), "left")
+    return joined.select(types["type_"], "scored", "p25", "p50", "p75")
 
 
 SCORE_QUARTILES_BY_TYPE_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from titlecat.functions.rounding import percent_half_even
+from titlecat.operators.quantiles import exact_quantiles
 from titlecat.schema import NUMERIC_COLUMNS
 
 
@@ -71,8 +72,8 @@ def missing_values(df: DataFrame, empty_as_missing: bool = True) -> DataFrame:
 def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per column.
 
-    Exact quartiles keep one counter per distinct value in each aggregation
-    buffer; use `approx_numeric_summary` when distinct values are too many.
+    Moments come from one aggregate pass; quartiles from one distributed sort of
+    every (column, value) pair, so no task buffers a column's distinct values.
     """
     columns = columns or NUMERIC_COLUMNS
     aggs = []
@@ -83,18 +84,17 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFram
             F.avg(x).alias(f"{i}_mean"),
             F.stddev_samp(x).alias(f"{i}_std"),
             F.min(x).alias(f"{i}_min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{i}_q"),
             F.max(x).alias(f"{i}_max"),
         ]
-    row = df.agg(*aggs)
-    for i, _ in enumerate(columns):
-        row = (
-            row.withColumn(f"{i}_p25", F.col(f"{i}_q")[0])
-            .withColumn(f"{i}_p50", F.col(f"{i}_q")[1])
-            .withColumn(f"{i}_p75", F.col(f"{i}_q")[2])
-        )
-    fields = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    return _unpivot(row, columns, fields)
+    moments = _unpivot(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        for c in columns
+    ])))
+    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    return moments.join(q, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from titlecat.functions.rounding import percent_half_away
 from titlecat.functions.timeparts import month_start, week_start_ntz
 from titlecat.operators.ordering import ordered_position
+from titlecat.operators.quantiles import exact_quantiles
 from titlecat.schema import RUN_LOG_NAMES, STATUS_FAILED, STATUS_SUCCESS
 
 START = "timestamp_inizio"
@@ -93,16 +94,16 @@ SELECT row_number() OVER (ORDER BY timestamp_inizio, id) AS position, id, timest
 def monthly_run_duration_stats(runs: DataFrame) -> DataFrame:
     """Per calendar month: runs, timed runs, mean, exact median and 95th percentile, maximum."""
     d = F.col("durata_secondi").cast("double")
-    agg = runs.groupBy(month_start(F.col(START)).alias("month")).agg(
+    monthly = runs.select(month_start(F.col(START)).alias("month"), d.alias("d"))
+    agg = monthly.groupBy("month").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.count(d).alias("timed_runs"),
-        F.avg(d).alias("mean"),
-        F.percentile(d, F.array(F.lit(0.5), F.lit(0.95))).alias("_q"),
-        F.max(d).alias("max"),
+        F.count("d").alias("timed_runs"),
+        F.avg("d").alias("mean"),
+        F.max("d").alias("max"),
     )
-    return agg.select(
-        "month", "runs", "timed_runs", "mean",
-        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), "max",
+    q = exact_quantiles(monthly, ["month"], "d", [0.5, 0.95], ["p50", "p95"])
+    return agg.join(q, "month", "left").select(
+        "month", "runs", "timed_runs", "mean", "p50", "p95", "max"
     )
 
 
