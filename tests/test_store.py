@@ -111,3 +111,36 @@ def test_archive_modes(spark):
     assert sorted(r.x for r in read_archive(spark, path).collect()) == ["b", "c"]
     assert archive_batches(rows.filter("run_id = 1"), path)
     assert sorted(r.x for r in read_archive(spark, path).collect()) == ["a", "b", "c"]
+
+
+def test_failed_check_keeps_previous_version_visible(spark):
+    from titlecat.operators.profile import require_valid_catalog
+
+    path = os.path.join(tempfile.mkdtemp(prefix="titlecat-test-"), "catalog")
+    table = VersionedTable(spark, path)
+    good = _target(spark, [(1, "A", 7.5, 10)])
+    table.write(good, check=require_valid_catalog)
+    bad = _target(spark, [(1, "A", 7.5, 10), (1, "B", 7.0, 3), (2, None, 5.0, 1)])
+    with pytest.raises(ValueError):
+        table.write(bad, check=require_valid_catalog)
+    assert table.versions() == [1]
+    assert [r.title for r in table.read().collect()] == ["A"]
+
+
+def test_bulk_load_modes(spark):
+    from titlecat.sources.archive import bulk_load
+
+    path = os.path.join(tempfile.mkdtemp(prefix="titlecat-test-"), "table")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "mal_id bigint, title string")
+    assert not bulk_load(rows.limit(0), path, "replace")
+    assert bulk_load(rows, path, "fail")
+    assert bulk_load(rows, path)
+    assert read_archive(spark, path).count() == 4
+    assert not bulk_load(rows.limit(0), path, "replace")
+    assert read_archive(spark, path).count() == 4
+    assert bulk_load(rows.filter("mal_id = 1"), path, "replace")
+    assert [r.title for r in read_archive(spark, path).collect()] == ["a"]
+    with pytest.raises(FileExistsError):
+        bulk_load(rows, path, "fail")
+    with pytest.raises(ValueError):
+        bulk_load(rows, path, "upsert")

@@ -236,3 +236,10 @@ SELECT count(*)::BIGINT AS rows,
         AND count(*) FILTER (WHERE score < 0 OR score > 10) = 0) AS valid
 FROM title_catalog
 """
+
+
+def require_valid_catalog(catalog: DataFrame) -> None:
+    """Raise ValueError when a catalogue breaks the store's constraints (the write gate)."""
+    row = constraint_audit(catalog).first()
+    if not row.valid:
+        raise ValueError(f"catalogue breaks the store's constraints: {row.asDict()}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from titlecat.operators import upsert
+from titlecat.operators.profile import require_valid_catalog
 from titlecat.operators.clean import clean_batch
 from titlecat.session import fresh_dir
 from titlecat.sources.archive import archive_batches, read_archive
@@ -26,7 +27,8 @@ def _seeded_store(spark: SparkSession, root: str) -> VersionedTable:
 def catalog_refresh_from_runs(spark: SparkSession, root: str) -> DataFrame:
     """Replay every run's clean batch onto the catalogue and write it as a new version."""
     store = _seeded_store(spark, root)
-    store.write(upsert.refresh_catalog(store.read(), read_table(spark, root, "title_records")))
+    refreshed = upsert.refresh_catalog(store.read(), read_table(spark, root, "title_records"))
+    store.write(refreshed, check=require_valid_catalog)
     return store.read()
 
 
@@ -41,7 +43,7 @@ def catalog_upsert_score_batches(spark: SparkSession, root: str) -> DataFrame:
     """Apply accepted score batches to the catalogue and write it as a new version."""
     store = _seeded_store(spark, root)
     updates = read_table(spark, root, "score_updates")
-    store.write(upsert.apply_score_batches(store.read(), updates))
+    store.write(upsert.apply_score_batches(store.read(), updates), check=require_valid_catalog)
     return store.read()
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from titlecat.operators.audit import audit_rows
 from titlecat.operators.clean import checked_rows
 from titlecat.operators.ordering import ordered_position
+from titlecat.operators.profile import require_valid_catalog
 from titlecat.operators.upsert import refresh_from_batches
 from titlecat.plans.snapshots import CLEAN_PREFIX, RAW_PREFIX, raw_as_text
 from titlecat.schema import CLEAN_COLUMNS, RUN_LOG_COLUMNS, RUN_LOG_NAMES, STATUS_FAILED
@@ -126,7 +127,7 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
 
         store = VersionedTable(spark, f"{out}/catalog")
         store.write(catalog)
-        store.write(refresh_from_batches(store.read(), clean))
+        store.write(refresh_from_batches(store.read(), clean), check=require_valid_catalog)
         counts["loaded"] = counts["transformed"]
 
         audit = audit_rows(pages, max_pages, extracted=extracted, cleaned=clean)

@@ -45,18 +45,10 @@ def archive_batches(batches: DataFrame, path: str, mode: str = "append",
         raise ValueError(f"mode must be one of {ARCHIVE_MODES}, not {mode!r}")
     if batches.isEmpty():
         return False
-    spark = batches.sparkSession
-    existing = segments(spark, path)
-    if mode == "fail" and existing:
-        raise FileExistsError(f"archive {path} already exists")
-    taken = [int(m.group(1)) for n in list_children(spark, path) if (m := _SEGMENT.match(n))]
-    number = max(taken + [0]) + 1
-    kind = "replace" if mode == "replace" else "append"
     if mode == "replace":
         last = batches.agg(F.max(order)).scalar()
         batches = batches.filter(F.col(order) == last)
-    batches.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/seg={number:012d}-{kind}")
-    return True
+    return bulk_load(batches, path, mode)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -66,3 +58,29 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no archive at {path}")
     base = max([i for i, (_, kind, _) in enumerate(segs) if kind == "replace"] + [0])
     return spark.read.parquet(*[folder for _, _, folder in segs[base:]])
+
+
+LOAD_MODES = ("append", "replace", "fail")
+
+
+def bulk_load(df: DataFrame, path: str, mode: str = "append") -> bool:
+    """Load rows into the table at `path`; return whether anything was written.
+
+    * append: add the rows as a new segment;
+    * replace: the rows become the whole table (a new base segment);
+    * fail: refuse with FileExistsError when the table already has data.
+
+    Empty input is a no-op in every mode, so an empty replace never empties a table.
+    """
+    if mode not in LOAD_MODES:
+        raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
+    if df.isEmpty():
+        return False
+    spark = df.sparkSession
+    if mode == "fail" and segments(spark, path):
+        raise FileExistsError(f"table {path} already exists")
+    taken = [int(m.group(1)) for n in list_children(spark, path) if (m := _SEGMENT.match(n))]
+    number = max(taken + [0]) + 1
+    kind = "replace" if mode == "replace" else "append"
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/seg={number:012d}-{kind}")
+    return True
