@@ -4,7 +4,8 @@ The job replays landed API pages. It lands every intermediate result once under
 its output folder, so no stage re-reads the source per action and a lost
 executor only recomputes from the last landed table:
 
-1. extract: judge attempts, walk pages, explode records -> `extracted`;
+1. extract: judge attempts, walk pages, explode records -> `extracted` (row
+   counts for the audit are observed during the writes, with no extra scan);
 2. raw snapshot: one CSV per run, nested values as JSON text;
 3. clean: first row per key, coercion, rule checks -> `checked`; valid rows form
    the clean batch, the rest go to `quarantine` with their first broken rule;
@@ -23,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from titlecat.operators.audit import audit_rows
@@ -42,9 +43,13 @@ from titlecat.sources.versioned_table import VersionedTable
 log = logging.getLogger(__name__)
 
 
-def _land(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _land(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
+    """Write `df` once and read it back; `metrics` are observed during the same write."""
+    observation = Observation()
+    observed = df.observe(observation, *[m.alias(n) for n, m in metrics.items()]) if metrics else df
+    observed.write.mode("errorifexists").parquet(path)
+    values = observation.get if metrics else {}
+    return df.sparkSession.read.parquet(path), values
 
 
 def _run_times(pages: DataFrame) -> DataFrame:
@@ -105,19 +110,21 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
     csv_log = f"{out}/run_log_csv"
     counts: dict[str, int] = {}
     try:
-        extracted = _land(extract_records(pages, max_pages), f"{out}/extracted")
-        counts["extracted"] = extracted.count()
+        extracted, seen = _land(extract_records(pages, max_pages), f"{out}/extracted",
+                                extracted=F.count(F.lit(1)))
+        counts["extracted"] = seen["extracted"]
         raw = records_as_raw(extracted)
         times = _run_times(pages)
         raw_names = times.select("run_id", snap.snapshot_name(
             RAW_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
         snap.write_snapshots(raw_as_text(raw), raw_names, f"{out}/raw_snapshots")
 
-        checked = _land(checked_rows(raw), f"{out}/checked")
+        checked, seen = _land(checked_rows(raw), f"{out}/checked",
+                              transformed=F.count_if(F.size("errors") == 0))
         clean = checked.filter(F.size("errors") == 0).select(
             "run_id", *[c for c, _ in CLEAN_COLUMNS]
         )
-        counts["transformed"] = clean.count()
+        counts["transformed"] = seen["transformed"]
         checked.filter(F.size("errors") > 0).select(
             "run_id", "mal_id", "title", "first_error"
         ).write.parquet(f"{out}/quarantine")
