@@ -291,3 +291,9 @@ SELECT run_id, page, pos, mal_id, title, title_english, title_japanese, "type" A
        {_NAMES.format(c='themes')} AS themes, {_NAMES.format(c='demographics')} AS demographics
 FROM title_records
 """
+
+QUARANTINE_RULE_COUNTS_SQL = (
+    CHECKED_ROWS_SQL
+    + "SELECT run_id, first_error, count(*)::BIGINT AS rejected FROM checked "
+    "WHERE first_error IS NOT NULL GROUP BY run_id, first_error"
+)

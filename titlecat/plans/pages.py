@@ -40,3 +40,8 @@ def raw_field_inventory(spark: SparkSession, root: str) -> DataFrame:
 def run_audit_rows(spark: SparkSession, root: str) -> DataFrame:
     """The audit row of each extract run."""
     return audit.audit_rows(_pages(spark, root))
+
+
+def run_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: pages, attempts, retries, failed pages and back-off."""
+    return landed_pages.run_fetch_summary(_pages(spark, root))

@@ -1,7 +1,8 @@
 """Jobs that change the stored catalogue: replays, score batches, archive, and their previews.
 
-Jobs that write put a new table under the session's shared folder
-(`spark.checkpoint.dir`) and return what they read back from it.
+Jobs that write put a new catalogue version under the session's shared folder
+(`spark.checkpoint.dir`), next to the stored table they start from, and return
+what they read back from it.
 """
 
 from __future__ import annotations
@@ -17,17 +18,11 @@ from titlecat.sources.tables import read_table
 from titlecat.sources.versioned_table import VersionedTable
 
 
-def _seeded_store(spark: SparkSession, root: str) -> VersionedTable:
-    """A catalogue store whose first version is the stored catalogue."""
-    store = VersionedTable(spark, fresh_dir(spark, "catalog"))
-    store.write(read_table(spark, root, "title_catalog"))
-    return store
-
-
 def catalog_refresh_from_runs(spark: SparkSession, root: str) -> DataFrame:
     """Replay every run's clean batch onto the catalogue and write it as a new version."""
-    store = _seeded_store(spark, root)
-    refreshed = upsert.refresh_catalog(store.read(), read_table(spark, root, "title_records"))
+    store = VersionedTable(spark, fresh_dir(spark, "catalog"))
+    catalog = read_table(spark, root, "title_catalog")
+    refreshed = upsert.refresh_catalog(catalog, read_table(spark, root, "title_records"))
     store.write(refreshed, check=require_valid_catalog)
     return store.read()
 
@@ -41,9 +36,10 @@ def catalog_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_upsert_score_batches(spark: SparkSession, root: str) -> DataFrame:
     """Apply accepted score batches to the catalogue and write it as a new version."""
-    store = _seeded_store(spark, root)
+    store = VersionedTable(spark, fresh_dir(spark, "catalog"))
+    catalog = read_table(spark, root, "title_catalog")
     updates = read_table(spark, root, "score_updates")
-    store.write(upsert.apply_score_batches(store.read(), updates), check=require_valid_catalog)
+    store.write(upsert.apply_score_batches(catalog, updates), check=require_valid_catalog)
     return store.read()
 
 

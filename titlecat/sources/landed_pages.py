@@ -298,3 +298,23 @@ FROM g JOIN k ON g.run_id = k.run_id AND g.page <= k.pages_kept,
      LATERAL (SELECT unnest(range(g.n::BIGINT)) AS pos) i
 WHERE g.good
 """
+
+
+def run_fetch_summary(pages: DataFrame) -> DataFrame:
+    """Per run: pages landed, attempts read, retried attempts, failed pages and total back-off."""
+    outcomes = page_fetch_outcomes(pages)
+    return outcomes.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("attempts").cast("bigint").alias("attempts"),
+        F.sum(F.col("attempts") - 1).cast("bigint").alias("retries"),
+        F.count_if(~F.col("succeeded")).alias("failed_pages"),
+        F.sum("backoff_seconds").alias("backoff_seconds"),
+    )
+
+
+RUN_FETCH_SUMMARY_SQL = "WITH " + _READ_ATTEMPTS_SQL + """
+SELECT run_id, count(*)::BIGINT AS pages, sum(attempts)::BIGINT AS attempts,
+       sum(attempts - 1)::BIGINT AS retries, count(*) FILTER (WHERE NOT succeeded)::BIGINT
+       AS failed_pages, sum(backoff_seconds)::DOUBLE AS backoff_seconds
+FROM po GROUP BY run_id
+"""
