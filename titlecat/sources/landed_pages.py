@@ -45,7 +45,9 @@ def attempts_read(pages: DataFrame) -> DataFrame:
     Identical landed rows count once. Adds `idx` (1-based place among the page's
     attempts), `body_is_object` and `wait_seconds`.
     """
-    distinct = pages.dropDuplicates(["run_id", "page", "attempt"])
+    # One shuffle on (run_id, page) serves both the de-duplication and the window;
+    # a page holds a handful of attempts, so the partitioning cannot skew.
+    distinct = pages.repartition("run_id", "page").dropDuplicates(["run_id", "page", "attempt"])
     by_page = Window.partitionBy("run_id", "page").orderBy("attempt")
     status = F.col("http_status")
     ranked = distinct.withColumn("idx", F.row_number().over(by_page)).filter(
