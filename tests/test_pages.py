@@ -39,6 +39,8 @@ def test_fetch_outcomes_and_stops_match_sql(spark, scale):
                      con.execute(lp.RUN_EXTRACT_STOP_REASONS_SQL).fetchall())
     assert_same_rows(jobs.run_fetch_summary(spark, root),
                      con.execute(lp.RUN_FETCH_SUMMARY_SQL).fetchall())
+    assert_same_rows(jobs.raw_field_inventory(spark, root),
+                     con.execute(lp.RAW_FIELD_INVENTORY_SQL).fetchall())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])

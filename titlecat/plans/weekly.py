@@ -6,6 +6,7 @@ executor only recomputes from the last landed table:
 
 1. extract: judge attempts, walk pages, explode records -> `extracted` (row
    counts for the audit are observed during the writes, with no extra scan);
+   runs whose first page failed are reported in `failed_first_pages`;
 2. raw snapshot: one CSV per run, nested values as JSON text;
 3. clean: first row per key, coercion, rule checks -> `checked`; valid rows form
    the clean batch, the rest go to `quarantine` with their first broken rule;
@@ -36,7 +37,12 @@ from titlecat.plans.snapshots import CLEAN_PREFIX, RAW_PREFIX, raw_as_text
 from titlecat.schema import CLEAN_COLUMNS, RUN_LOG_COLUMNS, RUN_LOG_NAMES, STATUS_FAILED
 from titlecat.session import fresh_dir
 from titlecat.sources import snapshots as snap
-from titlecat.sources.landed_pages import DEFAULT_MAX_PAGES, extract_records, records_as_raw
+from titlecat.sources.landed_pages import (
+    DEFAULT_MAX_PAGES,
+    extract_records,
+    failed_first_pages,
+    records_as_raw,
+)
 from titlecat.sources.tables import read_table
 from titlecat.sources.versioned_table import VersionedTable
 
@@ -113,6 +119,7 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
         extracted, seen = _land(extract_records(pages, max_pages), f"{out}/extracted",
                                 extracted=F.count(F.lit(1)))
         counts["extracted"] = seen["extracted"]
+        failed_first_pages(pages, max_pages).write.parquet(f"{out}/failed_first_pages")
         raw = records_as_raw(extracted)
         times = _run_times(pages)
         raw_names = times.select("run_id", snap.snapshot_name(

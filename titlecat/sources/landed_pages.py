@@ -182,6 +182,13 @@ def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
     )
 
 
+def failed_first_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Runs whose first page failed or is absent, with the reason: they extract nothing."""
+    return run_walks(pages, max_pages).filter("first_page_failed").select(
+        "run_id", F.col("first_page_error").alias("error")
+    )
+
+
 def extract_records(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
                     settled_only: bool = False) -> DataFrame:
     """Raw records each run would have extracted, in order.
@@ -291,7 +298,7 @@ SELECT run_id, pages_kept,
 FROM k
 """
 
-LANDED_PAGE_EXTRACT_SQL = "WITH " + _WALK_SQL + """
+_EXTRACT_SELECT_SQL = """
 SELECT g.run_id, g.page, i.pos::INT AS pos,
        CASE WHEN json_type(json_extract(g.data, '$[' || i.pos || '].mal_id')) IN ('UBIGINT', 'BIGINT')
             THEN json_extract(g.data, '$[' || i.pos || '].mal_id')::BIGINT END AS mal_id,
@@ -301,6 +308,22 @@ FROM g JOIN k ON g.run_id = k.run_id AND g.page <= k.pages_kept,
 WHERE g.good
 """
 
+LANDED_PAGE_EXTRACT_SQL = "WITH " + _WALK_SQL + _EXTRACT_SELECT_SQL
+
+RAW_FIELD_INVENTORY_SQL = "WITH " + _WALK_SQL + ", kept AS (" + _EXTRACT_SELECT_SQL + """),
+f AS (SELECT record, unnest(json_keys(record)) AS field FROM kept),
+t AS (SELECT field, json_type(json_extract(record, '$."' || field || '"')) AS jt FROM f)
+SELECT field, count(*)::BIGINT AS records_with_field,
+       count(*) FILTER (WHERE jt <> 'NULL')::BIGINT AS non_null,
+       list_sort(list_distinct(list(CASE WHEN jt = 'NULL' THEN NULL
+                                         WHEN jt = 'VARCHAR' THEN 'string'
+                                         WHEN jt = 'BOOLEAN' THEN 'boolean'
+                                         WHEN jt = 'OBJECT' THEN 'object'
+                                         WHEN jt = 'ARRAY' THEN 'array'
+                                         ELSE 'number' END))) AS json_types
+FROM t GROUP BY field
+"""
+
 
 def run_fetch_summary(pages: DataFrame) -> DataFrame:
     """Per run: pages landed, attempts read, retried attempts, failed pages and total back-off."""
