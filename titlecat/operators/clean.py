@@ -6,7 +6,7 @@ The steps run in this order, because the order changes results:
 2. per run, drop rows without a key and keep the first row per key in arrival
    order (page, pos) - identical landed copies collapse here;
 3. coerce integers, dates and flags leniently (bad text becomes null);
-4. validate each kept row against the catalogue's row contract.
+4. validate each kept row against the catalogue's row rules.
 
 A key whose first row is invalid is lost for that run even if a later row was
 valid, because de-duplication precedes validation.

@@ -1,6 +1,6 @@
 """Column names and types of the stored tables and the clean batch.
 
-Stored column names follow the catalogue's data contract (`type_`, `rank_`, the
+Stored column names follow the stored tables (`type_`, `rank_`, the
 Italian run-log names); they are data, not code style.
 """
 
