@@ -190,9 +190,15 @@ FROM l WHERE mal_id NOT IN (SELECT mal_id FROM title_catalog)
 def latest_batch_rows(batch: DataFrame) -> DataFrame:
     """For every key in any run's clean batch, its row from the greatest run_id.
 
+    Clean batches hold one row per (run_id, mal_id), so the greatest run per key
+    comes from a hash aggregate of two integers, and the rows are picked with a
+    semi join on (mal_id, run_id); a key seen in many runs spreads over the join
+    by run, and no wide row is sorted or buffered per key.
+
     Columns: mal_id, run_id and the other 25 catalogue columns (score a double).
     """
-    return last_per_key(batch, "mal_id", ["run_id"]).select(
+    newest = batch.groupBy("mal_id").agg(F.max("run_id").alias("run_id"))
+    return batch.join(newest, ["mal_id", "run_id"], "left_semi").select(
         "mal_id", "run_id", *[c for c in CATALOG_NAMES if c != "mal_id"]
     )
 
