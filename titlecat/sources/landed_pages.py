@@ -76,21 +76,24 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
     Also carries the successful attempt's body, for the extract.
     """
+    # Whole-page windows reuse the partitioning and order of `attempts_read`, so
+    # picking the last attempt needs no further shuffle or sort of the bodies.
     read = attempts_read(pages)
-    last = F.max(F.struct("idx", "http_status", "body_is_object", "body", "error"))
-    agg = read.groupBy("run_id", "page").agg(
-        F.count(F.lit(1)).cast("int").alias("attempts"),
-        last.alias("_last"),
-        F.sum("wait_seconds").alias("backoff_seconds"),
-    )
-    ok = (F.col("_last.http_status") == 200) & F.col("_last.body_is_object")
-    return agg.select(
+    page = Window.partitionBy("run_id", "page")
+    last = read.select(
+        "*",
+        F.count(F.lit(1)).over(page).cast("int").alias("attempts"),
+        F.sum("wait_seconds").over(page).alias("backoff_seconds"),
+        F.max("idx").over(page).alias("_last_idx"),
+    ).filter(F.col("idx") == F.col("_last_idx"))
+    ok = (F.col("http_status") == 200) & F.col("body_is_object")
+    return last.select(
         "run_id", "page", "attempts",
-        F.col("_last.http_status").alias("final_status"),
+        F.col("http_status").alias("final_status"),
         F.coalesce(ok, F.lit(False)).alias("succeeded"),
         F.col("backoff_seconds").cast("double").alias("backoff_seconds"),
-        F.when(ok, F.col("_last.body")).alias("body"),
-        F.col("_last.error").alias("error"),
+        F.when(ok, F.col("body")).alias("body"),
+        "error",
     )
 
 
