@@ -83,3 +83,20 @@ def test_record_ingest_with_late_rows_equals_replay(spark):
     got = record_ingest.run_record_ingest(spark, landing, records.schema, catalog, out)
     want = refresh_catalog(catalog, records)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_record_ingest_survives_a_run_whose_batch_becomes_empty(spark):
+    root = data_root("odd")
+    records = spark.read.parquet(os.path.join(root, "title_records.parquet"))
+    catalog = spark.read.parquet(os.path.join(root, "title_catalog.parquet"))
+    one_run = records.select("run_id").distinct().orderBy("run_id").first()[0]
+    rows = records.filter(F.col("run_id") == one_run)
+    work = _scratch()
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    # A run of only null keys lands first: its clean batch is empty.
+    _land(rows.filter(F.col("mal_id").isNull()).limit(1), landing, "a0")
+    record_ingest.run_record_ingest(spark, landing, records.schema, catalog, out)
+    _land(rows, landing, "a1")
+    got = record_ingest.run_record_ingest(spark, landing, records.schema, catalog, out)
+    want = refresh_catalog(catalog, rows)
+    assert normalise(got.collect()) == normalise(want.collect())
