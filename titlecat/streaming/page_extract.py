@@ -32,7 +32,7 @@ def _emit_settled_pages(spark: SparkSession, out: str, max_pages: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("append").partitionBy("run_id").parquet(landed_path)
+        batch.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(landed_path)
         touched = batch.select("run_id").distinct()
         pages = spark.read.parquet(landed_path).join(touched, "run_id", "left_semi")
         records = extract_records(pages, max_pages, settled_only=True)
@@ -62,7 +62,8 @@ def read_emitted(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_page_extract(spark: SparkSession, landing: str, out: str,
-                     max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+                     max_pages: int = DEFAULT_MAX_PAGES, files_per_trigger: int = 1) -> DataFrame:
     """Process everything that has landed and return the records emitted so far."""
-    run_until_done(start_page_extract(spark, landing, out, max_pages))
+    run_until_done(start_page_extract(spark, landing, out, max_pages,
+                                      files_per_trigger=files_per_trigger))
     return read_emitted(spark, out).withColumn("pos", F.col("pos").cast("int"))
