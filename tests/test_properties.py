@@ -63,3 +63,18 @@ def test_funnel_parts_add_up_on_real_tables(spark):
     for r in clean.cleaning_funnel(records).collect():
         assert r.rows_in == r.null_keys + r.repeated_keys + r.rejected + r.rows_out
         assert min(r.null_keys, r.repeated_keys, r.rejected, r.rows_out) >= 0
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1, max_size=40))
+def test_histogram_bins_count_edges_at_or_below_each_value(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "score double")
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / 30.0
+    want = [0] * 30
+    for x in values:
+        want[sum(1 for k in range(1, 30) if x >= lo + k * w)] += 1
+    got = sorted(profile.histogram(df, "score").collect(), key=lambda r: r.bin)
+    assert [r.n for r in got] == want

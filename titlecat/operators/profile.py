@@ -150,16 +150,21 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
     hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
     width = (hi - lo) / F.lit(float(bins))
-    index = F.size(
-        F.filter(
-            F.sequence(F.lit(1), F.lit(bins - 1)),
-            lambda k: F.col("x") >= F.col("_lo") + k * F.col("_w"),
-        )
+    # The bin is the number of edges lo + k*w (k = 1..bins-1) at or below x. Edges
+    # grow with k, so it is the division's floor corrected by at most one step
+    # where rounding put x on the wrong side of an edge.
+    guess = F.least(F.greatest(F.floor((F.col("x") - F.col("_lo")) / F.col("_w")), F.lit(0)),
+                    F.lit(bins - 1))
+    index = (
+        F.when((F.col("_g") < bins - 1) & (F.col("x") >= (F.col("_lo") + (F.col("_g") + 1) * F.col("_w"))), F.col("_g") + 1)
+        .when((F.col("_g") > 0) & (F.col("x") < F.col("_lo") + F.col("_g") * F.col("_w")), F.col("_g") - 1)
+        .otherwise(F.col("_g"))
     )
     counts = (
         values.withColumn("_lo", lo)
         .withColumn("_w", width)
-        .groupBy(index.alias("bin"))
+        .withColumn("_g", guess.cast("int"))
+        .groupBy(index.cast("int").alias("bin"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
