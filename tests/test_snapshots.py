@@ -67,3 +67,13 @@ def test_latest_snapshot_is_newest_run(spark):
     want = con.execute(f"SELECT * EXCLUDE (run_id) FROM ({TITLE_BATCH_CLEAN_SQL}) WHERE run_id = {run_id}").fetchall()
     blank = [tuple(None if v == "" else v for v in row) for row in want]
     assert normalise(got.collect()) == normalise(blank)
+
+
+def test_run_log_sink_failure_is_logged_not_raised(spark, tmp_path):
+    from titlecat.sources.snapshots import append_run_log_csv
+
+    runs = spark.read.parquet(f"{data_root('sf0.001')}/etl_runs.parquet")
+    blocker = tmp_path / "not-a-folder"
+    blocker.write_text("a file where the log folder should be")
+    assert append_run_log_csv(runs, str(blocker / "log")) is False
+    assert append_run_log_csv(runs, str(tmp_path / "log")) is True

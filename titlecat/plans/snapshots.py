@@ -46,7 +46,8 @@ def raw_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """Write each run's raw records to a CSV snapshot and read every snapshot back as text."""
     records = read_table(spark, root, "title_records")
     path = fresh_dir(spark, "raw-snapshots")
-    snap.write_snapshots(raw_as_text(records), run_starts(records, RAW_PREFIX), path)
+    snap.write_snapshots(raw_as_text(records), run_starts(records, RAW_PREFIX), path,
+                         order=("page", "pos"))
     text_schema = StructType([StructField(c, StringType()) for c in records.columns])
     return snap.read_snapshots(spark, path, text_schema).drop(snap.SNAPSHOT_COLUMN)
 
@@ -55,7 +56,8 @@ def clean_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """Write each run's clean batch to a CSV snapshot and read them back with their types."""
     records = read_table(spark, root, "title_records")
     path = fresh_dir(spark, "clean-snapshots")
-    snap.write_snapshots(clean_batch(records), run_starts(records, CLEAN_PREFIX), path)
+    snap.write_snapshots(clean_batch(records), run_starts(records, CLEAN_PREFIX), path,
+                         order=("mal_id",))
     return snap.read_snapshots(spark, path, CLEAN_SNAPSHOT_SCHEMA).drop(snap.SNAPSHOT_COLUMN)
 
 
@@ -70,7 +72,7 @@ def latest_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
                                              F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
     )
     path = fresh_dir(spark, "clean-snapshots")
-    snap.write_snapshots(clean_batch(records), names, path)
+    snap.write_snapshots(clean_batch(records), names, path, order=("mal_id",))
     return snap.latest_snapshot(spark, path, CLEAN_SNAPSHOT_SCHEMA).drop("run_id")
 
 

@@ -124,7 +124,8 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
         times = _run_times(pages)
         raw_names = times.select("run_id", snap.snapshot_name(
             RAW_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
-        snap.write_snapshots(raw_as_text(raw), raw_names, f"{out}/raw_snapshots")
+        snap.write_snapshots(raw_as_text(raw), raw_names, f"{out}/raw_snapshots",
+                             order=("page", "pos"))
 
         checked, seen = _land(checked_rows(raw), f"{out}/checked",
                               transformed=F.count_if(F.size("errors") == 0))
@@ -137,7 +138,7 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
         ).write.parquet(f"{out}/quarantine")
         clean_names = times.select("run_id", snap.snapshot_name(
             CLEAN_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
-        snap.write_snapshots(clean, clean_names, f"{out}/clean_snapshots")
+        snap.write_snapshots(clean, clean_names, f"{out}/clean_snapshots", order=("mal_id",))
 
         store = VersionedTable(spark, f"{out}/catalog")
         store.write(catalog)

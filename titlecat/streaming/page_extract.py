@@ -32,7 +32,8 @@ def _emit_settled_pages(spark: SparkSession, out: str, max_pages: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(landed_path)
+        (batch.repartitionByRange("run_id", "page", "attempt").write.mode("append")
+         .partitionBy("run_id").parquet(landed_path))
         touched = batch.select("run_id").distinct()
         pages = spark.read.parquet(landed_path).join(touched, "run_id", "left_semi")
         records = extract_records(pages, max_pages, settled_only=True)
