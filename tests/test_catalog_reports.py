@@ -37,6 +37,8 @@ CASES = [
     (catalog.popularity_vs_score, reports.POPULARITY_VS_SCORE_SQL),
     (catalog.score_popularity_fit, reports.SCORE_POPULARITY_FIT_SQL),
     (catalog.approx_genre_heavy_hitters, reports.APPROX_GENRE_HEAVY_HITTERS_SQL),
+    (catalog.column_overview, catalog.COLUMN_OVERVIEW_SQL),
+    (catalog.missing_values, catalog.MISSING_VALUES_SQL),
     (catalog.numeric_summary, profile.NUMERIC_SUMMARY_SQL),
     (catalog.score_histogram, profile.SCORE_HISTOGRAM_SQL),
     (catalog.catalog_constraint_audit, profile.CATALOG_CONSTRAINT_AUDIT_SQL),

@@ -18,6 +18,16 @@ def test_clean_snapshot_round_trip(spark):
     want = duck(root).execute(TITLE_BATCH_CLEAN_SQL).fetchall()
     blank = [tuple(None if v == "" else v for v in row) for row in want]
     assert normalise(got) == normalise(blank)
+    assert normalise(got) == normalise(duck(root).execute(jobs.CLEAN_SNAPSHOT_EXPORT_SQL).fetchall())
+
+
+def test_snapshot_and_log_sql(spark):
+    root = data_root("sf0.01")
+    con = duck(root)
+    assert normalise(jobs.latest_snapshot_read(spark, root).collect()) == normalise(
+        con.execute(jobs.LATEST_SNAPSHOT_READ_SQL).fetchall())
+    assert normalise(jobs.run_log_csv_export(spark, root).collect()) == normalise(
+        con.execute(jobs.RUN_LOG_CSV_EXPORT_SQL).fetchall())
 
 
 def test_raw_snapshot_round_trip(spark):

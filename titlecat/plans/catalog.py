@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlecat.operators import catalog_reports as reports
 from titlecat.operators import profile
+from titlecat.schema import CATALOG_COLUMNS
 from titlecat.sources.tables import read_table
 
 
@@ -171,3 +172,25 @@ def catalog_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 def approx_genre_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     """Genres with at least one percent of all genre credits."""
     return reports.genre_heavy_hitters(_catalog(spark, root))
+
+
+# The catalogue profiles in plain SQL over a view `title_catalog`, for tests.
+COLUMN_OVERVIEW_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, '{dtype}' AS data_type, count({name})::BIGINT AS non_null "
+    f"FROM title_catalog"
+    for name, dtype in CATALOG_COLUMNS
+)
+
+MISSING_VALUES_SQL = "WITH m AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {name} IS NULL"
+    + (f" OR {name} = ''" if dtype == "string" else "")
+    + ") AS n, count(*) AS t FROM title_catalog"
+    for name, dtype in CATALOG_COLUMNS
+) + """)
+SELECT column_name, n::BIGINT AS mancanti,
+       CASE WHEN t > 0 THEN
+         (CASE WHEN (n * 1000) % t * 2 > t
+                    OR ((n * 1000) % t * 2 = t AND (n * 1000 // t) % 2 = 1)
+               THEN n * 1000 // t + 1 ELSE n * 1000 // t END) / 10.0 END AS percentuale
+FROM m
+"""

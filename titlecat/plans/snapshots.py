@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from titlecat.operators.clean import clean_batch
+from titlecat.operators.clean import TITLE_BATCH_CLEAN_SQL, clean_batch
 from titlecat.schema import CLEAN_COLUMNS, NAME_LIST_FIELDS, struct_type
 from titlecat.session import fresh_dir
 from titlecat.sources import snapshots as snap
@@ -82,3 +82,31 @@ def run_log_csv_export(spark: SparkSession, root: str) -> DataFrame:
     if not snap.append_run_log_csv(read_table(spark, root, "etl_runs"), path, single_file=True):
         raise OSError(f"could not write the run log CSV at {path}")
     return snap.read_run_log_csv(spark, path)
+
+
+# What the snapshot round trips return, in plain SQL over the stored tables, for tests:
+# the clean batches with empty text read back as null.
+_CLEAN_READ_BACK = ", ".join(
+    f"NULLIF({name}, '') AS {name}" if dtype == "string" else name
+    for name, dtype in [("run_id", "bigint")] + CLEAN_COLUMNS
+)
+
+CLEAN_SNAPSHOT_EXPORT_SQL = f"SELECT {_CLEAN_READ_BACK} FROM ({TITLE_BATCH_CLEAN_SQL})"
+
+LATEST_SNAPSHOT_READ_SQL = f"""
+WITH latest AS (
+  SELECT id FROM etl_runs WHERE id IN (SELECT run_id FROM title_records)
+  ORDER BY strftime(timestamp_inizio, '%Y%m%d_%H%M%S') DESC, id DESC LIMIT 1)
+SELECT * EXCLUDE (run_id) FROM ({CLEAN_SNAPSHOT_EXPORT_SQL})
+WHERE run_id = (SELECT id FROM latest)
+"""
+
+RUN_LOG_CSV_EXPORT_SQL = """
+SELECT strftime(timestamp_inizio, '%Y-%m-%d %H:%M:%S') AS timestamp_inizio,
+       strftime(timestamp_fine, '%Y-%m-%d %H:%M:%S') AS timestamp_fine,
+       durata_secondi::VARCHAR AS durata_secondi, record_estratti::VARCHAR AS record_estratti,
+       record_trasformati::VARCHAR AS record_trasformati,
+       record_caricati::VARCHAR AS record_caricati, NULLIF(stato, '') AS stato,
+       NULLIF(errore, '') AS errore
+FROM etl_runs
+"""
