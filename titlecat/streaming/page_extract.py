@@ -35,7 +35,8 @@ def _emit_settled_pages(spark: SparkSession, out: str, max_pages: int):
         (batch.repartitionByRange("run_id", "page", "attempt").write.mode("append")
          .partitionBy("run_id").parquet(landed_path))
         touched = batch.select("run_id").distinct()
-        pages = spark.read.parquet(landed_path).join(touched, "run_id", "left_semi")
+        pages = spark.read.schema(PAGES_SCHEMA).parquet(landed_path).join(
+            touched, "run_id", "left_semi")
         records = extract_records(pages, max_pages, settled_only=True)
         if path_exists(spark, records_path):
             done = spark.read.parquet(records_path).select("run_id", "page").distinct()
