@@ -9,7 +9,8 @@ executor only recomputes from the last landed table:
    runs whose first page failed are reported in `failed_first_pages`;
 2. raw snapshot: one CSV per run, nested values as JSON text;
 3. clean: first row per key, coercion, rule checks -> `checked`; valid rows form
-   the clean batch, the rest go to `quarantine` with their first broken rule;
+   the clean batch, the rest go to `quarantine` with their first broken rule,
+   and `funnel` counts per run the rows in, lost to keys, rejected and out;
 4. clean snapshot: one CSV per run;
 5. upsert: every run's clean batch replayed onto the catalogue in run order,
    written as a new complete version of the catalogue store;
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from titlecat.operators.audit import audit_rows
-from titlecat.operators.clean import checked_rows
+from titlecat.operators.clean import checked_rows, cleaning_funnel
 from titlecat.operators.ordering import ordered_position
 from titlecat.operators.profile import require_valid_catalog
 from titlecat.operators.upsert import refresh_from_batches
@@ -136,6 +137,7 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
         checked.filter(F.size("errors") > 0).select(
             "run_id", "mal_id", "title", "first_error"
         ).write.parquet(f"{out}/quarantine")
+        cleaning_funnel(raw).write.parquet(f"{out}/funnel")
         clean_names = times.select("run_id", snap.snapshot_name(
             CLEAN_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
         snap.write_snapshots(clean, clean_names, f"{out}/clean_snapshots", order=("mal_id",))
