@@ -11,7 +11,7 @@ batches or runs costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlecat.functions.rounding import score_decimal, score_hundredths
@@ -20,11 +20,13 @@ from titlecat.schema import CATALOG_COLUMNS, CATALOG_NAMES
 
 
 def last_per_key(batch: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """The last row per key by `order`, via max of an (order..., row) struct."""
-    rest = [c for c in batch.columns if c != key]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      F.struct(*rest).alias("_row"))
-    return batch.groupBy(key).agg(F.max(packed).alias("_m")).select(key, "_m._row.*")
+    """The last row per key by `order` (a top-1 window, limited inside each task first)."""
+    last = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return (
+        batch.withColumn("_last", F.row_number().over(last))
+        .filter(F.col("_last") == 1)
+        .drop("_last")
+    )
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = "mal_id",
@@ -133,8 +135,11 @@ def score_batch_diff(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     rows = updates.select(
         "batch_id", "mal_id", "seq", "title", _batch_score(F.col("score")).alias("score")
     )
-    latest = rows.groupBy("batch_id", "mal_id").agg(
-        F.max(F.struct("seq", "title", "score")).alias("_r")
+    per_batch = Window.partitionBy("batch_id", "mal_id").orderBy(F.col("seq").desc())
+    latest = (
+        rows.withColumn("_last", F.row_number().over(per_batch))
+        .filter(F.col("_last") == 1)
+        .select("batch_id", "mal_id", F.struct("seq", "title", "score").alias("_r"))
     )
     stored = catalog.select(
         "mal_id", F.lit(True).alias("_known"), F.col("title").alias("_title"),
@@ -190,16 +195,17 @@ FROM l WHERE mal_id NOT IN (SELECT mal_id FROM title_catalog)
 def latest_batch_rows(batch: DataFrame) -> DataFrame:
     """For every key in any run's clean batch, its row from the greatest run_id.
 
-    Clean batches hold one row per (run_id, mal_id), so the greatest run per key
-    comes from a hash aggregate of two integers, and the rows are picked with a
-    semi join on (mal_id, run_id); a key seen in many runs spreads over the join
-    by run, and no wide row is sorted or buffered per key.
+    A top-1 window per key: Spark limits each key to its newest row inside every
+    task before the shuffle, so a key seen in many runs sends one row per task,
+    and the batch is read once.
 
     Columns: mal_id, run_id and the other 25 catalogue columns (score a double).
     """
-    newest = batch.groupBy("mal_id").agg(F.max("run_id").alias("run_id"))
-    return batch.join(newest, ["mal_id", "run_id"], "left_semi").select(
-        "mal_id", "run_id", *[c for c in CATALOG_NAMES if c != "mal_id"]
+    newest = Window.partitionBy("mal_id").orderBy(F.col("run_id").desc())
+    return (
+        batch.withColumn("_newest", F.row_number().over(newest))
+        .filter(F.col("_newest") == 1)
+        .select("mal_id", "run_id", *[c for c in CATALOG_NAMES if c != "mal_id"])
     )
 
 
