@@ -22,17 +22,19 @@ from titlecat.sources.landed_pages import (
 
 
 def audit_rows(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
-               extracted: DataFrame | None = None, cleaned: DataFrame | None = None) -> DataFrame:
+               extracted: DataFrame | None = None, cleaned: DataFrame | None = None,
+               walks: DataFrame | None = None) -> DataFrame:
     """One audit row per run in the landed pages.
 
-    `extracted` and `cleaned` may be passed when the caller already landed them,
-    so the extract and the cleaning are not computed twice.
+    `extracted`, `cleaned` and `walks` may be passed when the caller already
+    landed them, so the page walk, the extract and the cleaning run once.
     """
     extracted = extracted if extracted is not None else extract_records(pages, max_pages)
     cleaned = cleaned if cleaned is not None else clean_batch(records_as_raw(extracted))
+    walks = walks if walks is not None else run_walks(pages, max_pages)
     n_ext = extracted.groupBy("run_id").agg(F.count(F.lit(1)).alias("_ext"))
     n_clean = cleaned.groupBy("run_id").agg(F.count(F.lit(1)).alias("_clean"))
-    walks = run_walks(pages, max_pages).select("run_id", "first_page_failed", "first_page_error")
+    walks = walks.select("run_id", "first_page_failed", "first_page_error")
     joined = walks.join(n_ext, "run_id", "left").join(n_clean, "run_id", "left")
     failed = F.col("first_page_failed")
     ext = F.when(failed, 0).otherwise(F.coalesce(F.col("_ext"), F.lit(0))).cast("bigint")

@@ -4,8 +4,9 @@ The job replays landed API pages. It lands every intermediate result once under
 its output folder, so no stage re-reads the source per action and a lost
 executor only recomputes from the last landed table:
 
-1. extract: judge attempts, walk pages, explode records -> `extracted` (row
-   counts for the audit are observed during the writes, with no extra scan);
+1. extract: judge attempts and parse bodies once -> `judged_pages`, walk each
+   run's pages -> `walks`, explode the kept records -> `extracted` (row counts
+   for the audit are observed during the writes, with no extra scan);
    runs whose first page failed are reported in `failed_first_pages`;
 2. raw snapshot: one CSV per run, nested values as JSON text;
 3. clean: first row per key, coercion, rule checks -> `checked`; valid rows form
@@ -40,9 +41,11 @@ from titlecat.session import fresh_dir
 from titlecat.sources import snapshots as snap
 from titlecat.sources.landed_pages import (
     DEFAULT_MAX_PAGES,
-    extract_records,
     failed_first_pages,
+    judge_pages,
     records_as_raw,
+    records_from_judged,
+    walks_from_judged,
 )
 from titlecat.sources.tables import read_table
 from titlecat.sources.versioned_table import VersionedTable
@@ -117,10 +120,12 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
     csv_log = f"{out}/run_log_csv"
     counts: dict[str, int] = {}
     try:
-        extracted, seen = _land(extract_records(pages, max_pages), f"{out}/extracted",
+        judged, _ = _land(judge_pages(pages, max_pages), f"{out}/judged_pages")
+        walks, _ = _land(walks_from_judged(judged, pages, max_pages), f"{out}/walks")
+        extracted, seen = _land(records_from_judged(judged, walks), f"{out}/extracted",
                                 extracted=F.count(F.lit(1)))
         counts["extracted"] = seen["extracted"]
-        failed_first_pages(pages, max_pages).write.parquet(f"{out}/failed_first_pages")
+        failed_first_pages(walks).write.parquet(f"{out}/failed_first_pages")
         raw = records_as_raw(extracted)
         times = _run_times(pages)
         raw_names = times.select("run_id", snap.snapshot_name(
@@ -147,7 +152,7 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
         store.write(refresh_from_batches(store.read(), clean), check=require_valid_catalog)
         counts["loaded"] = counts["transformed"]
 
-        audit = audit_rows(pages, max_pages, extracted=extracted, cleaned=clean)
+        audit = audit_rows(pages, max_pages, extracted=extracted, cleaned=clean, walks=walks)
         audit = audit.join(times, "run_id")
     except Exception as error:
         _record_failure(spark, run_table, csv_log, started, counts, error)

@@ -115,11 +115,14 @@ def page_settled(pages: DataFrame) -> DataFrame:
     )
 
 
-def _judged_pages(pages: DataFrame, max_pages: int, settled_only: bool = False) -> DataFrame:
-    """Page outcomes within the walk's range, with the envelope's data and next-page flag.
-
-    With `settled_only`, pages whose outcome may still change are left out, so
-    the walk stops before them as before an absent page.
+def judge_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+                settled_only: bool = False) -> DataFrame:
+    """One row per landed page within the walk's range: its outcome, data and next-page flag.
+
+    This is where page bodies are parsed; land the result when several steps use
+    it, so the JSON is parsed once. With `settled_only`, pages whose outcome may
+    still change are left out, so the walk stops before them as before an absent
+    page.
     """
     outcomes = page_outcomes(pages).filter(F.col("page").between(1, max_pages))
     if settled_only:
@@ -139,15 +142,13 @@ def _judged_pages(pages: DataFrame, max_pages: int, settled_only: bool = False)
     )
 
 
-def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
-              settled_only: bool = False) -> DataFrame:
-    """Per run in the landed pages: how many pages the walk keeps and why it stopped.
+def walks_from_judged(judged: DataFrame, runs: DataFrame,
+                      max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Per run of `runs` (a run_id column): pages kept and why the walk stopped.
 
     Columns: run_id, pages_kept, stop_reason ('last_page', 'page_limit',
     'empty_page' or 'failed_page'), first_page_failed, first_page_error.
     """
-    judged = _judged_pages(pages, max_pages, settled_only)
-    runs = pages.select("run_id").distinct()
     per_run = judged.groupBy("run_id").agg(
         F.min(F.when(~F.col("good"), F.col("page"))).alias("_bad"),
         F.min(F.when(F.col("good") & ~F.col("has_next"), F.col("page"))).alias("_last"),
@@ -160,7 +161,7 @@ def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
                  lambda i: ~F.array_contains(F.col("_present"), i))
     )
     kept = F.least(F.col("_bad") - 1, F.col("_last"), gap - 1, F.lit(max_pages))
-    walked = runs.join(per_run, "run_id", "left").withColumn(
+    walked = runs.select("run_id").distinct().join(per_run, "run_id", "left").withColumn(
         "pages_kept", F.coalesce(kept, F.lit(0)).cast("int")
     )
     reason = (
@@ -185,13 +186,33 @@ def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
     )
 
 
-def failed_first_pages(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def run_walks(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+              settled_only: bool = False) -> DataFrame:
+    """Per run in the landed pages: how many pages the walk keeps and why it stopped."""
+    return walks_from_judged(judge_pages(pages, max_pages, settled_only), pages, max_pages)
+
+
+def failed_first_pages(walks: DataFrame) -> DataFrame:
     """Runs whose first page failed or is absent, with the reason: they extract nothing."""
-    return run_walks(pages, max_pages).filter("first_page_failed").select(
+    return walks.filter("first_page_failed").select(
         "run_id", F.col("first_page_error").alias("error")
     )
 
 
+def records_from_judged(judged: DataFrame, walks: DataFrame) -> DataFrame:
+    """The records of the pages each walk keeps, in order (see `extract_records`)."""
+    good = judged.filter(F.col("good"))
+    kept = good.join(walks.select("run_id", "pages_kept"), "run_id").filter(
+        F.col("page") <= F.col("pages_kept"))
+    recs = kept.select("run_id", "page", F.posexplode("data").alias("pos", "record"))
+    numeric = F.from_json(F.col("record"), "struct<mal_id: double>").getField("mal_id")
+    text = F.get_json_object(F.col("record"), "$.mal_id")
+    mal_id = F.when(numeric.isNotNull(), whole_number(text, "bigint"))
+    return recs.select(
+        "run_id", "page", F.col("pos").cast("int").alias("pos"), mal_id.alias("mal_id"), "record"
+    )
+
+
 def extract_records(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
                     settled_only: bool = False) -> DataFrame:
     """Raw records each run would have extracted, in order.
@@ -200,16 +221,8 @@ def extract_records(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
     JSON number, else null) and record (the element as JSON text). With
     `settled_only`, only pages whose earlier pages are all settled are walked.
     """
-    judged = _judged_pages(pages, max_pages, settled_only).filter(F.col("good"))
-    walks = run_walks(pages, max_pages, settled_only).select("run_id", "pages_kept")
-    kept = judged.join(walks, "run_id").filter(F.col("page") <= F.col("pages_kept"))
-    recs = kept.select("run_id", "page", F.posexplode("data").alias("pos", "record"))
-    numeric = F.from_json(F.col("record"), "struct<mal_id: double>").getField("mal_id")
-    text = F.get_json_object(F.col("record"), "$.mal_id")
-    mal_id = F.when(numeric.isNotNull(), whole_number(text, "bigint"))
-    return recs.select(
-        "run_id", "page", F.col("pos").cast("int").alias("pos"), mal_id.alias("mal_id"), "record"
-    )
+    judged = judge_pages(pages, max_pages, settled_only)
+    return records_from_judged(judged, walks_from_judged(judged, pages, max_pages))
 
 
 def records_as_raw(extracted: DataFrame) -> DataFrame:
