@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, normalise
 from tests.conftest import data_root, duck
+from titlecat.operators import audit
 from titlecat.operators.clean import clean_batch
 from titlecat.plans import pages as jobs
 from titlecat.sources import landed_pages as lp
@@ -41,6 +42,8 @@ def test_fetch_outcomes_and_stops_match_sql(spark, scale):
                      con.execute(lp.RUN_FETCH_SUMMARY_SQL).fetchall())
     assert_same_rows(jobs.raw_field_inventory(spark, root),
                      con.execute(lp.RAW_FIELD_INVENTORY_SQL).fetchall())
+    assert_same_rows(jobs.run_audit_rows(spark, root),
+                     con.execute(audit.RUN_AUDIT_ROWS_SQL).fetchall())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlecat.operators.clean import clean_batch
-from titlecat.schema import STATUS_FAILED, STATUS_SUCCESS
+from titlecat.operators.clean import CHECKED_ROWS_SQL, clean_batch
+from titlecat.schema import NAME_LIST_FIELDS, RAW_SCALAR_FIELDS, STATUS_FAILED, STATUS_SUCCESS
 from titlecat.sources.landed_pages import (
     DEFAULT_MAX_PAGES,
+    EXTRACT_SELECT_SQL,
+    WALK_CTES_SQL,
     extract_records,
     records_as_raw,
     run_walks,
@@ -47,3 +49,43 @@ def audit_rows(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
         F.when(failed, F.lit(STATUS_FAILED)).otherwise(F.lit(STATUS_SUCCESS)).alias("stato"),
         F.when(failed, F.col("first_page_error")).otherwise(F.lit("")).alias("errore"),
     )
+
+
+# The audit rows in plain SQL over a view `api_pages`, for tests: the extracted
+# records are read back into the raw-record shape (every JSON scalar as its text)
+# and cleaned by the same rules as landed raw records.
+_WHOLE_KEY = ("CASE WHEN TRY_CAST(json_extract_string(record, '$.mal_id') AS DECIMAL(38,10)) = "
+              "floor(TRY_CAST(json_extract_string(record, '$.mal_id') AS DECIMAL(38,10))) THEN "
+              "TRY_CAST(TRY_CAST(json_extract_string(record, '$.mal_id') AS DECIMAL(38,10)) "
+              "AS BIGINT) END")
+_RAW_FROM_JSON = ",\n       ".join(
+    [f"{_WHOLE_KEY} AS mal_id"]
+    + [f"json_extract_string(record, '$.{f}') AS \"{f}\"" for f in RAW_SCALAR_FIELDS]
+    + ["CASE WHEN json_type(record, '$.aired') = 'OBJECT' THEN {'from': json_extract_string("
+       "record, '$.aired.from'), 'to': json_extract_string(record, '$.aired.to')} END AS aired"]
+    + [f"from_json(json_extract(record, '$.{f}'), '[{{\"name\":\"VARCHAR\"}}]') AS {f}"
+       for f in NAME_LIST_FIELDS]
+)
+
+RUN_AUDIT_ROWS_SQL = (
+    "WITH " + WALK_CTES_SQL + ", kept AS (" + EXTRACT_SELECT_SQL + "),\n"
+    + f"title_records AS (SELECT run_id, page, pos,\n       {_RAW_FROM_JSON}\n FROM kept),\n"
+    + CHECKED_ROWS_SQL.strip()[len("WITH "):]
+    + """,
+p1 AS (SELECT run_id, final_status, error FROM po WHERE page = 1),
+ext AS (SELECT run_id, count(*) AS n FROM kept GROUP BY run_id),
+cln AS (SELECT run_id, count(*) AS n FROM checked WHERE first_error IS NULL GROUP BY run_id),
+a AS (SELECT k.run_id, k.pages_kept = 0 AND coalesce(k.empty_page <> 1, true) AS failed,
+             'page 1 failed: ' || coalesce(p1.error, 'HTTP ' || p1.final_status::VARCHAR,
+                                           'page absent') AS message,
+             coalesce(ext.n, 0) AS n_ext, coalesce(cln.n, 0) AS n_clean
+      FROM k LEFT JOIN p1 USING (run_id) LEFT JOIN ext USING (run_id) LEFT JOIN cln USING (run_id))
+SELECT run_id,
+       CASE WHEN failed THEN 0 ELSE n_ext END::BIGINT AS record_estratti,
+       CASE WHEN failed THEN 0 ELSE n_clean END::BIGINT AS record_trasformati,
+       CASE WHEN failed THEN 0 ELSE n_clean END::BIGINT AS record_caricati,
+       CASE WHEN failed THEN 'FALLITO' ELSE 'SUCCESSO' END AS stato,
+       CASE WHEN failed THEN message ELSE '' END AS errore
+FROM a
+"""
+)

@@ -270,12 +270,14 @@ rd AS (SELECT *, CASE WHEN http_status = 429 THEN 5 * pow(2, idx - 1)
                       WHEN (http_status IS NULL OR http_status BETWEEN 500 AND 599) AND idx < 3
                       THEN 2 * pow(2, idx - 1) ELSE 0 END AS wait
        FROM e WHERE coalesce(ended, 0) = 0),
-po AS (SELECT run_id, page, count(*)::INT AS attempts, arg_max(http_status, idx) AS final_status,
-              coalesce(arg_max(http_status, idx) = 200
-                       AND coalesce(json_valid(arg_max(body, idx))
-                                    AND json_type(arg_max(body, idx)) = 'OBJECT', false),
+po AS (SELECT run_id, page, count(*)::INT AS attempts,
+              arg_max_null(http_status, idx) AS final_status,
+              coalesce(arg_max_null(http_status, idx) = 200
+                       AND coalesce(json_valid(arg_max_null(body, idx))
+                                    AND json_type(arg_max_null(body, idx)) = 'OBJECT', false),
                        false) AS succeeded,
-              sum(wait)::DOUBLE AS backoff_seconds, arg_max(body, idx) AS body
+              sum(wait)::DOUBLE AS backoff_seconds, arg_max_null(body, idx) AS body,
+              arg_max_null(error, idx) AS error
        FROM rd GROUP BY run_id, page)
 """
 
@@ -284,7 +286,7 @@ PAGE_FETCH_OUTCOMES_SQL = (
     + "SELECT run_id, page, attempts, final_status, succeeded, backoff_seconds FROM po"
 )
 
-_WALK_SQL = _READ_ATTEMPTS_SQL + """,
+WALK_CTES_SQL = _READ_ATTEMPTS_SQL + """,
 j AS (SELECT run_id, page, succeeded,
              CASE WHEN succeeded THEN json_extract(body, '$.data') END AS data,
              CASE WHEN succeeded AND json_type(json_extract(body, '$.data')) = 'ARRAY'
@@ -305,7 +307,7 @@ k AS (SELECT runs.run_id, w.last, w.empty_page,
       FROM runs LEFT JOIN w USING (run_id))
 """
 
-RUN_EXTRACT_STOP_REASONS_SQL = "WITH " + _WALK_SQL + """
+RUN_EXTRACT_STOP_REASONS_SQL = "WITH " + WALK_CTES_SQL + """
 SELECT run_id, pages_kept,
        CASE WHEN pages_kept >= 1 AND last = pages_kept THEN 'last_page'
             WHEN pages_kept = 10 THEN 'page_limit'
@@ -314,7 +316,7 @@ SELECT run_id, pages_kept,
 FROM k
 """
 
-_EXTRACT_SELECT_SQL = """
+EXTRACT_SELECT_SQL = """
 SELECT g.run_id, g.page, i.pos::INT AS pos,
        CASE WHEN json_type(json_extract(g.data, '$[' || i.pos || '].mal_id')) IN ('UBIGINT', 'BIGINT')
             THEN json_extract(g.data, '$[' || i.pos || '].mal_id')::BIGINT END AS mal_id,
@@ -324,9 +326,9 @@ FROM g JOIN k ON g.run_id = k.run_id AND g.page <= k.pages_kept,
 WHERE g.good
 """
 
-LANDED_PAGE_EXTRACT_SQL = "WITH " + _WALK_SQL + _EXTRACT_SELECT_SQL
+LANDED_PAGE_EXTRACT_SQL = "WITH " + WALK_CTES_SQL + EXTRACT_SELECT_SQL
 
-RAW_FIELD_INVENTORY_SQL = "WITH " + _WALK_SQL + ", kept AS (" + _EXTRACT_SELECT_SQL + """),
+RAW_FIELD_INVENTORY_SQL = "WITH " + WALK_CTES_SQL + ", kept AS (" + EXTRACT_SELECT_SQL + """),
 f AS (SELECT record, unnest(json_keys(record)) AS field FROM kept),
 t AS (SELECT field, json_type(json_extract(record, '$."' || field || '"')) AS jt FROM f)
 SELECT field, count(*)::BIGINT AS records_with_field,
