@@ -134,3 +134,16 @@ def test_field_inventory_types(spark):
     assert inv["genres"] == (1, 1, ["array"])
     assert inv["aired"] == (1, 1, ["object"])
     assert inv["airing"] == (1, 1, ["boolean"])
+
+
+def test_all_fields_are_kept_for_the_raw_snapshot(spark):
+    rows = [(1, 1, 1, 200, json.dumps({"data": [
+        {"mal_id": 1, "title": "Ünï", "url": "x", "images": {"jpg": "a"}, "genres": [{"name": "A"}]},
+        {"mal_id": 2, "extra": None, "score": 7.5},
+    ], "pagination": {"has_next_page": False}}))]
+    out = lp.records_with_all_fields(lp.extract_records(_landed(spark, rows))).collect()
+    assert set(out[0].asDict()) == {"run_id", "page", "pos", "mal_id", "title", "url", "images",
+                                    "genres", "extra", "score"}
+    first = [r for r in out if r.pos == 0][0]
+    assert first.title == "Ünï" and json.loads(first.images) == {"jpg": "a"}
+    assert json.loads(first.genres) == [{"name": "A"}] and first.extra is None

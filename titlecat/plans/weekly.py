@@ -8,7 +8,8 @@ executor only recomputes from the last landed table:
    run's pages -> `walks`, explode the kept records -> `extracted` (row counts
    for the audit are observed during the writes, with no extra scan);
    runs whose first page failed are reported in `failed_first_pages`;
-2. raw snapshot: one CSV per run, nested values as JSON text;
+2. raw snapshot: one CSV per run with a column for every field the API sent,
+   nested values as JSON text;
 3. clean: first row per key, coercion, rule checks -> `checked`; valid rows form
    the clean batch, the rest go to `quarantine` with their first broken rule,
    and `funnel` counts per run the rows in, lost to keys, rejected and out;
@@ -35,7 +36,7 @@ from titlecat.operators.clean import checked_rows, cleaning_funnel
 from titlecat.operators.ordering import ordered_position
 from titlecat.operators.profile import require_valid_catalog
 from titlecat.operators.upsert import refresh_from_batches
-from titlecat.plans.snapshots import CLEAN_PREFIX, RAW_PREFIX, raw_as_text
+from titlecat.plans.snapshots import CLEAN_PREFIX, RAW_PREFIX
 from titlecat.schema import CLEAN_COLUMNS, RUN_LOG_COLUMNS, RUN_LOG_NAMES, STATUS_FAILED
 from titlecat.session import fresh_dir
 from titlecat.sources import snapshots as snap
@@ -45,6 +46,7 @@ from titlecat.sources.landed_pages import (
     judge_pages,
     records_as_raw,
     records_from_judged,
+    records_with_all_fields,
     walks_from_judged,
 )
 from titlecat.sources.tables import read_table
@@ -130,8 +132,8 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
         times = _run_times(pages)
         raw_names = times.select("run_id", snap.snapshot_name(
             RAW_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
-        snap.write_snapshots(raw_as_text(raw), raw_names, f"{out}/raw_snapshots",
-                             order=("page", "pos"))
+        snap.write_snapshots(records_with_all_fields(extracted), raw_names,
+                             f"{out}/raw_snapshots", order=("page", "pos"))
 
         checked, seen = _land(checked_rows(raw), f"{out}/checked",
                               transformed=F.count_if(F.size("errors") == 0))

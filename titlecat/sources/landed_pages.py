@@ -233,6 +233,21 @@ def records_as_raw(extracted: DataFrame) -> DataFrame:
     )
 
 
+def records_with_all_fields(extracted: DataFrame) -> DataFrame:
+    """Extracted records with one text column per top-level field seen in any record.
+
+    Unknown fields are kept, as the raw snapshot must keep everything the API sent;
+    nested values stay JSON text and JSON null becomes null. The field names are
+    the schema of the result (a short list), read from a distributed aggregate.
+    """
+    fields = [r.field for r in field_inventory(extracted).select("field").orderBy("field")
+              .collect()]
+    as_map = F.from_json(F.col("record"), "map<string,string>")
+    return extracted.select(
+        "run_id", "page", "pos", *[as_map.getItem(f).alias(f) for f in fields]
+    )
+
+
 # JSON type names reported for a value, keyed by the prefix of its variant type.
 _JSON_TYPE_RULES = [
     ("OBJECT", "object"), ("ARRAY", "array"), ("STRING", "string"), ("BOOLEAN", "boolean"),
