@@ -20,7 +20,8 @@ executor only recomputes from the last landed table:
    (a new version holding the old rows plus the new ones with fresh ids).
 
 If a stage fails, one failed audit row records the counts of the stages that
-finished, in both sinks, and the error is raised again.
+finished, in both sinks, and the error is raised again. A failing audit sink is
+logged and never blocks the other sink.
 """
 
 from __future__ import annotations
@@ -162,9 +163,9 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
     snap.append_run_log_csv(audit, csv_log)
     try:
         return append_runs(run_table, audit)
-    except Exception:
+    except Exception:  # a failing run table never undoes the load or the CSV log
         log.exception("could not append the audit rows to the run table")
-        raise
+        return audit
 
 
 def weekly_catalog_etl(spark: SparkSession, root: str) -> DataFrame:
