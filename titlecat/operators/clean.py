@@ -297,3 +297,11 @@ QUARANTINE_RULE_COUNTS_SQL = (
     + "SELECT run_id, first_error, count(*)::BIGINT AS rejected FROM checked "
     "WHERE first_error IS NOT NULL GROUP BY run_id, first_error"
 )
+
+QUARANTINE_BY_WEEK_SQL = (
+    CHECKED_ROWS_SQL
+    + """, s AS (SELECT run_id, min(fetched_at) AS start FROM title_records GROUP BY run_id)
+SELECT date_trunc('week', timezone('UTC', s.start))::DATE AS week, first_error,
+       count(*)::BIGINT AS rejected, count(DISTINCT checked.run_id)::BIGINT AS runs
+FROM checked JOIN s USING (run_id) WHERE first_error IS NOT NULL GROUP BY 1, 2"""
+)
