@@ -144,3 +144,11 @@ def test_bulk_load_modes(spark):
         bulk_load(rows, path, "fail")
     with pytest.raises(ValueError):
         bulk_load(rows, path, "upsert")
+
+
+def test_key_only_batch_inserts_missing_keys_and_changes_nothing_else(spark):
+    target = _target(spark, [(1, "A", 7.5, 10)])
+    batch = spark.createDataFrame([(1,), (2,)], "mal_id bigint")
+    out = {r.mal_id: r for r in up.upsert(target, batch).collect()}
+    assert (out[1].title, float(out[1].score), out[1].members) == ("A", 7.5, 10)
+    assert (out[2].title, out[2].score, out[2].members) == (None, None, None)
