@@ -126,17 +126,14 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     placed = ordered_position(runs.select("id", START, "stato"), order, "_all")
     failed = placed.filter(F.col("stato") == STATUS_FAILED)
     placed_failed = ordered_position(failed, [F.col("_all").asc()], "_failed")
-    row = F.struct("_all", "id", START)
     streaks = placed_failed.groupBy((F.col("_all") - F.col("_failed")).alias("_streak")).agg(
-        F.min(row).alias("_first"), F.max(row).alias("_last"), F.count(F.lit(1)).alias("failures")
-    )
-    return streaks.select(
-        F.col("_first.id").alias("first_id"),
-        F.col("_last.id").alias("last_id"),
-        F.col(f"_first.{START}").alias("first_start"),
-        F.col(f"_last.{START}").alias("last_start"),
-        "failures",
+        F.min_by("id", "_all").alias("first_id"),
+        F.max_by("id", "_all").alias("last_id"),
+        F.min_by(START, "_all").alias("first_start"),
+        F.max_by(START, "_all").alias("last_start"),
+        F.count(F.lit(1)).alias("failures"),
     )
+    return streaks.drop("_streak")
 
 
 FAILURE_STREAKS_SQL = """
