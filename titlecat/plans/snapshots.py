@@ -42,6 +42,14 @@ def run_starts(records: DataFrame, prefix: str) -> DataFrame:
                          .alias(snap.SNAPSHOT_COLUMN))
 
 
+def _landed_clean_batch(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """The clean batch written once to the shared folder, so that the snapshot writer's
+    range sampling and its write read it instead of cleaning twice."""
+    path = fresh_dir(spark, "clean-batch")
+    clean_batch(records).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def raw_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """Write each run's raw records to a CSV snapshot and read every snapshot back as text."""
     records = read_table(spark, root, "title_records")
@@ -56,8 +64,8 @@ def clean_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     """Write each run's clean batch to a CSV snapshot and read them back with their types."""
     records = read_table(spark, root, "title_records")
     path = fresh_dir(spark, "clean-snapshots")
-    snap.write_snapshots(clean_batch(records), run_starts(records, CLEAN_PREFIX), path,
-                         order=("mal_id",))
+    snap.write_snapshots(_landed_clean_batch(spark, records), run_starts(records, CLEAN_PREFIX),
+                         path, order=("mal_id",))
     return snap.read_snapshots(spark, path, CLEAN_SNAPSHOT_SCHEMA).drop(snap.SNAPSHOT_COLUMN)
 
 
@@ -72,7 +80,7 @@ def latest_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
                                              F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
     )
     path = fresh_dir(spark, "clean-snapshots")
-    snap.write_snapshots(clean_batch(records), names, path, order=("mal_id",))
+    snap.write_snapshots(_landed_clean_batch(spark, records), names, path, order=("mal_id",))
     return snap.latest_snapshot(spark, path, CLEAN_SNAPSHOT_SCHEMA).drop("run_id")
 
 
