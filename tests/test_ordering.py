@@ -42,3 +42,13 @@ def test_previous_in_order_matches_lag_with_gaps_and_nulls(spark):
                      F.lag("run_id").over(w).alias("prev_run_id"),
                      F.lag("score").over(w).alias("prev_score"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_ordered_position_spreads_one_hot_value(spark):
+    df = spark.range(0, 6000).select(F.lit(7).alias("k"), F.col("id"))
+    got = ordered_position(df, [F.col("k"), F.col("id")], num_partitions=6)
+    parts = got.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
+    assert len(parts) > 1
+    rows = sorted(got.collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(1, 6001))
+    assert [r.id for r in rows] == list(range(6000))
