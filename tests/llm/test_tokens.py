@@ -9,7 +9,7 @@ import random
 import tiktoken
 from pyspark.sql import functions as F
 
-from titlecat.llm.byte_bpe import (SPLIT, decode_ids, decode_stream, encode_texts, read_ranks,
+from titlecat.llm.byte_bpe import (SPLIT, Transducer, decode_ids, decode_stream, encode_texts, read_ranks,
                                    token_digests)
 from titlecat.llm.piece_counts import WORD_START, PieceCounter, count_pieces, read_pieces
 
@@ -41,6 +41,13 @@ def test_ids_equal_the_library(spark):
         assert row.decoded == row.text
 
 
+def test_few_numbered_states_give_the_same_ids():
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, read_ranks().splitlines())}
+    small, encoding = Transducer(ranks, max_states=50), reference()
+    for word in [*noise(8)[:500], "ab" * 3000, "=" * 500]:
+        assert list(small.encode(word.encode())) == encoding._encode_single_piece(word)
+
+
 def test_stream_carries_cut_characters():
     assert "".join(decode_stream([0, 1, 2, 0], {0: b"\xf0\x9f", 1: b"\x99", 2: b"\x82a"})) == "🙂a�"
 

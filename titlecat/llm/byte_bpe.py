@@ -5,7 +5,7 @@ prefix's encoding plus one last token. The transducer reads a byte at a time and
 start where a token could still be open, its place in the vocabulary's trie, the token before it
 and the tokens not yet emitted. Tokens on which all open starts agree are final and leave at
 once, at the latest after the longest token's length. Sets of open starts are numbered when they
-first occur, so that known text costs one look-up per byte.
+first occur, while there is room, so that common text costs one look-up per byte.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from titlecat.llm.mapping import map_column
 from titlecat.llm.memo import Memo
 from titlecat.sources.tables import read_table
 
@@ -32,22 +33,24 @@ SPLIT = regex.compile(
 DECODED_AT_ONCE = 4096
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Tokens of a short piece by definition: join the adjacent pair of lowest rank, repeat."""
+def merge(piece: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
+    """Parts of a short piece by definition: join the adjacent pair of lowest rank, repeat.
+
+    Only merges of a rank under `below` take place.
+    """
     parts = [piece[i:i + 1] for i in range(len(piece))]
     while True:
-        rank, at = min(((ranks.get(a + b, len(ranks)), i)
-                        for i, (a, b) in enumerate(zip(parts, parts[1:]))),
-                       default=(len(ranks), 0))
-        if rank == len(ranks):
-            return [ranks[part] for part in parts]
+        rank, at = min(((ranks.get(a + b, below), i)
+                        for i, (a, b) in enumerate(zip(parts, parts[1:]))), default=(below, 0))
+        if rank >= below:
+            return parts
         parts[at: at + 2] = [parts[at] + parts[at + 1]]
 
 
 class Transducer:
     """Encodes pieces with the merges that `ranks` implies; states are made when first met."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 100_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 50_000) -> None:
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.trie: list[dict[int, int]] = [{}]
@@ -59,18 +62,39 @@ class Transducer:
                     self.trie.append({})
                     self.trie[node][byte] = len(self.trie) - 1
                 node = self.trie[node][byte]
-            self.token_at[node] = rank
-        self.reachable = Memo(lambda t: merge(self.bytes_of[t], ranks) == [t])
-        self.adjacent = Memo(lambda pair: merge(
-            self.bytes_of[pair[0]] + self.bytes_of[pair[1]], ranks) == list(pair))
-        self._forget()
-
-    def _forget(self) -> None:
+            if len(token) == 1 or len(merge(token, ranks, rank)) == 2:
+                self.token_at[node] = rank
+        self.halves = Memo(lambda token: merge(token, ranks, ranks[token]))
+        self.edges = Memo(self._edge)
+        self.adjacent = Memo(self._stay_apart, 100_000)
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
         self.moves: list[dict[int, tuple[int, tuple]]] = []
         self._number(((0, None, ()),))
 
+    def _edge(self, key: tuple[int, int]) -> list[tuple[bytes, int]]:
+        """Parts that stand at a token's edge (side 0: left, -1: right) while it is merged,
+        each with the rank of the merge that ends it."""
+        token, side = self.bytes_of[key[0]], key[1]
+        parts, until = [(token, len(self.ranks))], 0
+        while len(token) > 1:
+            until = self.ranks[token]
+            token = self.halves[token][side]
+            parts.append((token, until))
+        return parts
+
+    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+        """Whether no merge joins two neighbouring tokens before both are complete.
+
+        Of two merges with one rank, the left one comes first.
+        """
+        for left, left_until in self.edges[pair[0], -1]:
+            for right, right_until in self.edges[pair[1], 0]:
+                rank = self.ranks.get(left + right)
+                if rank is not None and rank < left_until and rank <= right_until:
+                    return False
+        return True
+
     def _number(self, state: tuple) -> int:
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
@@ -78,37 +102,57 @@ class Transducer:
             self.moves.append({})
         return self.numbers[state]
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple]:
-        """Extend every open start by `byte`; one of them closes a token here."""
-        alive, closed = [], None
-        for node, before, pending in self.states[state]:
-            node = self.trie[node].get(byte)
+    def _extend(self, state: tuple, byte: int) -> tuple:
+        """Extend every open start by `byte`; exactly one of them closes a token here."""
+        alive, closed, trie, token_at = [], None, self.trie, self.token_at
+        for node, before, pending in state:
+            node = trie[node].get(byte)
             if node is None:
                 continue
-            token = self.token_at.get(node)
-            if token is not None and self.reachable[token] and (
-                    before is None or self.adjacent[before, token]):
-                closed = (0, token, (*pending, token))
-            if self.trie[node]:
+            if closed is None and node in token_at:
+                token = token_at[node]
+                if before is None or self.adjacent[before, token]:
+                    closed = (0, token, (*pending, token))
+            if trie[node]:
                 alive.append((node, before, pending))
         alive.append(closed)
-        agreed = os.path.commonprefix([pending for _, _, pending in alive])
-        after = tuple((node, before, pending[len(agreed):]) for node, before, pending in alive)
-        move = self.moves[state][byte] = (self._number(after), tuple(agreed))
-        return move
+        return tuple(alive)
+
+    @staticmethod
+    def _emit(state: tuple) -> tuple[tuple, tuple]:
+        """The state without the tokens on which all its open starts agree, and those tokens."""
+        if not (len(state) == 1 or state[0][2]):
+            return state, ()
+        agreed = os.path.commonprefix([pending for _, _, pending in state])
+        return tuple((node, before, pending[len(agreed):])
+                     for node, before, pending in state), tuple(agreed)
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         if piece in self.ranks:
             return (self.ranks[piece],)
-        if len(self.states) > self.max_states:
-            self._forget()
         state, out = 0, []
-        for byte in piece:
-            state, tokens = self.moves[state].get(byte) or self._step(state, byte)
+        for at, byte in enumerate(piece):
+            move = self.moves[state].get(byte)
+            if move is None:
+                after, tokens = self._emit(self._extend(self.states[state], byte))
+                if after not in self.numbers and len(self.states) >= self.max_states:
+                    return (*out, *tokens, *self._finish(after, piece[at + 1:]))
+                move = self.moves[state][byte] = (self._number(after), tokens)
+            state, tokens = move
             if tokens:
                 out += tokens
         return (*out, *self.states[state][-1][2])
 
+    def _finish(self, state: tuple, rest: bytes) -> list[int]:
+        """Go on without numbering states, once there is no more room for them."""
+        out: list[int] = []
+        for byte in rest:
+            state = self._extend(state, byte)
+            if len(state[-1][2]) > 16:
+                state, tokens = self._emit(state)
+                out += tokens
+        return out + list(state[-1][2])
+
 
 @lru_cache(maxsize=2)
 def _encoder(rank_file: bytes) -> tuple[Memo, dict[int, bytes]]:
@@ -116,7 +160,7 @@ def _encoder(rank_file: bytes) -> tuple[Memo, dict[int, bytes]]:
     ranks = {base64.b64decode(token): int(rank)
              for token, rank in map(bytes.split, rank_file.splitlines())}
     transducer = Transducer(ranks)
-    return Memo(lambda piece: transducer.encode(piece.encode())), transducer.bytes_of
+    return Memo(lambda piece: transducer.encode(piece.encode()), 200_000), transducer.bytes_of
 
 
 def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes]) -> Iterator[str]:
@@ -138,20 +182,6 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tikto
         return file.read()
 
 
-def _map_column(df: DataFrame, column: str, out: str, kind: T.DataType, arrow: pa.DataType,
-                convert) -> DataFrame:
-    """`df` with `out`, which `convert` makes from `column`, in place of any such column."""
-    kept = [c for c in df.columns if c != out]
-
-    def run(batches):
-        for batch in batches:
-            values = pa.array(map(convert, batch.column(len(kept)).to_pylist()), arrow)
-            yield pa.record_batch([*batch.columns[:len(kept)], values], names=[*kept, out])
-
-    schema = df.select(*kept).schema.add(out, kind)
-    return df.select(*kept, F.col(column).alias("_in")).mapInArrow(run, schema)
-
-
 def encode_texts(df: DataFrame, ranks: bytes, text_col: str = "text",
                  ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text, as array<int>; null and empty texts have none.
@@ -164,8 +194,8 @@ def encode_texts(df: DataFrame, ranks: bytes, text_col: str = "text",
         pieces = _encoder(shared.value)[0]
         return list(chain.from_iterable(map(pieces.__getitem__, SPLIT.findall(text or ""))))
 
-    return _map_column(df, text_col, ids_col, T.ArrayType(T.IntegerType()),
-                       pa.list_(pa.int32()), convert)
+    return map_column(df, text_col, ids_col, T.ArrayType(T.IntegerType()),
+                      pa.list_(pa.int32()), convert)
 
 
 def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids",
@@ -176,7 +206,7 @@ def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids",
     def convert(ids):
         return "".join(decode_stream(ids or [], _encoder(shared.value)[1]))
 
-    return _map_column(df, ids_col, text_col, T.StringType(), pa.string(), convert)
+    return map_column(df, ids_col, text_col, T.StringType(), pa.string(), convert)
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:

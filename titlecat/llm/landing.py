@@ -1,0 +1,14 @@
+"""Cutting lineage through the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from titlecat.session import fresh_dir
+
+
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that its readers don't redo it."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

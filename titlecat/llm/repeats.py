@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from titlecat.llm.anchors import anchor_runs, run_digests
-from titlecat.session import fresh_dir
+from titlecat.llm.landing import landed
 
 # Tokens gathered before a group of shards is resolved.
 SHARD_TOKENS = 1 << 20
@@ -57,13 +57,6 @@ def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.hash(text).alias("text_hash"), F.col(id_col).alias("id"), text.alias("text"))
 
 
-def _landed(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder, so that its readers don't redo it."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _table(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     return pa.record_batch(
         [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -153,7 +146,7 @@ def _resolve_shards(windows: Windows):
 def repeated_windows(rows: DataFrame, windows: Windows, crowded: int = 20_000) -> DataFrame:
     """Per row of `identified` documents with any: `found`, an array of (first, count) stretches
     of window starts whose token sequence also starts somewhere else."""
-    runs = _landed(rows.select(*ROW, "text").mapInArrow(
+    runs = landed(rows.select(*ROW, "text").mapInArrow(
         _list_runs(windows),
         "doc long, text_hash int, first int, count int, key long, digest long"), "anchor-runs")
 
@@ -161,7 +154,7 @@ def repeated_windows(rows: DataFrame, windows: Windows, crowded: int = 20_000) -
             .agg(F.count(F.lit(1)).alias("total"), F.min("digest").alias("low"),
                  F.max("digest").alias("high"))
             .where("total > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = _landed(runs.join(keys, "key"), "shared-runs")
+    shared = landed(runs.join(keys, "key"), "shared-runs")
     alike = shared.where("not mixed").select(*ROW, "first", "count")
 
     mixed = shared.where("mixed")
@@ -174,7 +167,7 @@ def repeated_windows(rows: DataFrame, windows: Windows, crowded: int = 20_000) -
               .select("at.*", "key", "n", "crowded").groupBy(*ROW)
               .agg(F.collect_list(F.struct("key", "n", "first", "count", "crowded"))
                    .alias("chosen")))
-    passages = _landed(
+    passages = landed(
         rows.join(chosen.hint("shuffle_hash"), ROW).select(*ROW, "text", "chosen")
         .mapInArrow(_cut_passages(windows), "key long, n long, doc long, text_hash int, "
                                             "first int, passage binary"), "passages")
