@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from titlecat.llm import byte_bpe, decontamination, secret_scan, simhash_dedup, toxicity
 from titlecat.llm.landing import landed
+from titlecat.session import fresh_dir
 from titlecat.sources.tables import read_table
 
 
@@ -30,7 +31,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All texts stay; `[secret]` stands in place of each secret, and `n_chars` follows."""
-    masked = secret_scan.redact(docs)
+    masked = secret_scan.redact(docs, fresh_dir(spark, "secret-ledger"))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -55,12 +55,12 @@ def test_only_unseen_pairs_are_scanned(spark, tmp_path):
     assert found == {("a", 1): 1, ("b", 1): 0, ("a", 2): 1}
 
 
-def test_redacted_text_has_no_findings(spark):
+def test_redacted_text_has_no_findings(spark, tmp_path):
     docs = spark.createDataFrame([(1, "x password=abcdefghijkl99 🙂 " + "ab12" * 5 + " end", "k"),
                                   (2, None, "k")], "doc_id long, text string, blob string")
-    rows = {r.doc_id: r for r in redact(docs).collect()}
+    rows = {r.doc_id: r for r in redact(docs, str(tmp_path / "a")).collect()}
     assert rows[1].text == "x [secret] 🙂 [secret] end" and rows[2].text is None
-    assert redact(docs).columns == docs.columns
+    assert redact(docs, str(tmp_path / "b")).columns == docs.columns
     assert secret_scan.addressed(docs.where(F.lit(False))).count() == 0
 
 

@@ -122,19 +122,29 @@ def scan_into_ledger(versions: DataFrame, ledger_path: str, id_col: str, text_co
     return findings(versions, spark.read.schema(LEDGER).parquet(ledger_path), text_col, rules)
 
 
-def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def redact(docs: DataFrame, ledger_path: str, id_col: str = "doc_id", text_col: str = "text",
            mask: str = "[secret]") -> DataFrame:
-    """`docs`, all rows and columns, with `mask` in place of each found span of the text."""
-    text = F.col(text_col).cast("string")
-    for rule in RULES:
-        spans = _spans(text, rule)
-        cut = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-                          lambda s, x: F.struct(x["end"].alias("at"), F.concat(
-                              s["out"], F.substring(text, s["at"] + 1, x["begin"] - s["at"]),
-                              F.lit(mask)).alias("out")),
-                          lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-        text = F.when(text.rlike(rule.pattern), cut).otherwise(text)
-    return docs.withColumn(text_col, text)
+    """`docs`, all rows and columns, with `mask` in place of each secret that a scan finds.
+
+    New contents are scanned into the ledger first. Secrets that overlap get one mask.
+    """
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"),
+                       F.col(text_col).cast("string").alias("_text"))
+    found = scan_into_ledger(rows.withColumn("_kept", F.col("_text")), ledger_path, "_id", "_text")
+    text = F.col("_kept")
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def add(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, span["begin"] - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+            (span["begin"] >= state["at"]), F.concat(state["out"], before, F.lit(mask)))
+            .otherwise(state["out"]).alias("out"))
+
+    masked = F.aggregate("findings", empty, add, lambda state: F.concat(
+        state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    masked = F.when(F.size("findings") > 0, masked).otherwise(text)
+    return found.select(*[masked.alias(c) if c == text_col else F.col(f"_row.`{c}`")
+                          for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
