@@ -10,15 +10,16 @@ from titlecat.schema import RAW_RECORD_DDL
 
 DDL = "run_id bigint, page int, pos int, " + RAW_RECORD_DDL.replace("mal_id string", "mal_id bigint")
 
-# A well-formed record; titles and studios are invented for the tests.
+# A well-formed record; invented for these tests.
 SAMPLE = dict(
-    mal_id=1, title="Sample Title", title_english="Sample", title_japanese="サンプル",
-    type="TV", source="Manga", episodes="26", status="Finished Airing", airing="false",
-    aired=Row(**{"from": "1998-04-03T00:00:00+00:00", "to": "1999-04-24T00:00:00+00:00"}),
-    duration="24 min per ep", rating="R - 17+", score="8.75", scored_by="1000000", rank="28",
-    popularity="43", members="2000000", favorites="80000", synopsis="A story.", year="1998",
-    season="spring", studios=[Row(name="Studio A")], genres=[Row(name="Action"), Row(name="Drama")],
-    themes=[Row(name="Space")], demographics=[],
+    mal_id=1, title="Lantern Harbour", title_english="The Lantern Harbour", title_japanese="灯の港",
+    type="OVA", source="Original", episodes="5", status="Currently Airing", airing="no",
+    aired=Row(**{"from": "2011-10-09T00:00:00+00:00", "to": "2012-02-12T00:00:00+00:00"}),
+    duration="31 min", rating="G", score="6.25", scored_by="4120", rank="733",
+    popularity="912", members="15300", favorites="64", synopsis="Two keepers share one lamp.",
+    year="2011", season="fall", studios=[Row(name="Quay Works")],
+    genres=[Row(name="Mystery"), Row(name="Slice of Life")], themes=[Row(name="Sea")],
+    demographics=[],
 )
 
 
@@ -40,10 +41,10 @@ def _clean(spark, *records):
 
 def test_sample_is_flattened_and_typed(spark):
     [row] = _clean(spark, {})
-    assert row.type_ == "TV" and row.rank_ == 28 and row.year_ == 1998
-    assert str(row.aired_from) == "1998-04-03" and row.episodes == 26
-    assert row.genres == "Action, Drama" and row.demographics is None
-    assert row.score == 8.75 and row.airing is False
+    assert row.type_ == "OVA" and row.rank_ == 733 and row.year_ == 2011
+    assert str(row.aired_from) == "2011-10-09" and row.episodes == 5
+    assert row.genres == "Mystery, Slice of Life" and row.demographics is None
+    assert float(row.score) == 6.25 and row.airing is False
 
 
 def test_missing_aired_gives_null_dates(spark):
@@ -97,7 +98,7 @@ def test_lenient_integers(spark):
     rows = _clean(spark, {"episodes": "12.0"}, {"mal_id": 2, "episodes": "12.5"},
                   {"mal_id": 3, "episodes": "n/a"}, {"mal_id": 4, "members": "120.0"})
     got = {r.mal_id: (r.episodes, r.members) for r in rows}
-    assert got == {1: (12, 2000000), 2: (None, 2000000), 3: (None, 2000000), 4: (26, 120)}
+    assert got == {1: (12, 15300), 2: (None, 15300), 3: (None, 15300), 4: (5, 120)}
 
 
 def test_text_is_never_trimmed(spark):
@@ -124,3 +125,15 @@ def test_funnel_parts_add_up(spark):
     [row] = clean.cleaning_funnel(copies).collect()
     assert (row.rows_in, row.null_keys, row.repeated_keys, row.rejected, row.rows_out) == (
         5, 1, 1, 1, 2)
+
+
+def test_number_text_is_checked_before_casting(spark):
+    from pyspark.sql import functions as F
+
+    from titlecat.functions.coerce import score_number, whole_number
+
+    texts = ["12", "12.0", "1e1", "12.00000000001", "12.5", "7.5d", "7.5f", "7.5", "NaN", " 3 "]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", whole_number(F.col("t")).alias("w"), score_number(F.col("t")).alias("s")).collect()
+    assert {r.t: r.w for r in rows if r.w is not None} == {"12": 12, "12.0": 12, "1e1": 10, " 3 ": 3}
+    assert {r.t for r in rows if r.s is None} == {"7.5d", "7.5f", "NaN"}

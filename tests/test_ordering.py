@@ -52,3 +52,12 @@ def test_ordered_position_spreads_one_hot_value(spark):
     rows = sorted(got.collect(), key=lambda r: r.position)
     assert [r.position for r in rows] == list(range(1, 6001))
     assert [r.id for r in rows] == list(range(6000))
+
+
+def test_every_position_once_on_large_wide_rows(spark):
+    df = spark.range(400_000).select(
+        F.xxhash64("id").alias("k"), "id", F.concat(F.lit("extra "), "id").alias("wide"))
+    placed = ordered_position(df, [F.col("k"), F.col("id")]).drop("wide")
+    row = placed.agg(F.countDistinct("position").alias("n"), F.min("position").alias("low"),
+                     F.max("position").alias("high")).first()
+    assert tuple(row) == (400_000, 1, 400_000)

@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 # Words accepted as a true and as a false flag, compared ignoring case.
 TRUE_WORDS = ["true", "yes", "on", "t", "y", "1"]
 FALSE_WORDS = ["false", "no", "off", "f", "n", "0"]
+# Digits with a fraction of zeros at most, or any number with an exponent.
+WHOLE_FORM = r"^\s*[+-]?(\d+(\.0*)?|\.0+|[\d.]+[eE][+-]?\d+)\s*$"
+NUMBER_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def whole_number(text: Column, dtype: str = "int") -> Column:
     """Text holding a number without fraction ("12", "12.0", "-3") as an integer, else null.
 
     Goes through a decimal so that "12.5" is null rather than truncated, and text
-    such as "n/a", "" or "1,234" is null. Values outside `dtype` are null.
+    such as "n/a", "" or "1,234" is null. Values outside `dtype` are null. The form is
+    checked first, since the decimal would round a fraction such as ".00000000001" away.
     """
-    d = text.cast("string").try_cast("decimal(38,10)")
-    return F.when(d == F.floor(d), d.try_cast(dtype))
+    text = text.cast("string")
+    d = text.try_cast("decimal(38,10)")
+    return F.when(text.rlike(WHOLE_FORM) & (d == F.floor(d)), d.try_cast(dtype))
 
 
 def score_number(text: Column) -> Column:
-    """Text parsed as a finite double, else null (so "abc", "NaN" and "Infinity" are null)."""
-    x = text.cast("string").try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    """Text parsed as a finite double, else null (so "abc", "7.5d" and "NaN" are null)."""
+    text = text.cast("string")
+    x = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_FORM) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def is_flag_word(text: Column) -> Column:

@@ -469,10 +469,13 @@ def score_popularity_fit(catalog: DataFrame) -> DataFrame:
         F.var_samp("y").alias("syy"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     )
-    fit_ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    # A variance merged from several partitions need not be exactly 0 for equal values.
+    fit_ok = (F.col("n") >= 2) & F.col("x_varies")
     slope = F.when(fit_ok, F.col("sxy") / F.col("sxx"))
-    r2 = F.when(fit_ok & (F.col("syy") > 0),
+    r2 = F.when(fit_ok & F.col("y_varies"),
                 F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")))
     return agg.select(
         "n",

@@ -1,9 +1,10 @@
 """Numbering rows in a global order without pulling them into one task.
 
-`ordered_position` range-partitions and sorts the rows, counts each partition,
-turns the counts into offsets (one small row per partition, so the broadcast is
-bounded by the partition count, not the data), and numbers every row as its
-partition's offset plus its index within the partition.
+`ordered_position` range-partitions and sorts the rows and lands them once with
+their partition and place, so that counts and numbers come from the same rows.
+Each partition's count becomes an offset (one small row per partition, so the
+broadcast is bounded by the partition count, not the data), and every row gets
+its partition's offset plus its index within the partition.
 """
 
 from __future__ import annotations
@@ -11,21 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from titlecat.session import fresh_dir
+
 
 def ordered_position(df: DataFrame, order: list[Column], name: str = "position",
                      num_partitions: int | None = None) -> DataFrame:
     """Add `name`, the 1-based place of each row in `order` (ties broken arbitrarily).
 
     Give a total order (end with a unique column) for a deterministic numbering.
+    Without `num_partitions`, adaptive execution sizes the partitions.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    indexed = (
-        df.repartitionByRange(parts, *order)
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    sorted_rows = (
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
+    path = fresh_dir(spark, "ordered")
+    sorted_rows.write.parquet(path)
+    indexed = spark.read.schema(sorted_rows.schema).parquet(path)
     counts = indexed.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
     )

@@ -34,17 +34,18 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "mal_id",
     """Apply `batch` to `target` by `key` and return the resulting table (same schema).
 
     An empty batch returns `target` unchanged. A batch without the key column
-    raises ValueError. Without `order`, keys must be unique within the batch.
+    raises ValueError. Without `order`, a key that repeats within the batch fails the job.
     """
     if key not in batch.columns:
         raise ValueError(f"the batch has no key column {key!r}")
-    if batch.isEmpty():
-        return target
     supplied = [c for c in batch.columns if c in target.columns and c != key]
     if order:
         batch = last_per_key(batch, key, order)
+    repeats = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+    present = F.lit(True) if order else F.when(repeats & F.col(key).isNotNull(), F.raise_error(
+        F.lit(f"a value of {key} repeats in the batch")).cast("boolean")).otherwise(F.lit(True))
     incoming = batch.select(
-        F.col(key), F.lit(True).alias("_in"),
+        F.col(key), present.alias("_in"),
         *[F.col(c).cast(target.schema[c].dataType).alias(f"_new_{c}") for c in supplied],
     )
     stored = target.withColumn("_stored", F.lit(True))
@@ -74,13 +75,15 @@ def score_batch_gate(updates: DataFrame) -> DataFrame:
 
     A batch is refused whole when any title is null or any score, rounded to two
     decimals half away from zero from its shortest text, lies outside [0, 10].
+    Infinite scores and those too large for a decimal are outside; NaN counts as null.
     Repeated keys never refuse a batch.
     """
     rounded = _batch_score(F.col("score"))
     per_key = updates.groupBy("batch_id", "mal_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("title").isNull()).alias("null_titles"),
-        F.count_if(rounded.isNotNull() & ((rounded < 0) | (rounded > 10))).alias("bad_scores"),
+        F.count_if(F.col("score").isNotNull() & ~F.isnan("score") & ~F.coalesce(
+            rounded.between(0, 10), F.lit(False))).alias("bad_scores"),
     )
     per_batch = per_key.groupBy("batch_id").agg(
         F.sum("n").cast("bigint").alias("rows"),

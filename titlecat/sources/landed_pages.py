@@ -66,11 +66,21 @@ def attempts_read(pages: DataFrame) -> DataFrame:
     )
     return read.select(
         "run_id", "page", "attempt", "idx", "http_status", "body", "error",
-        F.json_object_keys("body").isNotNull().alias("body_is_object"),
+        _is_json_object(F.col("body")).alias("body_is_object"),
         wait.cast("double").alias("wait_seconds"),
     )
 
 
+def _is_json_object(body: Column) -> Column:
+    """Whether the whole text is one JSON object: nothing after it, double quotes only.
+
+    Inside brackets, text after the object makes the array malformed or longer.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>",
+                          {"allowSingleQuotes": "false"})
+    return F.json_object_keys(body).isNotNull() & F.coalesce(F.size(wrapped) == 1, F.lit(False))
+
+
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """One row per landed (run_id, page): attempts read, final status, success, back-off.
 
