@@ -54,7 +54,7 @@ class Transducer:
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.trie: list[dict[int, int]] = [{}]
-        self.token_at: dict[int, int] = {}
+        token_at: dict[int, int] = {}
         for token, rank in ranks.items():
             node = 0
             for byte in token:
@@ -63,7 +63,8 @@ class Transducer:
                     self.trie[node][byte] = len(self.trie) - 1
                 node = self.trie[node][byte]
             if len(token) == 1 or len(merge(token, ranks, rank)) == 2:
-                self.token_at[node] = rank
+                token_at[node] = rank
+        self.token_at = [token_at.get(node) for node in range(len(self.trie))]
         self.halves = Memo(lambda token: merge(token, ranks, ranks[token]))
         self.edges = Memo(self._edge)
         self.adjacent = Memo(self._stay_apart, 100_000)
@@ -104,15 +105,16 @@ class Transducer:
 
     def _extend(self, state: tuple, byte: int) -> tuple:
         """Extend every open start by `byte`; exactly one of them closes a token here."""
-        alive, closed, trie, token_at = [], None, self.trie, self.token_at
+        alive, closed, trie, token_at, adjacent = (
+            [], None, self.trie, self.token_at, self.adjacent)
         for node, before, pending in state:
             node = trie[node].get(byte)
             if node is None:
                 continue
-            if closed is None and node in token_at:
-                token = token_at[node]
-                if before is None or self.adjacent[before, token]:
-                    closed = (0, token, (*pending, token))
+            token = token_at[node]
+            if closed is None and token is not None and (
+                    before is None or adjacent[before, token]):
+                closed = (0, token, (*pending, token))
             if trie[node]:
                 alive.append((node, before, pending))
         alive.append(closed)

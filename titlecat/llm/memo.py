@@ -1,4 +1,4 @@
-"""A dictionary that works out missing values and forgets them all when it grows too large."""
+"""A dictionary that works out missing values and forgets those not asked for lately."""
 
 from __future__ import annotations
 
@@ -6,12 +6,18 @@ from collections.abc import Callable
 
 
 class Memo(dict):
-    def __init__(self, compute: Callable, limit: int = 300_000) -> None:
+    """Holds up to `limit` recent values, and as many older ones until the next change-over."""
+
+    def __init__(self, compute: Callable, limit: int = 200_000) -> None:
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
