@@ -9,21 +9,26 @@ from pyspark import cloudpickle
 from tests import fake_catalog_api
 from tests.fake_catalog_api import ScriptedApi, envelope
 from titlecat.sources import landed_pages
-from titlecat.sources.paged_api import fetch_page, paged_api_source
+from titlecat.sources.paged_api import paged_api_source, walk_pages
 
 cloudpickle.register_pickle_by_value(fake_catalog_api)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def test_fetch_page_retries_rate_limits_and_server_errors():
-    waits = []
+def test_walk_retries_rate_limits_and_server_errors():
     api = ScriptedApi({1: [(429, "{}"), (200, envelope([1], False))],
                        2: [(None, None), (503, "x"), (500, "x")],
                        3: [(404, "nf")]})
-    assert [r[2] for r in fetch_page(api, "u", 1, 25, 10, waits.append)] == [429, 200]
-    assert [r[2] for r in fetch_page(api, "u", 2, 25, 10, waits.append)] == [None, 503, 500]
-    assert [r[2] for r in fetch_page(api, "u", 3, 25, 10, waits.append)] == [404]
-    assert waits == [5, 2, 4]
+    walks = [list(walk_pages(api, "u", [page])) for page in (1, 2, 3)]
+    assert [[r[3] for r in walk] for walk in walks] == [[429, 200], [None, 503, 500], [404]]
+    assert [[r[6] for r in walk] for walk in walks] == [[5, 0], [2, 4, 0], [0]]
+
+
+def test_walk_pauses_after_pages_and_ends_without_an_answer():
+    api = {1: (200, envelope([1], True)), 2: (200, envelope([2], True)), 3: None}
+    walk = list(walk_pages(lambda url, params, timeout: api[params["page"]] and
+                           (*api[params["page"]], None), "u", range(1, 9)))
+    assert [(r[0], r[1], r[6]) for r in walk] == [(1, 1, 1.2), (2, 1, 1.2)]
 
 
 def _read(spark, script, **options):

@@ -217,9 +217,12 @@ def latest_clean_rows(records: DataFrame) -> DataFrame:
     return latest_batch_rows(clean_batch(records))
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
-    """Clean rows in the catalogue's stored types (score as rounded decimal(4,2))."""
-    cols = []
+def as_stored(rows: DataFrame, *carried: str) -> DataFrame:
+    """Clean rows in the catalogue's stored types (score as rounded decimal(4,2)).
+
+    `carried` names further columns to keep.
+    """
+    cols = [F.col(c) for c in carried]
     for name, dtype in CATALOG_COLUMNS:
         if name == "score":
             cols.append(score_decimal(F.col("score")).alias("score"))
@@ -240,7 +243,7 @@ def refresh_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
 
 def refresh_from_batches(catalog: DataFrame, batches: DataFrame) -> DataFrame:
     """The catalogue after applying clean run batches (run_id + 26 columns) in run order."""
-    winners = _as_stored(latest_batch_rows(batches))
+    winners = as_stored(latest_batch_rows(batches))
     return upsert(catalog.select(*CATALOG_NAMES), winners, "mal_id")
 
 
@@ -248,7 +251,7 @@ def refresh_diff(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """For every key a replay would write: 'new', 'changed' or 'unchanged', and the run."""
     latest = latest_clean_rows(records)
     stored_cols = [c for c in CATALOG_NAMES if c != "mal_id"]
-    incoming = _as_stored(latest).join(latest.select("mal_id", "run_id"), "mal_id")
+    incoming = as_stored(latest, "run_id")
     stored = catalog.select(
         "mal_id", F.lit(True).alias("_known"),
         *[F.col(c).alias(f"_old_{c}") for c in stored_cols],

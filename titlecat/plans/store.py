@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlecat.operators import upsert
+from titlecat.operators import catalog_versions, title_links, upsert
 from titlecat.operators.profile import require_valid_catalog
 from titlecat.operators.clean import clean_batch
-from titlecat.session import fresh_dir
+from titlecat.session import fresh_dir, landed
 from titlecat.sources.archive import archive_batches, read_archive
+from titlecat.sources.landed_pages import extract_records, records_as_raw
 from titlecat.sources.tables import read_table
 from titlecat.sources.versioned_table import VersionedTable
 
@@ -62,3 +63,33 @@ def clean_batch_archive_append(spark: SparkSession, root: str, mode: str = "appe
     if not archive_batches(batches, path, mode):
         return batches.limit(0)
     return read_archive(spark, path)
+
+
+def _recorded_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The clean batch of every recorded weekly run."""
+    extracted = extract_records(read_table(spark, root, "page_history"))
+    return clean_batch(records_as_raw(extracted, numeric_keys=True))
+
+
+def catalog_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions that the recorded weekly runs leave, with the keys each inserted or changed."""
+    return catalog_versions.version_history(
+        read_table(spark, root, "title_catalog"),
+        landed(_recorded_batches(spark, root), "recorded-batches"))
+
+
+def catalog_validity_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every past state of each title over the recorded weekly runs."""
+    return catalog_versions.validity_periods(
+        read_table(spark, root, "title_catalog"), _recorded_batches(spark, root))
+
+
+def title_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Studios, genres, themes and demographics of every title, one name a row."""
+    return title_links.title_credits(
+        read_table(spark, root, "title_catalog"), read_table(spark, root, "title_records"))
+
+
+def duplicate_title_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue entries that carry the same title under different keys."""
+    return title_links.duplicate_title_groups(read_table(spark, root, "title_catalog"))

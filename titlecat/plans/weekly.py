@@ -1,8 +1,10 @@
-"""The whole weekly job: extract, raw snapshot, clean, clean snapshot, upsert, audit.
+"""The whole weekly job: fetch, raw snapshot, clean, clean snapshot, upsert, audit.
 
-The job replays landed API pages. It lands every intermediate result once under
-its output folder, so no stage re-reads the source per action and a lost
-executor only recomputes from the last landed table:
+Every job works on one lasting store folder and builds on what earlier jobs left there:
+`catalog` (complete versions), `runs` (the run table, one write per job), `run_log_csv`, and
+`jobs/<start>_<id>` with what one job landed. The catalogue and the run table are seeded only
+when they are absent. A job lands every intermediate result once, so no stage re-reads the
+source per action and a lost executor only recomputes from the last landed table:
 
 1. extract: judge attempts and parse bodies once -> `judged_pages`, walk each
    run's pages -> `walks`, explode the kept records -> `extracted` (row counts
@@ -15,9 +17,8 @@ executor only recomputes from the last landed table:
    and `funnel` counts per run the rows in, lost to keys, rejected and out;
 4. clean snapshot: one CSV per run;
 5. upsert: every run's clean batch replayed onto the catalogue in run order,
-   written as a new complete version of the catalogue store;
-6. audit: one row per run, appended to the CSV run log and to the run table
-   (a new version holding the old rows plus the new ones with fresh ids).
+   written as a new complete version; without a clean row there is no new version;
+6. audit: one row per run, appended to the CSV run log and to the run table.
 
 If a stage fails, one failed audit row records the counts of the stages that
 finished, in both sinks, and the error is raised again. A failing audit sink is
@@ -28,8 +29,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from titlecat.operators.audit import audit_rows
@@ -38,7 +40,7 @@ from titlecat.operators.ordering import ordered_position
 from titlecat.operators.profile import require_valid_catalog
 from titlecat.operators.upsert import refresh_from_batches
 from titlecat.plans.snapshots import CLEAN_PREFIX, RAW_PREFIX
-from titlecat.schema import CLEAN_COLUMNS, RUN_LOG_COLUMNS, RUN_LOG_NAMES, STATUS_FAILED
+from titlecat.schema import CATALOG_NAMES, CLEAN_COLUMNS, RUN_LOG_COLUMNS, STATUS_FAILED
 from titlecat.session import fresh_dir
 from titlecat.sources import snapshots as snap
 from titlecat.sources.landed_pages import (
@@ -50,8 +52,9 @@ from titlecat.sources.landed_pages import (
     records_with_all_fields,
     walks_from_judged,
 )
+from titlecat.sources.page_replay import fetch_recorded
 from titlecat.sources.tables import read_table
-from titlecat.sources.versioned_table import VersionedTable
+from titlecat.sources.versioned_table import AppendedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -65,11 +68,16 @@ def _land(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
     return df.sparkSession.read.parquet(path), values
 
 
-def _run_times(pages: DataFrame) -> DataFrame:
-    """Per run: first and last fetch as wall-clock times, and the seconds between."""
+def _run_times(pages: DataFrame, run_ids: DataFrame, started: dt.datetime) -> DataFrame:
+    """Per run: first and last fetch as wall-clock times, and the seconds between.
+
+    A run without any page has the job's start.
+    """
     span = pages.groupBy("run_id").agg(
         F.min("fetched_at").alias("_start"), F.max("fetched_at").alias("_end")
     )
+    span = run_ids.select("run_id").distinct().join(span, "run_id", "left").select(
+        "run_id", *[F.coalesce(c, F.lit(started)).alias(c) for c in ("_start", "_end")])
     micros = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_end"))
     return span.select(
         "run_id",
@@ -79,24 +87,22 @@ def _run_times(pages: DataFrame) -> DataFrame:
     )
 
 
-def append_runs(run_table: VersionedTable, rows: DataFrame) -> DataFrame:
+def _as_run_log(rows: DataFrame, run_id: Column) -> DataFrame:
+    return rows.select(run_id.cast("bigint").alias("id"),
+                       *[F.col(c).cast(t).alias(c) for c, t in RUN_LOG_COLUMNS if c != "id"])
+
+
+def append_runs(run_table: AppendedTable, rows: DataFrame) -> DataFrame:
     """Append audit rows to the run table with new ids after the greatest stored id.
 
     Ids follow run_id order. Returns the appended rows as stored.
     """
-    stored = run_table.read()
-    base = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    base = (run_table.read().agg(F.max("id")).first()[0] or 0) if run_table.exists() else 0
     numbered = ordered_position(rows, [F.col("run_id").asc()], "_n")
-    new_rows = numbered.select(
-        (base + F.col("_n")).cast("bigint").alias("id"),
-        *[F.col(c).cast(t).alias(c) for c, t in RUN_LOG_COLUMNS if c != "id"],
-    )
-    version = run_table.write(stored.select(*RUN_LOG_NAMES).unionByName(new_rows))
-    previous_max = stored.agg(F.max("id")).first()[0] or 0
-    return run_table.read(version).filter(F.col("id") > previous_max)
+    return run_table.read(run_table.write(_as_run_log(numbered, F.col("_n") + base)))
 
 
-def _record_failure(spark: SparkSession, run_table: VersionedTable, csv_path: str,
+def _record_failure(spark: SparkSession, run_table: AppendedTable, csv_path: str,
                     started: dt.datetime, counts: dict[str, int], error: Exception) -> None:
     ended = dt.datetime.now()
     row = spark.createDataFrame(
@@ -114,23 +120,32 @@ def _record_failure(spark: SparkSession, run_table: VersionedTable, csv_path: st
         log.exception("could not append the failed run to the run table")
 
 
-def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, runs: DataFrame,
-                   out: str, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """Run every stage over the landed pages and return the audit rows appended."""
+def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame,
+                   runs: DataFrame | None, store: str, max_pages: int = DEFAULT_MAX_PAGES,
+                   run_ids: DataFrame | None = None, version_per_run: bool = False) -> DataFrame:
+    """Run every stage over landed pages, on the store folder, and return the audit rows appended.
+
+    `catalog` and `runs` seed the store when it has none. `run_ids` names the runs to audit, if
+    some may have no page at all. With `version_per_run`, each run with a clean row commits a
+    catalogue version of its own, in run order, instead of one for all.
+    """
     started = dt.datetime.now()
-    run_table = VersionedTable(spark, f"{out}/runs")
-    run_table.write(runs.select(*RUN_LOG_NAMES))
-    csv_log = f"{out}/run_log_csv"
+    run_ids = pages if run_ids is None else run_ids
+    out = f"{store}/jobs/{started:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    run_table = AppendedTable(spark, f"{store}/runs")
+    if runs is not None and not run_table.exists():
+        run_table.write(_as_run_log(runs, F.col("id")))
+    csv_log = f"{store}/run_log_csv"
     counts: dict[str, int] = {}
     try:
         judged, _ = _land(judge_pages(pages, max_pages), f"{out}/judged_pages")
-        walks, _ = _land(walks_from_judged(judged, pages, max_pages), f"{out}/walks")
+        walks, _ = _land(walks_from_judged(judged, run_ids, max_pages), f"{out}/walks")
         extracted, seen = _land(records_from_judged(judged, walks), f"{out}/extracted",
                                 extracted=F.count(F.lit(1)))
         counts["extracted"] = seen["extracted"]
         failed_first_pages(walks).write.parquet(f"{out}/failed_first_pages")
-        raw = records_as_raw(extracted)
-        times = _run_times(pages)
+        raw = records_as_raw(extracted, numeric_keys=True)
+        times, _ = _land(_run_times(pages, run_ids, started), f"{out}/run_times")
         raw_names = times.select("run_id", snap.snapshot_name(
             RAW_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
         snap.write_snapshots(records_with_all_fields(extracted), raw_names,
@@ -150,9 +165,15 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, ru
             CLEAN_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
         snap.write_snapshots(clean, clean_names, f"{out}/clean_snapshots", order=("mal_id",))
 
-        store = VersionedTable(spark, f"{out}/catalog")
-        store.write(catalog)
-        store.write(refresh_from_batches(store.read(), clean), check=require_valid_catalog)
+        titles = VersionedTable(spark, f"{store}/catalog")
+        if not titles.exists():
+            titles.write(catalog.select(*CATALOG_NAMES))
+        batches = [clean] if counts["transformed"] else []
+        if version_per_run:
+            ids = clean.select("run_id").distinct().orderBy("run_id").collect()
+            batches = [clean.filter(F.col("run_id") == row.run_id) for row in ids]
+        for batch in batches:
+            titles.write(refresh_from_batches(titles.read(), batch), check=require_valid_catalog)
         counts["loaded"] = counts["transformed"]
 
         audit = audit_rows(pages, max_pages, extracted=extracted, cleaned=clean, walks=walks)
@@ -177,3 +198,43 @@ def weekly_catalog_etl(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "etl_runs"),
         fresh_dir(spark, "weekly"),
     )
+
+
+def fetch_and_land(responses: DataFrame, path: str,
+                   max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Fetch every run's pages from recorded responses and land them once under `path`.
+
+    Readers of the result send no request again. The runs whose first page failed, or had no
+    answer, are reported in `path`/failed_first_pages.
+    """
+    pages, _ = _land(fetch_recorded(responses, max_pages), f"{path}/pages")
+    judged = judge_pages(pages, max_pages)
+    failed_first_pages(walks_from_judged(judged, responses, max_pages)).write.parquet(
+        f"{path}/failed_first_pages")
+    return pages
+
+
+def source_fetch_and_land(spark: SparkSession, root: str) -> DataFrame:
+    """Every answered request of the recorded runs, with the pause that followed it."""
+    pages = fetch_and_land(read_table(spark, root, "page_history"), fresh_dir(spark, "fetched"))
+    return pages.select("run_id", "page", "attempt", "http_status", "body", "wait_seconds")
+
+
+def run_weeks_on_store(spark: SparkSession, responses: DataFrame, catalog: DataFrame,
+                       store: str) -> VersionedTable:
+    """Fetch and load every recorded run, in run order, on one store; returns its catalogue.
+
+    Give it one week's run or a backlog: pages of all runs are fetched, landed and cleaned side by
+    side, then each run commits its own catalogue version on top of the one before. A run whose
+    first page fails is audited as failed and changes no title.
+    """
+    pages = fetch_and_land(responses, f"{store}/fetched/{uuid.uuid4().hex[:12]}")
+    run_weekly_job(spark, pages, catalog, None, store, run_ids=responses, version_per_run=True)
+    return VersionedTable(spark, f"{store}/catalog")
+
+
+def weekly_runs_on_one_store(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue after every recorded run was fetched and loaded on one lasting store."""
+    catalog = read_table(spark, root, "title_catalog")
+    return run_weeks_on_store(spark, read_table(spark, root, "page_history"), catalog,
+                              fresh_dir(spark, "weekly-store")).read()

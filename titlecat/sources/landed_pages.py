@@ -168,7 +168,7 @@ def walks_from_judged(judged: DataFrame, runs: DataFrame,
     )
     gap = F.array_min(
         F.filter(F.sequence(F.lit(1), F.lit(max_pages)),
-                 lambda i: ~F.array_contains(F.col("_present"), i))
+                 lambda i: ~F.coalesce(F.array_contains(F.col("_present"), i), F.lit(False)))
     )
     kept = F.least(F.col("_bad") - 1, F.col("_last"), gap - 1, F.lit(max_pages))
     walked = runs.select("run_id").distinct().join(per_run, "run_id", "left").withColumn(
@@ -235,12 +235,15 @@ def extract_records(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
     return records_from_judged(judged, walks_from_judged(judged, pages, max_pages))
 
 
-def records_as_raw(extracted: DataFrame) -> DataFrame:
-    """Extracted JSON records in the landed raw-record shape, every scalar read as its text."""
+def records_as_raw(extracted: DataFrame, numeric_keys: bool = False) -> DataFrame:
+    """Extracted JSON records in the landed raw-record shape, every scalar read as its text.
+
+    With `numeric_keys`, the key is the extracted one: null unless it was a whole JSON number.
+    """
     parsed = F.from_json(F.col("record"), RAW_RECORD_DDL)
-    return extracted.select("run_id", "page", "pos", parsed.alias("r")).select(
-        "run_id", "page", "pos", "r.*"
-    )
+    raw = extracted.select("run_id", "page", "pos", F.col("mal_id").cast("string").alias("_key"),
+                           parsed.alias("r")).select("run_id", "page", "pos", "_key", "r.*")
+    return (raw.withColumn("mal_id", F.col("_key")) if numeric_keys else raw).drop("_key")
 
 
 def records_with_all_fields(extracted: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ the rows (write them) before using them: every Spark action on an unlanded
 read fetches again. `titlecat.sources.landed_pages` then judges the landed
 attempts, including pages fetched past a stop by another partition.
 
-The transport is a callable `(url, params, timeout) -> (status, body, error)`;
+The transport is a callable `(url, params, timeout) -> (status, body, error)`, or None for no answer;
 the default uses the standard library. Bind another one with
 `paged_api_source(transport)` for tests or special clients.
 """
@@ -27,7 +27,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -67,35 +67,50 @@ def _retryable(status) -> bool:
     return status is None or status == 429 or 500 <= status <= 599
 
 
-def fetch_page(transport: Transport, url: str, page: int, page_size: int, timeout: float,
-               sleep: Callable[[float], None], backoff_scale: float = 1.0) -> list[tuple]:
-    """All attempts for one page as (attempt, fetched_at, status, body, error) rows."""
-    rows = []
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        fetched_at = dt.datetime.now(dt.timezone.utc)
-        status, body, error = transport(url, {"page": page, "limit": page_size}, timeout)
-        rows.append((attempt, fetched_at, status, body, error))
-        if not _retryable(status):
-            break
-        if status == 429:
-            sleep(RATE_LIMIT_WAIT_SECONDS * 2 ** (attempt - 1) * backoff_scale)
-        elif attempt < MAX_ATTEMPTS:
-            sleep(ERROR_WAIT_SECONDS * 2 ** (attempt - 1) * backoff_scale)
-    return rows
-
-
-def _page_stops(rows: list[tuple]) -> bool:
-    """Whether the walk stops after this page: failed, empty, or no next page."""
-    status, body = rows[-1][2], rows[-1][3]
+def _goes_on(status, body) -> bool:
+    """Whether another page follows: a 200 with records whose next-page flag is true."""
     if status != 200 or body is None:
-        return True
+        return False
     try:
-        env = json.loads(body)
-    except ValueError:
-        return True
-    if not isinstance(env, dict) or not env.get("data"):
-        return True
-    return (env.get("pagination") or {}).get("has_next_page") is not True
+        envelope = json.loads(body)
+    except (ValueError, RecursionError):
+        return False
+    if not isinstance(envelope, dict):
+        return False
+    data, pagination = envelope.get("data"), envelope.get("pagination")
+    return (isinstance(data, list) and len(data) > 0 and isinstance(pagination, dict)
+            and pagination.get("has_next_page") is True)
+
+
+def walk_pages(transport: Transport, url: str, pages: Iterable[int], page_size: int = PAGE_SIZE,
+               timeout: float = TIMEOUT_SECONDS, delay: float = PAGE_DELAY_SECONDS,
+               backoff_scale: float = 1.0) -> Iterator[tuple]:
+    """Request pages in order until one ends the walk; one row per answered request.
+
+    Rows are (page, attempt, fetched_at, status, body, error, pause). The caller waits `pause`
+    seconds before taking the next row, which sends the next request. A transport that returns
+    None has no answer, which ends the walk.
+    """
+    for page in pages:
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            fetched_at = dt.datetime.now(dt.timezone.utc)
+            answer = transport(url, {"page": page, "limit": page_size}, timeout)
+            if answer is None:
+                return
+            status, body, error = answer
+            retry, goes_on = _retryable(status), _goes_on(status, body)
+            if status == 429:
+                pause = RATE_LIMIT_WAIT_SECONDS * 2 ** (attempt - 1) * backoff_scale
+            elif retry:
+                pause = ERROR_WAIT_SECONDS * 2 ** (attempt - 1) * backoff_scale
+                pause = pause if attempt < MAX_ATTEMPTS else 0
+            else:
+                pause = delay if goes_on else 0
+            yield page, attempt, fetched_at, status, body, error, float(pause)
+            if not retry:
+                break
+        if not goes_on:
+            return
 
 
 class PageRange(InputPartition):
@@ -124,14 +139,11 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition: PageRange) -> Iterator[tuple]:
         transport = self.transport or http_transport
         pause = self.delay * self.parts
-        for page in range(partition.first, partition.last + 1):
-            rows = fetch_page(transport, self.url, page, self.page_size, self.timeout,
-                              time.sleep, self.backoff_scale)
-            for attempt, fetched_at, status, body, error in rows:
-                yield (self.run_id, page, attempt, fetched_at, status, body, error)
-            if _page_stops(rows):
-                return
-            time.sleep(pause)
+        walk = walk_pages(transport, self.url, range(partition.first, partition.last + 1),
+                          self.page_size, self.timeout, pause, self.backoff_scale)
+        for *row, wait in walk:
+            yield (self.run_id, *row)
+            time.sleep(wait)
 
 
 class PagedApiSource(DataSource):

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables of the catalogue store and its landing zone.
-TABLE_NAMES = ("api_pages", "title_records", "title_catalog", "score_updates", "etl_runs")
+TABLE_NAMES = ("api_pages", "title_records", "title_catalog", "score_updates", "etl_runs",
+               "page_history")
 
 
 def table_path(root: str, name: str) -> str:
