@@ -87,3 +87,22 @@ def test_run_log_sink_failure_is_logged_not_raised(spark, tmp_path):
     blocker.write_text("a file where the log folder should be")
     assert append_run_log_csv(runs, str(blocker / "log")) is False
     assert append_run_log_csv(runs, str(tmp_path / "log")) is True
+
+
+def test_log_times_stay_as_stored_on_a_clock_change_day(spark):
+    from titlecat.sources.snapshots import run_log_rows_as_text, snapshot_name
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        row = spark.sql("""SELECT timestamp_ntz'2024-03-31 02:30:00.7' AS timestamp_inizio,
+            timestamp_ntz'2024-03-31 02:31:00' AS timestamp_fine, 59.3 AS durata_secondi,
+            1 AS record_estratti, 1 AS record_trasformati, 1 AS record_caricati,
+            'SUCCESSO' AS stato, '' AS errore, 5 AS run_id""")
+        text = run_log_rows_as_text(row).first()
+        name = row.select(snapshot_name("raw", row.timestamp_inizio, row.run_id)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (text.timestamp_inizio, text.timestamp_fine) == ("2024-03-31 02:30:00",
+                                                            "2024-03-31 02:31:00")
+    assert name == "raw_20240331_023000_000000000005"

@@ -13,6 +13,7 @@ from tests.conftest import data_root, duck
 from titlecat.operators import clean
 from titlecat.operators import upsert as up
 from titlecat.plans import store
+from titlecat.session import fresh_dir
 from titlecat.sources.archive import archive_batches, read_archive
 from titlecat.sources.versioned_table import VersionedTable
 
@@ -152,3 +153,18 @@ def test_key_only_batch_inserts_missing_keys_and_changes_nothing_else(spark):
     out = {r.mal_id: r for r in up.upsert(target, batch).collect()}
     assert (out[1].title, float(out[1].score), out[1].members) == ("A", 7.5, 10)
     assert (out[2].title, out[2].score, out[2].members) == (None, None, None)
+
+
+def test_refused_score_batches_are_listed_and_write_no_version(spark):
+    from titlecat.plans.store import upsert_score_batches
+
+    root = data_root("sf0.001")
+    catalog = spark.read.parquet(f"{root}/title_catalog.parquet")
+    updates = spark.createDataFrame([(7, 1, 1, "Ash", 11.0), (8, 1, 1, None, 5.0)],
+                                    "batch_id bigint, seq int, mal_id bigint, title string, "
+                                    "score double")
+    folder = fresh_dir(spark, "refused-test")
+    assert upsert_score_batches(catalog, updates, folder).count() == catalog.count()
+    assert not VersionedTable(spark, f"{folder}/catalog").exists()
+    listed = spark.read.parquet(f"{folder}/rejected_batches").collect()
+    assert {r.batch_id for r in listed} == {7, 8}

@@ -109,20 +109,21 @@ FROM u GROUP BY batch_id
 """
 
 
-def accepted_updates(updates: DataFrame) -> DataFrame:
+def accepted_updates(updates: DataFrame, gate: DataFrame | None = None) -> DataFrame:
     """Rows of the batches the gate accepts (a semi join with one row per batch)."""
-    ok = score_batch_gate(updates).filter("accepted").select("batch_id")
+    ok = (score_batch_gate(updates) if gate is None else gate).filter("accepted").select("batch_id")
     return updates.join(ok, "batch_id", "left_semi")
 
 
-def apply_score_batches(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_score_batches(catalog: DataFrame, updates: DataFrame,
+                        gate: DataFrame | None = None) -> DataFrame:
     """The catalogue after applying every accepted batch in batch order, rows in seq order.
 
     Applying accepted batches one after another leaves each key with its last
     row by (batch_id, seq), so all batches are applied in one merge. Scores are
-    stored as decimal(4,2).
+    stored as decimal(4,2). `gate` is the landed `score_batch_gate`, if there is one.
     """
-    rows = accepted_updates(updates).select(
+    rows = accepted_updates(updates, gate).select(
         "mal_id", "batch_id", "seq", "title", score_decimal(_nan_to_null(F.col("score"))).alias("score")
     )
     latest = last_per_key(rows, "mal_id", ["batch_id", "seq"]).select("mal_id", "title", "score")

@@ -35,15 +35,28 @@ def catalog_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def catalog_upsert_score_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Apply accepted score batches to the catalogue and write it as a new version."""
-    store = VersionedTable(spark, fresh_dir(spark, "catalog"))
-    catalog = read_table(spark, root, "title_catalog")
-    updates = read_table(spark, root, "score_updates")
-    store.write(upsert.apply_score_batches(catalog, updates), check=require_valid_catalog)
+def upsert_score_batches(catalog: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
+    """Apply accepted score batches and write the catalogue as a new version in `folder`/catalog.
+
+    The ids of refused batches are listed in `folder`/rejected_batches. When no batch is accepted,
+    no version is written and the catalogue stays as it is.
+    """
+    gate = landed(upsert.score_batch_gate(updates), "score-gate")
+    gate.filter("NOT accepted").select("batch_id").write.parquet(f"{folder}/rejected_batches")
+    if gate.filter("accepted").isEmpty():
+        return catalog
+    store = VersionedTable(catalog.sparkSession, f"{folder}/catalog")
+    store.write(upsert.apply_score_batches(catalog, updates, gate), check=require_valid_catalog)
     return store.read()
 
 
+def catalog_upsert_score_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue after all accepted score batches, written as a new version."""
+    return upsert_score_batches(read_table(spark, root, "title_catalog"),
+                                read_table(spark, root, "score_updates"),
+                                fresh_dir(spark, "score-batches"))
+
+
 def score_batch_gate(spark: SparkSession, root: str) -> DataFrame:
     """Constraint check of each score batch."""
     return upsert.score_batch_gate(read_table(spark, root, "score_updates"))

@@ -1,7 +1,7 @@
 """An append-only archive of clean run batches, with append, replace and fail modes.
 
 The archive is a folder of numbered segments, each written by one Spark job and
-complete once it holds `_SUCCESS`. Appending adds a segment and never copies
+visible once it holds `_PUBLISHED`. Appending adds a segment and never copies
 earlier ones. Replacing adds a segment marked as a new base; readers start from
 the newest base, so older segments drop out of view without being deleted.
 """
@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlecat.sources.versioned_table import is_complete, list_children
+from titlecat.sources.versioned_table import PUBLISHED, list_children, mark, path_exists
 
 ARCHIVE_MODES = ("append", "replace", "fail")
 _SEGMENT = re.compile(r"^seg=(\d+)-(append|replace)$")
@@ -25,7 +25,7 @@ def segments(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     for name in list_children(spark, path):
         m = _SEGMENT.match(name)
         folder = f"{path.rstrip('/')}/{name}"
-        if m and is_complete(spark, folder):
+        if m and path_exists(spark, f"{folder}/{PUBLISHED}"):
             found.append((int(m.group(1)), m.group(2), folder))
     return sorted(found)
 
@@ -43,8 +43,6 @@ def archive_batches(batches: DataFrame, path: str, mode: str = "append",
     """
     if mode not in ARCHIVE_MODES:
         raise ValueError(f"mode must be one of {ARCHIVE_MODES}, not {mode!r}")
-    if batches.isEmpty():
-        return False
     if mode == "replace":
         last = batches.agg(F.max(order)).scalar()
         batches = batches.filter(F.col(order) == last)
@@ -74,13 +72,18 @@ def bulk_load(df: DataFrame, path: str, mode: str = "append") -> bool:
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
-    if df.isEmpty():
-        return False
     spark = df.sparkSession
     if mode == "fail" and segments(spark, path):
+        if df.isEmpty():
+            return False
         raise FileExistsError(f"table {path} already exists")
     taken = [int(m.group(1)) for n in list_children(spark, path) if (m := _SEGMENT.match(n))]
     number = max(taken + [0]) + 1
     kind = "replace" if mode == "replace" else "append"
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/seg={number:012d}-{kind}")
+    folder = f"{path.rstrip('/')}/seg={number:012d}-{kind}"
+    df.write.mode("errorifexists").parquet(folder)
+    # The rows are worked out once, by the write; a segment without rows is never published.
+    if spark.read.schema(df.schema).parquet(folder).isEmpty():
+        return False
+    mark(spark, folder)
     return True
