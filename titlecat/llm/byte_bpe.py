@@ -13,10 +13,12 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -158,11 +160,15 @@ class Transducer:
 
 @lru_cache(maxsize=2)
 def _encoder(rank_file: bytes) -> tuple[Memo, dict[int, bytes]]:
-    """One transducer per Python process; `rank_file` is the file's content."""
+    """One transducer per Python process; `rank_file` is the file's content.
+
+    Ids of a piece are kept as packed 32-bit numbers, which join without an object for each.
+    """
     ranks = {base64.b64decode(token): int(rank)
              for token, rank in map(bytes.split, rank_file.splitlines())}
     transducer = Transducer(ranks)
-    return Memo(lambda piece: transducer.encode(piece.encode()), 200_000), transducer.bytes_of
+    return (Memo(lambda piece: array("i", transducer.encode(piece.encode())).tobytes(), 200_000),
+            transducer.bytes_of)
 
 
 def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes]) -> Iterator[str]:
@@ -194,7 +200,7 @@ def encode_texts(df: DataFrame, ranks: bytes, text_col: str = "text",
 
     def convert(text):
         pieces = _encoder(shared.value)[0]
-        return list(chain.from_iterable(map(pieces.__getitem__, SPLIT.findall(text or ""))))
+        return np.frombuffer(b"".join(map(pieces.__getitem__, SPLIT.findall(text or ""))), "i4")
 
     return map_column(df, text_col, ids_col, T.ArrayType(T.IntegerType()),
                       pa.list_(pa.int32()), convert)
@@ -206,7 +212,8 @@ def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids",
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def convert(ids):
-        return "".join(decode_stream(ids or [], _encoder(shared.value)[1]))
+        return "".join(decode_stream([] if ids is None else ids.tolist(),
+                                     _encoder(shared.value)[1]))
 
     return map_column(df, ids_col, text_col, T.StringType(), pa.string(), convert)
 
