@@ -158,17 +158,26 @@ class Transducer:
         return out + list(state[-1][2])
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks from the content of a rank file."""
+    return {base64.b64decode(token): int(rank)
+            for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 @lru_cache(maxsize=2)
-def _encoder(rank_file: bytes) -> tuple[Memo, dict[int, bytes]]:
-    """One transducer per Python process; `rank_file` is the file's content.
+def _encoder(rank_file: bytes) -> Memo:
+    """Packed ids of each piece, from one transducer per Python process.
 
-    Ids of a piece are kept as packed 32-bit numbers, which join without an object for each.
+    Packed 32-bit numbers join without an object for each.
     """
-    ranks = {base64.b64decode(token): int(rank)
-             for token, rank in map(bytes.split, rank_file.splitlines())}
-    transducer = Transducer(ranks)
-    return (Memo(lambda piece: array("i", transducer.encode(piece.encode())).tobytes(), 200_000),
-            transducer.bytes_of)
+    transducer = Transducer(parse_ranks(rank_file))
+    return Memo(lambda piece: array("i", transducer.encode(piece.encode())).tobytes(), 200_000)
+
+
+@lru_cache(maxsize=2)
+def _bytes_of(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each id; processes that only decode need no transducer."""
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
 
 
 def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes]) -> Iterator[str]:
@@ -199,7 +208,7 @@ def encode_texts(df: DataFrame, ranks: bytes, text_col: str = "text",
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def convert(text):
-        pieces = _encoder(shared.value)[0]
+        pieces = _encoder(shared.value)
         return np.frombuffer(b"".join(map(pieces.__getitem__, SPLIT.findall(text or ""))), "i4")
 
     return map_column(df, text_col, ids_col, T.ArrayType(T.IntegerType()),
@@ -213,7 +222,7 @@ def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids",
 
     def convert(ids):
         return "".join(decode_stream([] if ids is None else ids.tolist(),
-                                     _encoder(shared.value)[1]))
+                                     _bytes_of(shared.value)))
 
     return map_column(df, ids_col, text_col, T.StringType(), pa.string(), convert)
 
