@@ -1,7 +1,8 @@
 """Raw records from API pages as the pages land.
 
 Each micro-batch appends its landed rows (partitioned by run) and re-walks only
-the runs it touched, over all of their landed rows so far. A page is walked
+the runs it touched, over all of their landed rows so far; rows of other runs
+are not read. A page is walked
 only when it and every earlier page of its run are settled, so a page's
 records are emitted once its place in the walk is final. Records already
 emitted for a (run, page) are never emitted again: a replayed micro-batch
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 from titlecat.schema import struct_type
 from titlecat.sources.landed_pages import DEFAULT_MAX_PAGES, extract_records
 from titlecat.sources.versioned_table import path_exists
-from titlecat.streaming.common import read_landing, run_until_done, start
+from titlecat.streaming.common import only_runs_of, read_landing, run_until_done, start
 
 PAGES_SCHEMA = struct_type([
     ("run_id", "bigint"), ("page", "int"), ("attempt", "int"), ("fetched_at", "timestamp"),
     ("http_status", "int"), ("body", "string"), ("error", "string"),
 ])
-RECORDS_SCHEMA = "run_id bigint, page int, pos int, mal_id bigint, record string"
+RECORDS_SCHEMA = struct_type([
+    ("run_id", "bigint"), ("page", "int"), ("pos", "int"), ("mal_id", "bigint"),
+    ("record", "string"),
+])
 
 
 def _emit_settled_pages(spark: SparkSession, out: str, max_pages: int):
@@ -34,14 +38,15 @@ def _emit_settled_pages(spark: SparkSession, out: str, max_pages: int):
             return
         (batch.repartitionByRange("run_id", "page", "attempt").write.mode("append")
          .partitionBy("run_id").parquet(landed_path))
-        touched = batch.select("run_id").distinct()
-        pages = spark.read.schema(PAGES_SCHEMA).parquet(landed_path).join(
-            touched, "run_id", "left_semi")
-        records = extract_records(pages, max_pages, settled_only=True)
+        of_touched_runs = only_runs_of(batch)
+        pages = of_touched_runs(spark.read.schema(PAGES_SCHEMA).parquet(landed_path))
+        records = extract_records(pages, max_pages, settled_only=True).select(
+            *[F.col(f.name).cast(f.dataType) for f in RECORDS_SCHEMA])
         if path_exists(spark, records_path):
-            done = spark.read.parquet(records_path).select("run_id", "page").distinct()
-            records = records.join(done, ["run_id", "page"], "left_anti")
-        records.write.mode("append").parquet(records_path)
+            done = of_touched_runs(spark.read.schema(RECORDS_SCHEMA).parquet(records_path))
+            records = records.join(done.select("run_id", "page").distinct(), ["run_id", "page"],
+                                   "left_anti")
+        records.write.mode("append").partitionBy("run_id").parquet(records_path)
 
     return process
 
@@ -60,7 +65,7 @@ def read_emitted(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out}/records"
     if not path_exists(spark, path):
         return spark.createDataFrame([], RECORDS_SCHEMA)
-    return spark.read.parquet(path).select("run_id", "page", "pos", "mal_id", "record")
+    return spark.read.schema(RECORDS_SCHEMA).parquet(path).select(*RECORDS_SCHEMA.names)
 
 
 def run_page_extract(spark: SparkSession, landing: str, out: str,
@@ -68,4 +73,4 @@ def run_page_extract(spark: SparkSession, landing: str, out: str,
     """Process everything that has landed and return the records emitted so far."""
     run_until_done(start_page_extract(spark, landing, out, max_pages,
                                       files_per_trigger=files_per_trigger))
-    return read_emitted(spark, out).withColumn("pos", F.col("pos").cast("int"))
+    return read_emitted(spark, out)
