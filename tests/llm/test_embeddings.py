@@ -38,6 +38,18 @@ def test_links_equal_comparing_all(spark):
     assert link_embeddings(df.where(F.lit(False))).count() == 0
 
 
+def test_dense_groups_are_joined(spark):
+    rng = np.random.default_rng(8)
+    first, second = np.eye(32)[0], 0.95 * np.eye(32)[0] + np.sqrt(1 - 0.95 ** 2) * np.eye(32)[1]
+    spread = lambda centre: [centre + rng.normal(size=32) * 0.006 for _ in range(40)]
+    vectors = np.array(spread(first) + spread(second), np.float32)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (unit @ unit.T).min() > 0.931 and (unit[:40] @ unit[40:].T).max() < 0.97
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<float>, label int")
+    assert {(r.n_links, r.component_id) for r in link_embeddings(df).collect()} == {(79, 0)}
+
+
 def test_preference_pairs(spark):
     # Invented chat turns.
     ask, good, bad = ("user", "Hi?"), ("assistant", "Yes"), ("assistant", "No no")

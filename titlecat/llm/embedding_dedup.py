@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by NN-descent.
 
 A neighbour graph starts from vectors that fall on the same side of a few random planes, and is
-refined by comparing neighbours of neighbours. Edges at or above the threshold link vectors. A
-list full of links may hide more, so the lists of linked vectors are enlarged to their whole
-linked group, in blocks. An audit compares some vectors with all rows; while it finds links that
-the graph lacks, further planes are drawn.
+refined by comparing neighbours of neighbours. Every edge found at or above the threshold links
+its vectors. A list full of links may hide more: the list of a linked vector is enlarged to its
+whole linked group, compared in blocks, and has further places for vectors beyond that group, until
+the least of those falls below the threshold. An audit compares some vectors with all rows; while
+it finds links that the graph lacks, further planes are drawn.
 """
 
 from __future__ import annotations
@@ -52,10 +53,14 @@ def _compare_groups(members: DataFrame, keys: list[str], pick: Callable) -> Data
 
 
 def _nearest(count: int) -> Callable:
+    """The nearest of each vector, and its nearest among those of other sides."""
     def pick(cosines, sides):
         k = min(count, len(cosines) - 1)
-        best = np.argpartition(-cosines, k, axis=1)[:, :k] if k else np.zeros((len(cosines), 0), int)
-        return np.repeat(np.arange(len(cosines)), k), best.ravel()
+        chosen = np.zeros(cosines.shape, bool)
+        beyond = np.where(sides[:, None] == sides[None, :], -2, cosines)
+        for near in (cosines, beyond) if k else ():
+            np.put_along_axis(chosen, np.argpartition(-near, k, axis=1)[:, :k], True, axis=1)
+        return np.nonzero(chosen & (cosines > -2))
     return pick
 
 
@@ -67,38 +72,40 @@ def _seeded(vectors: DataFrame, width: int, counts: dict, seeds: range, lists: i
 
     def sides(batches):
         for batch in batches:
-            unit = _unit(batch.column(2).to_pylist()) if batch.num_rows else np.zeros((0, width))
+            unit = _unit(batch.column(3).to_pylist()) if batch.num_rows else np.zeros((0, width))
             for number, draw in enumerate(drawn):
                 cells = ((unit @ draw.T > 0) * (1 << np.arange(planes))).sum(1).astype(np.int64)
                 yield pa.record_batch([*batch.columns, pa.array([number] * len(unit), pa.int32()),
                                        pa.array(cells, pa.int64())],
-                                      names=["id", "label", "vector", "draw", "cell"])
+                                      names=["id", "label", "side", "vector", "draw", "cell"])
 
     keys = ["draw", "label", "cell"]
-    placed = vectors.select("id", "label", "vector").mapInArrow(
-        sides, "id long, label long, vector array<float>, draw int, cell long")
+    placed = vectors.select("id", "label", "side", "vector").mapInArrow(
+        sides, "id long, label long, side long, vector array<float>, draw int, cell long")
     sizes = placed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / (4 * LEAF)).alias("parts"))
     split = placed.join(sizes, keys).withColumn("part", F.pmod(F.xxhash64("id", "draw"), "parts"))
-    return _compare_groups(split.withColumn("side", F.lit(0)), [*keys, "part"], _nearest(lists))
+    return _compare_groups(split, [*keys, "part"], _nearest(lists))
 
 
-def _keep_nearest(edges: DataFrame, lists: int) -> DataFrame:
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
+def _keep_nearest(edges: DataFrame, vectors: DataFrame, lists: int) -> DataFrame:
+    """Edges to the `lists` nearest of a vector's own side, and to as many `beyond` it."""
+    side = lambda end: vectors.select(F.col("id").alias(end), F.col("side").alias(f"{end}_side"))
+    order = Window.partitionBy("a", "beyond").orderBy(F.desc("cosine"), "b")
     return (edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= lists)
-            .drop("place"))
+            .join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", "cosine", (F.col("a_side") != F.col("b_side")).alias("beyond"))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= lists))
 
 
-def _refined(graph: DataFrame, vectors: DataFrame, lists: int) -> DataFrame:
+def _compared(graph: DataFrame, vectors: DataFrame, lists: int) -> DataFrame:
     """One step of the descent: vectors that share a neighbour are compared with each other."""
     near = (graph.select(F.col("b").alias("centre"), F.col("a").alias("id"))
             .unionByName(graph.select(F.col("a").alias("centre"), F.col("b").alias("id")))
             .unionByName(graph.select(F.col("a").alias("centre"), F.col("a").alias("id"))).distinct())
     sizes = near.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / (4 * lists)).alias("parts"))
     split = near.join(sizes, "centre").withColumn("part", F.pmod(F.xxhash64("id", "centre"), "parts"))
-    members = split.join(vectors.select("id", "vector"), "id").withColumn("side", F.lit(0))
-    return _keep_nearest(graph.unionByName(
-        _compare_groups(members, ["centre", "part"], _nearest(lists // 2))), lists)
+    members = split.join(vectors.select("id", "side", "vector"), "id")
+    return _compare_groups(members, ["centre", "part"], _nearest(lists // 2))
 
 
 def _group_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -165,16 +172,25 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         F.desc("count")).limit(1).collect()}
     width = (vectors.select(F.size("vector")).first() or [0])[0]
 
-    graph = None
+    graph = groups = None
     for number in range(most_rounds):
         seeds = range(number * draws, (number + 1) * draws)
-        found = _seeded(vectors, width, counts, seeds, lists)
-        graph = landed(_keep_nearest(found if graph is None else graph.unionByName(found), lists),
+        sided = landed(vectors.withColumn("side", F.col("id")) if groups is None else
+                       vectors.join(groups, "id", "left").select(
+                           *vectors.columns, F.coalesce("component", "id").alias("side")), "sided")
+        found = landed(_seeded(sided, width, counts, seeds, lists), "compared")
+        edges = found if graph is None else found.unionByName(graph.select("a", "b", "cosine"))
+        graph = landed(_keep_nearest(edges, sided, lists), "neighbours")
+        more = landed(_compared(graph, sided, lists), "compared")
+        graph = landed(_keep_nearest(graph.select("a", "b", "cosine").unionByName(more), sided, lists),
                        "neighbours")
-        graph = landed(_refined(graph, vectors, lists), "neighbours")
-        groups = landed(connected_components(
-            graph.where(F.col("cosine") >= threshold).select("a", "b"))
+        links = found.unionByName(more).where(F.col("cosine") >= threshold).select("a", "b")
+        groups = landed(connected_components(links.unionByName(
+            sided.select(F.col("id").alias("a"), F.col("side").alias("b"))))
             .select(F.col("node").alias("id"), "component"), "linked-groups")
+        full = graph.where(F.col("beyond") & (F.col("cosine") >= threshold) & (F.col("place") == lists))
+        if not full.isEmpty():
+            continue
         total, missed = _missed(vectors, groups, threshold)
         if missed <= (1 - recall) * total:
             break
