@@ -88,3 +88,17 @@ def test_passages_are_found_with_replaced_words(spark):
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - leaked
     assert benchmark_overlaps(docs.where(F.lit(False)), benchmark).count() == 0
+
+
+def test_passages_are_found_wherever_they_start(spark):
+    item = [f"item{k}" for k in range(15)]
+    changed = ["changed" if k % 4 == 3 else word for k, word in enumerate(item)]
+    items = {0: item, 1: [f"eight{k}" for k in range(8)], 2: ["three", "short", "words"], 3: ["alone"]}
+    held = {0: changed, 1: items[1], 2: items[2], 3: items[3]}
+    rows = [(10 * i + before, " ".join(["w"] * before + words + ["end"] * after))
+            for i, words in held.items() for before, after in ((0, 0), (1, 0), (2, 9), (3, 9))]
+    docs = spark.createDataFrame([*rows, (99, "three short other words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(4, "")],
+                                      "item_id long, text string")
+    found = benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.id, r.item_id) for r in found) == [(i, i // 10) for i, _ in rows]

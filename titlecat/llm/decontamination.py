@@ -1,9 +1,9 @@
 """Finding benchmark passages in training texts, also with some words replaced.
 
 Spaced seeds hash only some positions of a short stretch of words, so a replaced word at an
-ignored position changes nothing. Hashes of the benchmark at every position are joined with
-hashes of the texts at every second one. Each hit fixes how text and item lie against each other;
-the words of the item are then compared in that position.
+ignored position changes nothing. Hashes of the benchmark and of the texts, both at every position,
+are joined. Items too short for that are hashed whole. Each hit fixes how text and item lie against
+each other; the words of the item are then compared in that position.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from titlecat.sources.tables import read_table
 # Positions that count, of eight words each.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7), (0, 1, 2, 5, 6))
 SPAN = 8
-STRIDE = 2
 # Benchmark hashes sent to every task at most (24 bytes each); more of them are shuffled.
 BROADCAST_SEEDS = 2_000_000
 
@@ -28,14 +27,13 @@ def _words(text_col: str) -> Column:
     return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _seeds(words: Column, stride: int) -> Column:
-    """(hash, position) of each mask at each `stride`-th position."""
-    last = F.size(words) - SPAN
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(
-        F.array().cast("array<int>"))
+def _seeds(words: Column, masks: tuple, span: int) -> Column:
+    """(hash, position) of each mask at each position that `span` words follow."""
+    last = F.size(words) - span
+    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     at = lambda i: F.array(*[F.struct(
-        F.xxhash64(F.lit(number), *[F.get(words, i + k) for k in mask]).alias("seed"),
-        i.alias("at")) for number, mask in enumerate(MASKS)])
+        F.xxhash64(F.lit(span), F.lit(number), *[F.get(words, i + k) for k in mask]).alias("seed"),
+        i.alias("at")) for number, mask in enumerate(masks)])
     return F.flatten(F.transform(places, at))
 
 
@@ -49,18 +47,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                        text_col: str = "text", min_words: int = 10) -> DataFrame:
     """(key, id, item_id, n_matched, n_words) of rows that hold `min_words` words of an item.
 
-    Words of an item count where a seed placed it. Items shorter than a seed's eight words are
-    never found. Null texts hold nothing; repeated rows are found once.
+    Words of an item count where a seed placed it. Items with fewer words than `min_words` are found
+    where all their words stand. Null texts hold nothing; repeated rows are found once.
     """
     items = benchmark.select(F.col("item_id"), _words("text").alias("item_words"))
-    seeds = landed(items.select("item_id", F.inline(_seeds(F.col("item_words"), 1)))
+    length = F.size("item_words")
+    short = sorted(r.n for r in items.where(length.between(1, SPAN - 1)).select(
+        length.alias("n")).distinct().collect())
+    whole = {n: (tuple(range(n)),) for n in short}
+    own = F.when(length >= SPAN, _seeds(F.col("item_words"), MASKS, SPAN))
+    for n, mask in whole.items():
+        own = own.when(length == n, _seeds(F.col("item_words"), mask, n))
+    seeds = landed(items.select("item_id", F.inline(own))
                    .select("item_id", "seed", F.col("at").alias("item_at")), "benchmark-seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     rows = docs.select(_keyed(docs, id_col, text_col).alias("key"), F.col(id_col).alias("id"),
                        F.col(text_col).cast("string").alias("text"))
     hits = (rows.select("key", _words("text").alias("words"))
-            .select("key", F.inline(_seeds(F.col("words"), STRIDE)))
+            .select("key", F.inline(F.concat(_seeds(F.col("words"), MASKS, SPAN), *[
+                _seeds(F.col("words"), mask, n) for n, mask in whole.items()])))
             .join(seeds, "seed")
             .select("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     texts = items.select(F.col("item_id").alias("own_id"), "item_words")
