@@ -102,3 +102,14 @@ def test_passages_are_found_wherever_they_start(spark):
                                       "item_id long, text string")
     found = benchmark_overlaps(docs, benchmark).collect()
     assert sorted((r.id, r.item_id) for r in found) == [(i, i // 10) for i, _ in rows]
+
+
+def test_phrases_that_lie_apart_are_no_passage(spark):
+    item = [f"item{k}" for k in range(40)]
+    other = [f"other{k}" for k in range(60)]
+    texts = {1: other + item[:9] + other + item[25:34] + other, 2: item[:9] + item[25:34],
+             3: other + item[5:12] + ["more", "words"] + item[12:19] + other, 4: other + item[20:30]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = benchmark_overlaps(docs, benchmark).collect()
+    assert {r.id: r.n_matched for r in found} == {3: 14, 4: 10}

@@ -3,12 +3,13 @@
 Spaced seeds hash only some positions of a short stretch of words, so a replaced word at an
 ignored position changes nothing. Hashes of the benchmark and of the texts, both at every position,
 are joined. Items too short for that are hashed whole. Each hit fixes how text and item lie against
-each other; the words of the item are then compared in that position.
+each other; the words of the item are then compared in that position. Enough of them have to agree
+within one stretch of the item: stock phrases that lie apart do not add up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlecat.session import landed
@@ -17,6 +18,8 @@ from titlecat.sources.tables import read_table
 # Positions that count, of eight words each.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7), (0, 1, 2, 5, 6))
 SPAN = 8
+# Words put in or left out within a passage, at most, for its parts to count together.
+DRIFT = 3
 # Benchmark hashes sent to every task at most (24 bytes each); more of them are shuffled.
 BROADCAST_SEEDS = 2_000_000
 
@@ -47,7 +50,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                        text_col: str = "text", min_words: int = 10) -> DataFrame:
     """(key, id, item_id, n_matched, n_words) of rows that hold `min_words` words of an item.
 
-    Words of an item count where a seed placed it. Items with fewer words than `min_words` are found
+    Words of an item count where a seed placed it, and two of three have to agree in the stretch
+    that holds `min_words` of them. `n_matched` is that of the whole item in its best place. Items with fewer words than `min_words` are found
     where all their words stand. Null texts hold nothing; repeated rows are found once.
     """
     items = benchmark.select(F.col("item_id"), _words("text").alias("item_words"))
@@ -70,18 +74,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             .join(seeds, "seed")
             .select("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     texts = items.select(F.col("item_id").alias("own_id"), "item_words")
-    placed = (hits.join(texts, F.col("item_id").eqNullSafe(F.col("own_id")))
-              .select("key", "item_id", "shift", "item_words"))
-    matched = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.coalesce(
-        F.get(F.col("words"), i + F.col("shift")) == F.get(F.col("item_words"), i), F.lit(False)))
+    near = Window.partitionBy("key", "item_id").orderBy("shift").rangeBetween(0, DRIFT)
+    placed = (hits.withColumn("shifts", F.collect_list("shift").over(near))
+              .join(texts, F.col("item_id").eqNullSafe(F.col("own_id")))
+              .select("key", "item_id", "shifts", "item_words"))
+    agree = F.transform("item_words", lambda word, i: F.exists("shifts", lambda shift: F.coalesce(
+        F.get(F.col("words"), i + shift) == word, F.lit(False))).cast("int"))
+    total = lambda flags: F.aggregate(flags, F.lit(0), lambda n, flag: n + flag)
+    stretch = min_words * 3 // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.col("n_words") - stretch + 1, F.lit(1)))
+    held = F.exists(starts, lambda start: total(F.slice("agree", start, stretch)) >= F.least(
+        F.lit(min_words), F.col("n_words")))
     return (rows.join(placed.groupBy("key").agg(F.collect_list(F.struct(
-                "item_id", "shift", "item_words")).alias("placed")).hint("shuffle_hash"), "key")
+                "item_id", "shifts", "item_words")).alias("placed")).hint("shuffle_hash"), "key")
             .select("key", "id", _words("text").alias("words"), F.inline("placed"))
-            .select("key", "id", "item_id", F.size("item_words").alias("n_words"),
-                    F.explode(matched).alias("place"))
-            .groupBy("key", "id", "item_id", "n_words")
-            .agg(F.count_distinct("place").alias("n_matched"))
-            .where(F.col("n_matched") >= F.least(F.lit(min_words), F.col("n_words"))))
+            .select("key", "id", "item_id", F.size("item_words").alias("n_words"), agree.alias("agree"))
+            .where(held).groupBy("key", "id", "item_id", "n_words")
+            .agg(F.max(total(F.col("agree"))).alias("n_matched")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
