@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from titlecat.llm.embedding_dedup import link_embeddings
+from titlecat.llm.embedding_dedup import _group_links, link_embeddings
 from titlecat.llm.preference_format import format_preferences
 
 
@@ -50,6 +50,14 @@ def test_dense_groups_are_joined(spark):
     assert {(r.n_links, r.component_id) for r in link_embeddings(df).collect()} == {(79, 0)}
 
 
+def test_links_of_a_group_are_counted_per_vector(spark):
+    vectors = spark.createDataFrame([(i, 2, [1.0, i / 10000]) for i in range(300)],
+                                    "id long, copies long, vector array<float>")
+    rows = _group_links(vectors.select("id", F.lit(0).alias("component")), vectors, 0.93).collect()
+    assert sorted((r.id, r.others) for r in rows) == [(i, 598) for i in range(300)]
+    assert len({r.root for r in rows}) == 1
+
+
 def test_preference_pairs(spark):
     # Invented chat turns.
     ask, good, bad = ("user", "Hi?"), ("assistant", "Yes"), ("assistant", "No no")

@@ -26,6 +26,7 @@ LEAF = 96
 BLOCK = 1024
 AUDITED = 200
 PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
+LINKED = pa.schema([("id", pa.int64()), ("others", pa.int64()), ("root", pa.int64())])
 
 
 def _unit(vectors) -> np.ndarray:
@@ -34,22 +35,27 @@ def _unit(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _per_group(members: DataFrame, keys: list[str], work: Callable, schema: str) -> DataFrame:
+    """`work(key, columns)` of each group of `members`, whose first columns are the keys."""
+    def run(batches):
+        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        for key, group in groupby(rows, key=lambda r: r[:len(keys)]):
+            yield work(key, list(zip(*group))[len(keys):])
+
+    return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def _compare_groups(members: DataFrame, keys: list[str], pick: Callable) -> DataFrame:
     """Pairs that `pick(cosines, sides)` takes within each group of (keys, id, side, vector)."""
-    def pairs(group):
-        ids = np.array([r[-3] for r in group])
-        cosines = (unit := _unit([r[-1] for r in group])) @ unit.T
+    def pairs(key, columns):
+        ids, sides, vectors = columns
+        ids, cosines = np.array(ids), (unit := _unit(vectors)) @ unit.T
         np.fill_diagonal(cosines, -2)
-        left, right = pick(cosines, np.array([r[-2] for r in group]))
+        left, right = pick(cosines, np.array(sides))
         return pa.record_batch([ids[left], ids[right], cosines[left, right]], schema=PAIRS)
 
-    def run(batches):
-        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        for _, group in groupby(rows, key=lambda r: r[:-3]):
-            yield pairs(list(group))
-
-    return (members.select(*keys, "id", "side", "vector").repartition(*keys)
-            .sortWithinPartitions(*keys).mapInArrow(run, "a long, b long, cosine double"))
+    return _per_group(members.select(*keys, "id", "side", "vector"), keys, pairs,
+                      "a long, b long, cosine double")
 
 
 def _nearest(count: int) -> Callable:
@@ -108,23 +114,42 @@ def _compared(graph: DataFrame, vectors: DataFrame, lists: int) -> DataFrame:
     return _compare_groups(members, ["centre", "part"], _nearest(lists // 2))
 
 
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that it is linked with over any path."""
+    roots = np.arange(len(linked))
+    unseen = linked.any(1)
+    for start in range(len(linked)):
+        front = np.array([start]) if unseen[start] else np.array([], int)
+        while len(front):
+            roots[front], unseen[front] = start, False
+            front = np.nonzero(linked[front].any(0) & unseen)[0]
+    return roots
+
+
 def _group_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """All pairs at the threshold within each linked group, a block against a block at a time."""
+    """(id, others, root): all pairs within each group are compared, a block against a block.
+
+    `others` counts the linked rows that the other block adds, and `root` is linked with `id`.
+    """
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    placed = (groups.join(sizes, "component").join(vectors.select("id", "vector"), "id")
+    placed = (groups.join(sizes, "component").join(vectors.select("id", "copies", "vector"), "id")
               .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     members = placed.withColumn("other", others).select(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "id", F.when(F.col("block") <= F.col("other"), 0).otherwise(1).alias("side"), "vector")
+        "id", "block", "copies", "vector")
 
-    def pick(cosines, sides):
-        across = sides[:, None] < sides[None, :] if sides.any() else np.triu(np.ones_like(cosines)) > 0
-        if sides.any() and not (sides == 0).any():
-            across = np.zeros_like(cosines, bool)
-        return np.nonzero((cosines >= threshold) & across)
+    def count(key, columns):
+        ids, blocks, copies, rows = columns
+        linked = (unit := _unit(rows)) @ unit.T >= threshold
+        np.fill_diagonal(linked, False)
+        if key[1] != key[2]:
+            linked &= np.not_equal.outer(blocks, blocks)
+        some, ids = linked.any(1), np.array(ids)
+        others = np.where(linked, np.array(copies), 0).sum(1)
+        return pa.record_batch([ids[some], others[some], ids[_roots(linked)][some]], schema=LINKED)
 
-    return _compare_groups(members, ["component", "low", "high"], pick)
+    return _per_group(members, ["component", "low", "high"], count, "id long, others long, root long")
 
 
 def _missed(vectors: DataFrame, groups: DataFrame, threshold: float) -> tuple[int, int]:
@@ -195,10 +220,10 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         if missed <= (1 - recall) * total:
             break
 
-    links = _group_links(groups, vectors, threshold).select("a", "b")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = vectors.select(F.col("id").alias("b"), "copies")
-    direct = both.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("others"))
+    links = landed(_group_links(groups, vectors, threshold), "links")
+    direct = links.groupBy(F.col("id").alias("a")).agg(F.sum("others").alias("others"))
+    groups = connected_components(links.select("id", "root")).select(
+        F.col("node").alias("id"), "component")
     linked = (vectors.join(direct, vectors["id"] == direct["a"], "left")
               .join(groups, "id", "left").select(
                   "label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1)
