@@ -58,6 +58,20 @@ def test_links_of_a_group_are_counted_per_vector(spark):
     assert len({r.root for r in rows}) == 1
 
 
+def test_pairs_beside_a_large_group_are_found(spark):
+    rng = np.random.default_rng(9)
+    large = np.eye(24)[0] + rng.normal(size=(500, 24)) * 0.01
+    pairs = np.repeat(rng.normal(size=(400, 24)), 2, axis=0) + rng.normal(size=(800, 24)) * 0.2
+    vectors = np.concatenate([large, pairs]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<float>, label int")
+    # One draw and no further rounds leave pairs out, so that all vectors have to be compared.
+    got = link_embeddings(df, draws=1, lists=2, most_rounds=1).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links.tolist()))
+
+
 def test_preference_pairs(spark):
     # Invented chat turns.
     ask, good, bad = ("user", "Hi?"), ("assistant", "Yes"), ("assistant", "No no")

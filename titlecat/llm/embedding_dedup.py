@@ -4,8 +4,9 @@ A neighbour graph starts from vectors that fall on the same side of a few random
 refined by comparing neighbours of neighbours. Every edge found at or above the threshold links
 its vectors. A list full of links may hide more: the list of a linked vector is enlarged to its
 whole linked group, compared in blocks, and has further places for vectors beyond that group, until
-the least of those falls below the threshold. An audit compares some vectors with all rows; while
-it finds links that the graph lacks, further planes are drawn.
+the least of those falls below the threshold. An audit compares some vectors of large groups, of
+small groups and without links with all rows; while it finds too many links that the graph lacks,
+further planes are drawn. If that does not mend it, all vectors of a label are compared.
 """
 
 from __future__ import annotations
@@ -24,9 +25,13 @@ from titlecat.sources.tables import read_table
 
 LEAF = 96
 BLOCK = 1024
-AUDITED = 200
+# Vectors audited of each kind: in large groups, in small groups, without links.
+AUDITED = 700
+# The descent goes on while more than this share of the neighbours changes.
+CHANGED = 0.01
 PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
 LINKED = pa.schema([("id", pa.int64()), ("others", pa.int64()), ("root", pa.int64())])
+FOUND = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("lost", pa.int64())])
 
 
 def _unit(vectors) -> np.ndarray:
@@ -152,29 +157,45 @@ def _group_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     return _per_group(members, ["component", "low", "high"], count, "id long, others long, root long")
 
 
-def _missed(vectors: DataFrame, groups: DataFrame, threshold: float) -> tuple[int, int]:
-    """(links, links within no group) of at most AUDITED vectors, compared with all rows."""
-    asked = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "label", "vector").collect()
+def _recall(vectors: DataFrame, groups: DataFrame, lists: int, threshold: float) -> float:
+    """The least share of links within the found groups, in large groups and outside of them.
+
+    Each audited vector counts alike, however many links it has, and stands for all of its kind.
+    """
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    kind = F.when(F.col("size") > lists, 2).when(F.col("size") > 1, 1).otherwise(0)
+    placed = landed(vectors.join(groups.join(sizes, "component"), "id", "left").select(
+        "id", "label", F.coalesce("component", "id").alias("component"), kind.alias("kind"), "vector"),
+        "grouped")
+    every = {r.kind: r["count"] for r in placed.groupBy("kind").count().collect()}
+    asked = [r for k in every for r in placed.where(F.col("kind") == k).orderBy(
+        F.xxhash64("id")).limit(AUDITED).collect()]
     if not asked:
-        return 0, 0
+        return 1.0
     unit = _unit([r.vector for r in asked])
-    labels, ids = np.array([r.label for r in asked]), np.array([r.id for r in asked])
+    ids, labels, components = (np.array([r[i] for r in asked]) for i in range(3))
 
     def run(batches):
+        links, lost = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                other = np.array(batch.column(0).to_pylist())
-                same = labels[:, None] == np.array(batch.column(1).to_pylist())[None, :]
-                cosines = unit @ _unit(batch.column(2).to_pylist()).T
-                a, b = np.nonzero(same & (cosines >= threshold) & (ids[:, None] != other[None, :]))
-                yield pa.record_batch([ids[a], other[b], cosines[a, b]], schema=PAIRS)
-
-    true = vectors.select("id", "label", "vector").mapInArrow(run, "a long, b long, cosine double")
-    of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_in"))
-    joined = true.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    lost = ~F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False))
-    total, missed = joined.agg(F.count(F.lit(1)), F.coalesce(F.sum(lost.cast("int")), F.lit(0))).first()
-    return total, missed
+            for start in range(0, batch.num_rows, BLOCK):
+                other, label, component, rows = (c.to_pylist() for c in batch.slice(start, BLOCK).columns)
+                linked = ((unit @ _unit(rows).T >= threshold) & np.equal.outer(labels, label)
+                          & np.not_equal.outer(ids, other))
+                links += linked.sum(1)
+                lost += (linked & np.not_equal.outer(components, component)).sum(1)
+        yield pa.record_batch([ids[links > 0], links[links > 0], lost[links > 0]], schema=FOUND)
+
+    seen = placed.select("id", "label", "component", "vector").mapInArrow(
+        run, "id long, links long, lost long")
+    kinds = {r.id: r.kind for r in asked}
+    weight = {k: every[k] / min(every[k], AUDITED) for k in every}
+    held, total = {True: 0.0, False: 0.0}, {True: 0.0, False: 0.0}
+    for r in seen.groupBy("id").agg(F.sum("links").alias("links"), F.sum("lost").alias("lost")).collect():
+        k = kinds[r.id]
+        total[k == 2] += weight[k]
+        held[k == 2] += weight[k] * (1 - r.lost / r.links)
+    return min(held[large] / total[large] if total[large] else 1.0 for large in held)
 
 
 def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -206,19 +227,23 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         found = landed(_seeded(sided, width, counts, seeds, lists), "compared")
         edges = found if graph is None else found.unionByName(graph.select("a", "b", "cosine"))
         graph = landed(_keep_nearest(edges, sided, lists), "neighbours")
-        more = landed(_compared(graph, sided, lists), "compared")
-        graph = landed(_keep_nearest(graph.select("a", "b", "cosine").unionByName(more), sided, lists),
-                       "neighbours")
-        links = found.unionByName(more).where(F.col("cosine") >= threshold).select("a", "b")
+        links, changed = found.where(F.col("cosine") >= threshold).select("a", "b"), True
+        while changed:
+            more = landed(_compared(graph, sided, lists), "compared")
+            links = links.unionByName(more.where(F.col("cosine") >= threshold).select("a", "b"))
+            before, graph = graph, landed(_keep_nearest(
+                graph.select("a", "b", "cosine").unionByName(more), sided, lists), "neighbours")
+            changed = (graph.join(before, ["a", "b"], "left_anti").count() > CHANGED * graph.count())
         groups = landed(connected_components(links.unionByName(
             sided.select(F.col("id").alias("a"), F.col("side").alias("b"))))
             .select(F.col("node").alias("id"), "component"), "linked-groups")
         full = graph.where(F.col("beyond") & (F.col("cosine") >= threshold) & (F.col("place") == lists))
         if not full.isEmpty():
             continue
-        total, missed = _missed(vectors, groups, threshold)
-        if missed <= (1 - recall) * total:
+        if _recall(vectors, groups, lists, threshold) >= recall:
             break
+    else:
+        groups = vectors.select("id", F.col("label").alias("component"))
 
     links = landed(_group_links(groups, vectors, threshold), "links")
     direct = links.groupBy(F.col("id").alias("a")).agg(F.sum("others").alias("others"))
