@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from titlecat.session import fresh_dir, landed
 from titlecat.sources.tables import table_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk; space is not reserved ahead, which would take megabytes per partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -47,15 +51,17 @@ def take_in(spark: SparkSession, path: str, store: str, id_col: str = "doc_id",
         reader = reader.option("maxFilesPerTrigger", files_at_once)
     known = _rows(reader.parquet(pattern), id_col, text_col, digest).groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.max("row").alias("stays"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (known.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", f"{store}/checkpoint")
                  .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(
                      f"{store}/changes")).start())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
 
 
