@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from titlecat.functions.rounding import score_decimal, score_hundredths
 from titlecat.operators.clean import CHECKED_ROWS_SQL, clean_batch
-from titlecat.schema import CATALOG_COLUMNS, CATALOG_NAMES
+from titlecat.operators.constraints import require
+from titlecat.schema import CATALOG_COLUMNS, CATALOG_NAMES, CATALOG_RULES, TableRules
+from titlecat.sources.keyed_table import Conflict, KeyedTable
 
 
 def last_per_key(batch: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -62,6 +64,29 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "mal_id",
     return merged.select(*cols)
 
 
+def upsert_into(table: KeyedTable, batch: DataFrame, order: list[str] | None = None,
+                rules: TableRules = CATALOG_RULES, **notes) -> int | None:
+    """Apply `batch` to a stored table and return the new version, None if the batch is empty.
+
+    Reads the buckets of the batch's keys only and writes only the rows it changes. `batch` is read
+    several times, so land it. All of it is refused with a ValueError if a merged row breaks the
+    table's rules. If another writer was faster, the merge is made again on the new rows.
+    """
+    if batch.isEmpty():
+        return None
+    if table.key not in batch.columns:
+        raise ValueError(f"the batch has no key column {table.key!r}")
+    while True:
+        version = max(table.versions())
+        stored = table.read(version, batch.select(table.key))
+        [change] = table.stage(upsert(stored, batch, table.key, order)).values()
+        require(table.staged(change), rules)
+        try:
+            return table.commit(change, expected=version, **notes)
+        except Conflict:
+            continue
+
+
 # Score batches -------------------------------------------------------------
 
 

@@ -6,6 +6,8 @@ Italian run-log names); they are data, not code style.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 # The 26 catalogue columns in table order, with their stored Spark types.
 CATALOG_COLUMNS: list[tuple[str, str]] = [
     ("mal_id", "bigint"),
@@ -104,6 +106,28 @@ STATUS_SUCCESS = "SUCCESSO"
 STATUS_FAILED = "FALLITO"
 
 
+@dataclass(frozen=True)
+class TableRules:
+    """What a stored table demands: types, its key, required columns, defaults and checks.
+
+    `checks` are SQL conditions by name; a null result passes.
+    """
+
+    columns: list[tuple[str, str]]
+    key: str
+    required: tuple[str, ...] = ()
+    defaults: dict = field(default_factory=dict)
+    checks: dict[str, str] = field(default_factory=dict)
+
+
+CATALOG_RULES = TableRules(CATALOG_COLUMNS, "mal_id", ("title",),
+                           checks={"score in range": "score BETWEEN 0 AND 10"})
+RUN_LOG_RULES = TableRules(
+    RUN_LOG_COLUMNS, "id", ("timestamp_inizio", "timestamp_fine", "stato"),
+    {"record_estratti": 0, "record_trasformati": 0, "record_caricati": 0},
+    {"known stato": f"stato IN ('{STATUS_SUCCESS}', '{STATUS_FAILED}')"})
+
+
 def ddl(columns: list[tuple[str, str]]) -> str:
     """A DDL schema string for a list of (name, type) pairs."""
     return ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
