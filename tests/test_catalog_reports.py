@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck
 from titlecat.operators import catalog_reports as reports
 from titlecat.operators import profile
+from titlecat.operators.quantiles import column_quantiles
 from titlecat.plans import catalog
 
 CASES = [
@@ -35,6 +37,7 @@ CASES = [
     (catalog.catalog_preview, reports.CATALOG_PREVIEW_SQL),
     (catalog.theme_and_demographic_frequency, reports.THEME_AND_DEMOGRAPHIC_FREQUENCY_SQL),
     (catalog.popularity_vs_score, reports.POPULARITY_VS_SCORE_SQL),
+    (catalog.popularity_score_grid, reports.POPULARITY_SCORE_GRID_SQL),
     (catalog.score_popularity_fit, reports.SCORE_POPULARITY_FIT_SQL),
     (catalog.approx_genre_heavy_hitters, reports.APPROX_GENRE_HEAVY_HITTERS_SQL),
     (catalog.column_overview, catalog.COLUMN_OVERVIEW_SQL),
@@ -53,6 +56,19 @@ def test_report_matches_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, root), expected)
 
 
+def test_quartiles_of_many_values_and_of_few(spark):
+    rows = spark.range(60_000).select(
+        (F.col("id") * 7919 % 60_000).alias("all"), F.when(F.col("id") < 4, F.col("id") + 1).alias("four"),
+        F.when(F.col("id") == 9, 5).alias("one"), F.lit(None).cast("int").alias("none"),
+        F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("tied"))
+    got = {r[0]: tuple(r)[1:] for r in column_quantiles(
+        rows.repartition(7), rows.columns, [0.25, 0.5, 0.75], ["a", "b", "c"]).collect()}
+    tied = sorted(0 if i % 3 else i for i in range(60_000))
+    assert got == {"all": (14999.75, 29999.5, 44999.25), "four": (1.75, 2.5, 3.25),
+                   "one": (5.0, 5.0, 5.0),
+                   "tied": (0.0, 0.0, tied[44999] + 0.25 * (tied[45000] - tied[44999]))}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_numeric_summary_ranks_within_one_percent(spark, scale):
     root = data_root(scale)

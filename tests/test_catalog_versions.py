@@ -5,15 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows, normalise
 from tests.conftest import data_root, duck
 from titlecat.operators import catalog_versions, title_links
 from titlecat.operators.clean import clean_batch
+from titlecat.operators.upsert import refresh_from_batches
 from titlecat.plans import store, weekly
 from titlecat.schema import CATALOG_COLUMNS, RAW_RECORD_DDL, ddl
 from titlecat.session import fresh_dir
 from titlecat.sources import landed_pages as lp
-from titlecat.sources.versioned_table import AppendedTable
+from titlecat.sources.keyed_table import KeyedTable
+from titlecat.sources.run_table import RunTable
 
 WHEN = dt.datetime(2024, 1, 1, 6, 0)
 
@@ -61,7 +65,7 @@ def test_weekly_runs_build_on_one_store(spark):
     titles = weekly.run_weeks_on_store(spark, responses.filter("run_id >= 5"), catalog, folder)
     final = {r.mal_id: (r.title, r.score and float(r.score)) for r in titles.read().collect()}
     assert final == {1: ("Ash", 7.14), 2: ("Birch", None), 9: ("Yew", None)}
-    runs = AppendedTable(spark, f"{folder}/runs").read().orderBy("id").collect()
+    runs = RunTable(spark, f"{folder}/runs").read().orderBy("id").collect()
     assert [(r.id, r.stato, r.record_caricati) for r in runs] == [
         (1, "SUCCESSO", 2), (2, "FALLITO", 0), (3, "FALLITO", 0), (4, "SUCCESSO", 1),
         (5, "SUCCESSO", 1), (6, "FALLITO", 0), (7, "FALLITO", 0), (8, "SUCCESSO", 1)]
@@ -82,6 +86,67 @@ def test_weekly_runs_build_on_one_store(spark):
     assert normalise(now.collect()) == normalise(titles.read().collect())
 
 
+def _outcomes(spark, folder):
+    """Status and loaded rows of each run, in id order."""
+    rows = RunTable(spark, f"{folder}/runs").read(run_ids=True).orderBy("id").collect()
+    assert len({r.id for r in rows}) == len(rows)
+    return {r.run_id: (r.stato, r.record_caricati) for r in rows}
+
+
+def test_later_runs_go_on_after_a_failed_commit(spark, monkeypatch):
+    responses, catalog = _responses(spark), _catalog(spark, (2, "Birch"))
+    folder, commit = fresh_dir(spark, "store-test"), KeyedTable.commit
+
+    def fails_once(table, change, **notes):
+        if change and notes["run"]["run_id"] == 4:
+            raise OSError("made up for the test")
+        return commit(table, change, **notes)
+
+    monkeypatch.setattr(KeyedTable, "commit", fails_once)
+    held = spark.createDataFrame([(5,), (6,)], "run_id long")
+    titles = weekly.run_weeks_on_store(spark, responses, catalog, folder, refused=held)
+    good, bad = "SUCCESSO", "FALLITO"
+    assert _outcomes(spark, folder) == {1: (good, 2), 2: (bad, 0), 3: (bad, 0), 4: (bad, 0),
+                                        5: (bad, 0), 6: (bad, 0), 7: (bad, 0), 8: (good, 1)}
+    assert len(titles.versions()) == 3
+    # Started again, the job finds nothing left to do.
+    again = weekly.run_weeks_on_store(spark, responses, catalog, folder)
+    assert again.log.numbers() == titles.log.numbers() and len(_outcomes(spark, folder)) == 8
+
+
+def test_a_crash_between_commits_repeats_no_run(spark, monkeypatch):
+    responses, catalog = _responses(spark), _catalog(spark, (2, "Birch"))
+    folder, commit = fresh_dir(spark, "store-test"), KeyedTable.commit
+
+    def dies(table, change, **notes):
+        if notes["run"]["run_id"] == 4:
+            raise KeyboardInterrupt
+        return commit(table, change, **notes)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "commit", dies)
+        try:
+            weekly.run_weeks_on_store(spark, responses, catalog, folder)
+        except KeyboardInterrupt:
+            pass
+    titles = weekly.run_weeks_on_store(spark, responses, catalog, folder)
+    runs = [titles.log.entry(n)["run"]["run_id"] for n in titles.log.numbers()[1:]]
+    assert runs == list(range(1, 9)) == sorted(_outcomes(spark, folder))
+
+
+def test_withdrawn_runs_leave_no_trace(spark):
+    responses, catalog = _responses(spark), _catalog(spark, (2, "Birch"))
+    titles = weekly.run_weeks_on_store(spark, responses, catalog, fresh_dir(spark, "store-test"))
+    for out in ([8], [5, 2], [8, 5], [1, 4]):
+        catalog_versions.withdraw_runs(titles, out)
+        gone = {r for n in titles.log.numbers() for r in titles.log.entry(n).get("withdrawn", [])}
+        rest = clean_batch(lp.records_as_raw(lp.extract_records(responses), numeric_keys=True)).where(
+            ~F.col("run_id").isin(list(gone)))
+        assert normalise(titles.read().collect()) == normalise(
+            refresh_from_batches(catalog, rest).collect())
+    assert [r.title for r in titles.read().collect()] == ["Birch"]
+
+
 def test_credits_keep_names_with_commas_whole(spark):
     names = [{"name": " Oak, Ltd "}, {"name": "Elm"}, {"name": "Elm"}, {"name": " "},
              {"name": None}]

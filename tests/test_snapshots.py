@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -80,13 +82,20 @@ def test_latest_snapshot_is_newest_run(spark):
 
 
 def test_run_log_sink_failure_is_logged_not_raised(spark, tmp_path):
-    from titlecat.sources.snapshots import append_run_log_csv
+    from titlecat.sources.snapshots import append_run_log_csv, read_run_log_csv
 
     runs = spark.read.parquet(f"{data_root('sf0.001')}/etl_runs.parquet")
     blocker = tmp_path / "not-a-folder"
     blocker.write_text("a file where the log folder should be")
     assert append_run_log_csv(runs, str(blocker / "log")) is False
-    assert append_run_log_csv(runs, str(tmp_path / "log")) is True
+    log = tmp_path / "log"
+    assert append_run_log_csv(runs.repartition(3), str(log)) is True
+    assert append_run_log_csv(runs.repartition(2), str(log)) is True
+    assert read_run_log_csv(spark, str(log)).count() == 2 * runs.count()
+    # All files together, in the order of their names, are one CSV with one header.
+    joined = io.StringIO("".join(f.read_text() for f in sorted(log.glob("[!._]*"))))
+    rows = list(csv.DictReader(joined))
+    assert len(rows) == 2 * runs.count() and {r["stato"] for r in rows} == {"SUCCESSO", "FALLITO"}
 
 
 def test_log_times_stay_as_stored_on_a_clock_change_day(spark):

@@ -15,6 +15,7 @@ from titlecat.operators import upsert as up
 from titlecat.plans import store
 from titlecat.session import fresh_dir
 from titlecat.sources.archive import archive_batches, read_archive
+from titlecat.sources.keyed_table import KeyedTable
 from titlecat.sources.versioned_table import VersionedTable
 
 CASES = [
@@ -165,6 +166,6 @@ def test_refused_score_batches_are_listed_and_write_no_version(spark):
                                     "score double")
     folder = fresh_dir(spark, "refused-test")
     assert upsert_score_batches(catalog, updates, folder).count() == catalog.count()
-    assert not VersionedTable(spark, f"{folder}/catalog").exists()
+    assert KeyedTable(spark, f"{folder}/catalog").versions() == [1]
     listed = spark.read.parquet(f"{folder}/rejected_batches").collect()
     assert {r.batch_id for r in listed} == {7, 8}

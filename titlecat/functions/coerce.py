@@ -17,6 +17,17 @@ WHOLE_FORM = r"^\s*[+-]?(\d+(\.0*)?|\.0+|[\d.]+[eE][+-]?\d+)\s*$"
 NUMBER_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def _has_no_fraction(text: Column) -> Column:
+    """Whether a number with an exponent is whole: judged by its digits, since a decimal of limited
+    scale would round a small fraction away."""
+    fraction = F.regexp_extract(text, r"\.(\d*)", 1)
+    digits = F.concat(F.regexp_extract(text, r"^\s*[+-]?(\d*)", 1), fraction)
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("int")
+    places = exponent - F.length(fraction) + F.length(digits) - F.length(significant)
+    return (significant == "") | F.coalesce(places >= 0, F.lit(False))
+
+
 def whole_number(text: Column, dtype: str = "int") -> Column:
     """Text holding a number without fraction ("12", "12.0", "-3") as an integer, else null.
 
@@ -26,7 +37,8 @@ def whole_number(text: Column, dtype: str = "int") -> Column:
     """
     text = text.cast("string")
     d = text.try_cast("decimal(38,10)")
-    return F.when(text.rlike(WHOLE_FORM) & (d == F.floor(d)), d.try_cast(dtype))
+    whole = text.rlike(WHOLE_FORM) & (d == F.floor(d))
+    return F.when(whole & (~text.rlike("[eE]") | _has_no_fraction(text)), d.try_cast(dtype))
 
 
 def score_number(text: Column) -> Column:

@@ -457,6 +457,29 @@ FROM title_catalog WHERE members > 0 AND score IS NOT NULL
 """
 
 
+def popularity_score_grid(catalog: DataFrame) -> DataFrame:
+    """Points of the members-versus-score chart per cell, for any number of titles.
+
+    Cells start at 1, 2, 5, 10, 20, 50, ... members and at each quarter of a score; a point on a
+    bound belongs to the cell that starts there. Bounds come from whole digits, not logarithms.
+    """
+    members = F.col("members").cast("bigint")
+    power = F.rpad(F.lit("1"), F.length(members.cast("string")), F.lit("0")).cast("bigint")
+    step = F.when(members >= 5 * power, 5).when(members >= 2 * power, 2).otherwise(1)
+    quarter = F.floor(F.col("score").cast("decimal(10,2)") * 4) / 4
+    points = catalog.filter((F.col("members") > 0) & F.col("score").isNotNull())
+    return points.groupBy((step * power).alias("members_from"),
+                          quarter.cast("double").alias("score_from")).agg(F.count(F.lit(1)).alias("n"))
+
+
+POPULARITY_SCORE_GRID_SQL = """
+WITH steps AS (SELECT (f * power(10, e))::BIGINT AS lo FROM (VALUES (1), (2), (5)) t(f), range(0, 12) r(e))
+SELECT (SELECT max(lo) FROM steps WHERE lo <= members) AS members_from,
+       floor(score * 4)::DOUBLE / 4 AS score_from, count(*)::BIGINT AS n
+FROM title_catalog WHERE members > 0 AND score IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def score_popularity_fit(catalog: DataFrame) -> DataFrame:
     """Least-squares line of score on log10(members), with its r squared, in one aggregate."""
     pts = catalog.filter((F.col("members") > 0) & F.col("score").isNotNull()).select(

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from titlecat.operators.upsert import as_stored
 from titlecat.schema import CATALOG_NAMES
+from titlecat.session import landed
+from titlecat.sources.commit_log import Conflict
+from titlecat.sources.keyed_table import KeyedTable
 
 
 def validity_periods(catalog: DataFrame, batches: DataFrame) -> DataFrame:
@@ -44,13 +47,57 @@ def version_history(catalog: DataFrame, batches: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("period") == 1, F.col("mal_id")))).alias("new"),
         F.array_sort(F.collect_list(F.when(F.col("period") > 1, F.col("mal_id")))).alias("old"))
     none = F.array().cast("array<bigint>")
+    changes = landed(changes, "changed-keys")
     start = catalog.agg(F.count(F.lit(1)).alias("_added")).select(
-        F.lit(None).cast("bigint").alias("run_id"), "_added", none.alias("new"), none.alias("old"))
+        F.lit(None).cast("bigint").alias("run_id"), "_added")
     later = batches.select("run_id").distinct().join(changes, "run_id", "left").select(
-        "run_id", F.coalesce(F.size("new"), F.lit(0)).cast("bigint").alias("_added"),
-        F.coalesce("new", none).alias("new"), F.coalesce("old", none).alias("old"))
+        "run_id", F.coalesce(F.size("new"), F.lit(0)).cast("bigint").alias("_added"))
     in_order = Window.orderBy(F.col("run_id").asc_nulls_first())
-    return start.unionByName(later).select(
-        (F.row_number().over(in_order) - 1).alias("version"), "run_id",
-        F.sum("_added").over(in_order).alias("rows"),
-        F.col("new").alias("inserted_keys"), F.col("old").alias("changed_keys"))
+    numbered = start.unionByName(later).select(
+        "run_id", (F.row_number().over(in_order) - 1).alias("version"),
+        F.sum("_added").over(in_order).alias("rows"))
+    return numbered.join(changes, "run_id", "left").select(
+        "version", "run_id", "rows", F.coalesce("new", none).alias("inserted_keys"),
+        F.coalesce("old", none).alias("changed_keys"))
+
+
+def titles_after(table: KeyedTable) -> DataFrame:
+    """(version, titles): how many titles the catalogue held after each entry of its log."""
+    per_key = Window.partitionBy(table.key).orderBy("_version")
+    held = F.when(F.col("_gone"), 0).otherwise(1)
+    steps = table.history().select("_version", (held - F.lag(held, 1, 0).over(per_key)).alias("n"))
+    entries = table.spark.createDataFrame([(n,) for n in table.log.numbers()], "_version long")
+    counted = entries.join(steps.groupBy("_version").agg(F.sum("n").alias("n")), "_version", "left")
+    return counted.select(F.col("_version").alias("version"), F.coalesce(F.sum("n").over(
+        Window.orderBy("_version")), F.lit(0)).alias("titles"))
+
+
+def withdraw_runs(table: KeyedTable, runs: list[int]) -> None:
+    """Leave every title as if `runs` had never taken place.
+
+    A title whose row came from one of them goes back to the row of the greatest other run that
+    supplied it, else to its first row; without either it leaves the catalogue. Withdrawing a run
+    twice changes nothing.
+    """
+    while True:
+        version = max(table.versions())
+        before = {r for _, entry in table.log.newest_first() for r in entry.get("withdrawn", [])}
+        if before >= set(runs):
+            return
+        out = table.spark.createDataFrame([(r,) for r in before | set(runs)], "_run long")
+        lost = landed(table.read(version, origins=True).join(out, "_run", "left_semi")
+                      .select(table.key), "withdrawn-titles")
+        change = None
+        if not lost.isEmpty():
+            best = Window.partitionBy(table.key).orderBy(
+                F.col("_run").desc_nulls_last(), F.col("_version").desc())
+            left = (table.history().where("NOT _gone").join(lost, table.key, "left_semi")
+                    .join(out, "_run", "left_anti").withColumn("_n", F.row_number().over(best))
+                    .where("_n = 1").drop("_n", "_version"))
+            gone = lost.join(left, table.key, "left_anti").withColumn("_gone", F.lit(True))
+            [change] = table.stage(left.unionByName(gone, allowMissingColumns=True)).values()
+        try:
+            table.commit(change, expected=version, withdrawn=sorted(set(runs) - before))
+            return
+        except Conflict:
+            continue

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from titlecat.functions.rounding import percent_half_even
-from titlecat.operators.quantiles import exact_quantiles
+from titlecat.operators.quantiles import column_quantiles
 from titlecat.schema import NUMERIC_COLUMNS
 
 
@@ -72,8 +72,8 @@ def missing_values(df: DataFrame, empty_as_missing: bool = True) -> DataFrame:
 def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per column.
 
-    Moments come from one aggregate pass; quartiles from one distributed sort of
-    every (column, value) pair, so no task buffers a column's distinct values.
+    Moments come from one aggregate pass; quartiles from narrowing each column to the values near
+    them, so nothing is sorted and no task buffers a column's distinct values.
     """
     columns = columns or NUMERIC_COLUMNS
     aggs = []
@@ -87,11 +87,7 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFram
             F.max(x).alias(f"{i}_max"),
         ]
     moments = _unpivot(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-        for c in columns
-    ])))
-    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    q = column_quantiles(df, columns, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     return moments.join(q, "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )

@@ -18,7 +18,8 @@ from titlecat.functions.rounding import score_decimal, score_hundredths
 from titlecat.operators.clean import CHECKED_ROWS_SQL, clean_batch
 from titlecat.operators.constraints import require
 from titlecat.schema import CATALOG_COLUMNS, CATALOG_NAMES, CATALOG_RULES, TableRules
-from titlecat.sources.keyed_table import Conflict, KeyedTable
+from titlecat.sources.commit_log import Conflict
+from titlecat.sources.keyed_table import KeyedTable
 
 
 def last_per_key(batch: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -140,19 +141,23 @@ def accepted_updates(updates: DataFrame, gate: DataFrame | None = None) -> DataF
     return updates.join(ok, "batch_id", "left_semi")
 
 
-def apply_score_batches(catalog: DataFrame, updates: DataFrame,
-                        gate: DataFrame | None = None) -> DataFrame:
-    """The catalogue after applying every accepted batch in batch order, rows in seq order.
+def latest_scores(updates: DataFrame, gate: DataFrame | None = None) -> DataFrame:
+    """The title and score that the accepted batches leave each key with.
 
-    Applying accepted batches one after another leaves each key with its last
-    row by (batch_id, seq), so all batches are applied in one merge. Scores are
-    stored as decimal(4,2). `gate` is the landed `score_batch_gate`, if there is one.
+    Applying accepted batches one after another, rows in seq order, leaves each key with its last
+    row by (batch_id, seq), so all batches are applied in one merge. Scores are stored as
+    decimal(4,2). `gate` is the landed `score_batch_gate`, if there is one.
     """
     rows = accepted_updates(updates, gate).select(
         "mal_id", "batch_id", "seq", "title", score_decimal(_nan_to_null(F.col("score"))).alias("score")
     )
-    latest = last_per_key(rows, "mal_id", ["batch_id", "seq"]).select("mal_id", "title", "score")
-    return upsert(catalog, latest, "mal_id")
+    return last_per_key(rows, "mal_id", ["batch_id", "seq"]).select("mal_id", "title", "score")
+
+
+def apply_score_batches(catalog: DataFrame, updates: DataFrame,
+                        gate: DataFrame | None = None) -> DataFrame:
+    """The catalogue after every accepted batch."""
+    return upsert(catalog, latest_scores(updates, gate), "mal_id")
 
 
 def _nan_to_null(x: Column) -> Column:

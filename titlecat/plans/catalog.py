@@ -134,6 +134,11 @@ def popularity_vs_score(spark: SparkSession, root: str) -> DataFrame:
     return reports.popularity_vs_score(_catalog(spark, root))
 
 
+def popularity_score_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Members-versus-score chart points per cell of a grid."""
+    return reports.popularity_score_grid(_catalog(spark, root))
+
+
 def score_popularity_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit of score on log members."""
     return reports.score_popularity_fit(_catalog(spark, root))

@@ -70,7 +70,7 @@ def clean_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
-    """Write clean snapshots named by each run's logged start, then load the newest one."""
+    """Write the clean snapshot that sorts last by its run's logged start, and load it."""
     records = read_table(spark, root, "title_records")
     runs = read_table(spark, root, "etl_runs")
     names = (
@@ -79,15 +79,17 @@ def latest_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
         .select("run_id", snap.snapshot_name(CLEAN_PREFIX, F.col("timestamp_inizio"),
                                              F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
     )
+    newest = names.orderBy(F.col(snap.SNAPSHOT_COLUMN).desc()).limit(1)
+    records = records.join(newest, "run_id", "left_semi")
     path = fresh_dir(spark, "clean-snapshots")
-    snap.write_snapshots(_landed_clean_batch(spark, records), names, path, order=("mal_id",))
+    snap.write_snapshots(_landed_clean_batch(spark, records), newest, path, order=("mal_id",))
     return snap.latest_snapshot(spark, path, CLEAN_SNAPSHOT_SCHEMA).drop("run_id")
 
 
 def run_log_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the run log to one CSV audit file and read it back as text."""
+    """Write the run log as a CSV audit log and read it back as text."""
     path = fresh_dir(spark, "run-log-csv")
-    if not snap.append_run_log_csv(read_table(spark, root, "etl_runs"), path, single_file=True):
+    if not snap.append_run_log_csv(read_table(spark, root, "etl_runs"), path):
         raise OSError(f"could not write the run log CSV at {path}")
     return snap.read_run_log_csv(spark, path)
 

@@ -1,8 +1,8 @@
 """Jobs that change the stored catalogue: replays, score batches, archive, and their previews.
 
-Jobs that write put a new catalogue version under the session's shared folder
-(`spark.checkpoint.dir`), next to the stored table they start from, and return
-what they read back from it.
+Jobs that write keep a catalogue of their own under the session's shared folder
+(`spark.checkpoint.dir`), seeded with the stored table, and return what they read
+back from it.
 """
 
 from __future__ import annotations
@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from titlecat.operators import catalog_versions, title_links, upsert
-from titlecat.operators.profile import require_valid_catalog
 from titlecat.operators.clean import clean_batch
+from titlecat.schema import CATALOG_NAMES
 from titlecat.session import fresh_dir, landed
 from titlecat.sources.archive import archive_batches, read_archive
+from titlecat.sources.keyed_table import KeyedTable
 from titlecat.sources.landed_pages import extract_records, records_as_raw
 from titlecat.sources.tables import read_table
-from titlecat.sources.versioned_table import VersionedTable
 
 
 def catalog_refresh_from_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every run's clean batch onto the catalogue and write it as a new version."""
-    store = VersionedTable(spark, fresh_dir(spark, "catalog"))
-    catalog = read_table(spark, root, "title_catalog")
-    refreshed = upsert.refresh_catalog(catalog, read_table(spark, root, "title_records"))
-    store.write(refreshed, check=require_valid_catalog)
-    return store.read()
+    """Replay every run's clean batch onto the stored catalogue, in one upsert."""
+    latest = upsert.latest_clean_rows(read_table(spark, root, "title_records"))
+    titles = KeyedTable(spark, fresh_dir(spark, "catalog"))
+    titles.create(read_table(spark, root, "title_catalog").select(*CATALOG_NAMES))
+    upsert.upsert_into(titles, landed(upsert.as_stored(latest), "latest-rows"))
+    return titles.read()
 
 
 def catalog_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -36,18 +36,17 @@ def catalog_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_score_batches(catalog: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Apply accepted score batches and write the catalogue as a new version in `folder`/catalog.
+    """Apply the accepted score batches to the catalogue stored in `folder`/catalog.
 
-    The ids of refused batches are listed in `folder`/rejected_batches. When no batch is accepted,
-    no version is written and the catalogue stays as it is.
+    `catalog` seeds the store when it has none. The ids of refused batches are listed in
+    `folder`/rejected_batches. When no batch is accepted, the catalogue stays as it is.
     """
     gate = landed(upsert.score_batch_gate(updates), "score-gate")
     gate.filter("NOT accepted").select("batch_id").write.parquet(f"{folder}/rejected_batches")
-    if gate.filter("accepted").isEmpty():
-        return catalog
-    store = VersionedTable(catalog.sparkSession, f"{folder}/catalog")
-    store.write(upsert.apply_score_batches(catalog, updates, gate), check=require_valid_catalog)
-    return store.read()
+    titles = KeyedTable(catalog.sparkSession, f"{folder}/catalog")
+    titles.create(catalog.select(*CATALOG_NAMES))
+    upsert.upsert_into(titles, landed(upsert.latest_scores(updates, gate), "latest-scores"))
+    return titles.read()
 
 
 def catalog_upsert_score_batches(spark: SparkSession, root: str) -> DataFrame:

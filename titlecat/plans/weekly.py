@@ -1,7 +1,7 @@
 """The whole weekly job: fetch, raw snapshot, clean, clean snapshot, upsert, audit.
 
 Every job works on one lasting store folder and builds on what earlier jobs left there:
-`catalog` (complete versions), `runs` (the run table, one write per job), `run_log_csv`, and
+`catalog` (a keyed table), `runs` (the run table), `run_log_csv`, and
 `jobs/<start>_<id>` with what one job landed. The catalogue and the run table are seeded only
 when they are absent. A job lands every intermediate result once, so no stage re-reads the
 source per action and a lost executor only recomputes from the last landed table:
@@ -16,13 +16,16 @@ source per action and a lost executor only recomputes from the last landed table
    the clean batch, the rest go to `quarantine` with their first broken rule,
    and `funnel` counts per run the rows in, lost to keys, rejected and out;
 4. clean snapshot: one CSV per run;
-5. upsert: every run's clean batch replayed onto the catalogue in run order,
-   written as a new complete version; without a clean row there is no new version;
-6. audit: one row per run, appended to the CSV run log and to the run table.
-
-If a stage fails, one failed audit row records the counts of the stages that
-finished, in both sinks, and the error is raised again. A failing audit sink is
-logged and never blocks the other sink.
+5. upsert: every run's clean rows are written once, side by side; then each run, in order, is
+   committed by one entry of the catalogue's log that holds its rows' folder and its audit row, so
+   that neither stands without the other. A run whose commit is refused or fails is noted there as
+   failed, changes no title, and the next run goes on;
+6. audit: the new entries' audit rows are appended to the CSV run log and to the run table.
+
+Runs that the run table holds are left out, so a job that starts again after a crash goes on behind
+the last committed run. If a stage before the commits fails, one failed audit row records the counts
+of the stages that finished, in both sinks, and the error is raised again. A failing audit sink is
+logged and never blocks the other sink; the next job files what the run table lacks.
 """
 
 from __future__ import annotations
@@ -31,17 +34,19 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from titlecat.operators.audit import audit_rows
+from titlecat.operators.catalog_versions import titles_after, withdraw_runs
 from titlecat.operators.clean import checked_rows, cleaning_funnel
+from titlecat.operators.constraints import broken_rule, conform
 from titlecat.operators.ordering import ordered_position
-from titlecat.operators.profile import require_valid_catalog
-from titlecat.operators.upsert import refresh_from_batches
+from titlecat.operators.upsert import as_stored
 from titlecat.plans.snapshots import CLEAN_PREFIX, RAW_PREFIX
-from titlecat.schema import CATALOG_NAMES, CLEAN_COLUMNS, RUN_LOG_COLUMNS, STATUS_FAILED
-from titlecat.session import fresh_dir
+from titlecat.schema import (CATALOG_NAMES, CATALOG_RULES, CLEAN_COLUMNS, RUN_LOG_COLUMNS,
+                             RUN_LOG_RULES, STATUS_FAILED, ddl)
+from titlecat.session import fresh_dir, landed
 from titlecat.sources import snapshots as snap
 from titlecat.sources.landed_pages import (
     DEFAULT_MAX_PAGES,
@@ -52,9 +57,10 @@ from titlecat.sources.landed_pages import (
     records_with_all_fields,
     walks_from_judged,
 )
+from titlecat.sources.keyed_table import RUN, KeyedTable
 from titlecat.sources.page_replay import fetch_recorded
+from titlecat.sources.run_table import RunTable
 from titlecat.sources.tables import read_table
-from titlecat.sources.versioned_table import AppendedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -87,57 +93,92 @@ def _run_times(pages: DataFrame, run_ids: DataFrame, started: dt.datetime) -> Da
     )
 
 
-def _as_run_log(rows: DataFrame, run_id: Column) -> DataFrame:
-    return rows.select(run_id.cast("bigint").alias("id"),
-                       *[F.col(c).cast(t).alias(c) for c, t in RUN_LOG_COLUMNS if c != "id"])
+# An audit row as the catalogue's log holds it: times and seconds as text.
+AUDIT_COLUMNS = [("run_id", "bigint")] + [
+    (name, kind if kind in ("bigint", "string") else "string")
+    for name, kind in RUN_LOG_COLUMNS if name != "id"]
+AUDIT_SCHEMA = ddl(AUDIT_COLUMNS)
+
 
+def _file(run_table: RunTable, csv_log: str, rows: DataFrame, **notes) -> DataFrame:
+    """Append audit rows to the CSV log and the run table, neither of which blocks the other."""
+    rows = conform(rows.withColumn("id", F.lit(None)), RUN_LOG_RULES, "run_id")
+    snap.append_run_log_csv(rows, csv_log)
+    try:
+        return run_table.append(rows, [F.col("run_id").asc()], **notes)
+    except Exception:  # a failing run table never undoes the load or the CSV log
+        log.exception("could not append audit rows to the run table")
+        return rows
 
-def append_runs(run_table: AppendedTable, rows: DataFrame) -> DataFrame:
-    """Append audit rows to the run table with new ids after the greatest stored id.
 
-    Ids follow run_id order. Returns the appended rows as stored.
-    """
-    base = (run_table.read().agg(F.max("id")).first()[0] or 0) if run_table.exists() else 0
-    numbered = ordered_position(rows, [F.col("run_id").asc()], "_n")
-    return run_table.read(run_table.write(_as_run_log(numbered, F.col("_n") + base)))
+def file_committed_runs(titles: KeyedTable, run_table: RunTable, csv_log: str) -> DataFrame:
+    """Append the audit rows of all runs that the catalogue's log has and the run table lacks."""
+    filed, entries = run_table.filed(), []
+    for number, entry in titles.log.newest_first():
+        if number <= filed:
+            break
+        entries.append((number, entry))
+    audits = [tuple(entry["run"].values()) for _, entry in entries if "run" in entry]
+    rows = titles.spark.createDataFrame(audits, AUDIT_SCHEMA)
+    return _file(run_table, csv_log, rows, filed=entries[0][0]) if audits else rows
 
 
-def _record_failure(spark: SparkSession, run_table: AppendedTable, csv_path: str,
-                    started: dt.datetime, counts: dict[str, int], error: Exception) -> None:
+def _record_failure(run_table: RunTable, csv_log: str, spark: SparkSession, started: dt.datetime,
+                    counts: dict[str, int], error: Exception) -> None:
     ended = dt.datetime.now()
-    row = spark.createDataFrame(
-        [(0, started, ended, round((ended - started).total_seconds(), 1),
-          counts.get("extracted", 0), counts.get("transformed", 0), counts.get("loaded", 0),
-          STATUS_FAILED, f"{type(error).__name__}: {error}")],
-        "run_id bigint, timestamp_inizio timestamp_ntz, timestamp_fine timestamp_ntz, "
-        "durata_secondi double, record_estratti bigint, record_trasformati bigint, "
-        "record_caricati bigint, stato string, errore string",
-    )
-    snap.append_run_log_csv(row.drop("run_id"), csv_path)
-    try:
-        append_runs(run_table, row)
-    except Exception:  # the CSV log already holds the row
-        log.exception("could not append the failed run to the run table")
+    row = (None, str(started), str(ended), str(round((ended - started).total_seconds(), 1)),
+           counts.get("extracted", 0), counts.get("transformed", 0), 0, STATUS_FAILED,
+           f"{type(error).__name__}: {error}")
+    _file(run_table, csv_log, spark.createDataFrame([row], AUDIT_SCHEMA))
+
+
+def _commit_runs(titles: KeyedTable, audits: DataFrame, changes: dict[str, str]) -> list[int]:
+    """Commit each run's rows with its audit row, in run order; returns the runs that failed.
+
+    `audits` has one small row per run. A run that may not be loaded says so in `refusal`.
+    """
+    failed = []
+    for row in audits.orderBy("run_id").toLocalIterator():
+        audit = {name: row[name] for name, _ in AUDIT_COLUMNS}
+        change = changes.get(str(row.run_id))
+        error = row.refusal if change else None
+        if error is None:
+            try:
+                titles.commit(change, run=audit)
+            except Exception as raised:  # this run failed; those after it are still to come
+                log.exception("run %s could not be committed", row.run_id)
+                error = f"{type(raised).__name__}: {raised}"
+        if error is not None:
+            audit |= {"record_caricati": 0, "stato": STATUS_FAILED, "errore": error}
+            titles.commit(None, run=audit)
+        if audit["stato"] == STATUS_FAILED:
+            failed.append(row.run_id)
+    return failed
 
 
 def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame,
                    runs: DataFrame | None, store: str, max_pages: int = DEFAULT_MAX_PAGES,
-                   run_ids: DataFrame | None = None, version_per_run: bool = False) -> DataFrame:
+                   run_ids: DataFrame | None = None, refused: DataFrame | None = None) -> DataFrame:
     """Run every stage over landed pages, on the store folder, and return the audit rows appended.
 
     `catalog` and `runs` seed the store when it has none. `run_ids` names the runs to audit, if
-    some may have no page at all. With `version_per_run`, each run with a clean row commits a
-    catalogue version of its own, in run order, instead of one for all.
+    some may have no page at all. The upserts of runs in `refused` (a run_id column) are held back.
     """
     started = dt.datetime.now()
-    run_ids = pages if run_ids is None else run_ids
     out = f"{store}/jobs/{started:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-    run_table = AppendedTable(spark, f"{store}/runs")
-    if runs is not None and not run_table.exists():
-        run_table.write(_as_run_log(runs, F.col("id")))
-    csv_log = f"{store}/run_log_csv"
+    run_table, csv_log = RunTable(spark, f"{store}/runs"), f"{store}/run_log_csv"
+    if runs is not None:
+        run_table.seed(runs)
     counts: dict[str, int] = {}
     try:
+        titles = KeyedTable(spark, f"{store}/catalog")
+        titles.create(catalog.select(*CATALOG_NAMES))
+        file_committed_runs(titles, run_table, csv_log)
+        done = run_table.read(run_ids=True).select("run_id")
+        run_ids, _ = _land((pages if run_ids is None else run_ids).select("run_id").distinct()
+                           .join(done, "run_id", "left_anti"), f"{out}/run_ids")
+        pages = pages.join(run_ids, "run_id", "left_semi")
+
         judged, _ = _land(judge_pages(pages, max_pages), f"{out}/judged_pages")
         walks, _ = _land(walks_from_judged(judged, run_ids, max_pages), f"{out}/walks")
         extracted, seen = _land(records_from_judged(judged, walks), f"{out}/extracted",
@@ -165,28 +206,26 @@ def run_weekly_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame,
             CLEAN_PREFIX, F.col("timestamp_inizio"), F.col("run_id")).alias(snap.SNAPSHOT_COLUMN))
         snap.write_snapshots(clean, clean_names, f"{out}/clean_snapshots", order=("mal_id",))
 
-        titles = VersionedTable(spark, f"{store}/catalog")
-        if not titles.exists():
-            titles.write(catalog.select(*CATALOG_NAMES))
-        batches = [clean] if counts["transformed"] else []
-        if version_per_run:
-            ids = clean.select("run_id").distinct().orderBy("run_id").collect()
-            batches = [clean.filter(F.col("run_id") == row.run_id) for row in ids]
-        for batch in batches:
-            titles.write(refresh_from_batches(titles.read(), batch), check=require_valid_catalog)
-        counts["loaded"] = counts["transformed"]
-
-        audit = audit_rows(pages, max_pages, extracted=extracted, cleaned=clean, walks=walks)
-        audit = audit.join(times, "run_id")
+        rows = as_stored(clean, "run_id")
+        changes = titles.stage(rows.withColumnRenamed("run_id", RUN), F.col(RUN))
+        broken = rows.groupBy("run_id").agg(F.min(broken_rule(CATALOG_RULES)).alias("refusal"))
+        if refused is not None:
+            held = refused.select("run_id", F.lit("the run is held back").alias("held")).distinct()
+            broken = broken.join(held, "run_id", "left").select(
+                "run_id", F.coalesce("held", "refusal").alias("refusal"))
+        audits, _ = _land(
+            audit_rows(pages, max_pages, extracted=extracted, cleaned=clean, walks=walks)
+            .join(times, "run_id").join(broken, "run_id", "left")
+            .select(*[F.col(c).cast(kind).alias(c) for c, kind in AUDIT_COLUMNS], "refusal"),
+            f"{out}/audits")
     except Exception as error:
-        _record_failure(spark, run_table, csv_log, started, counts, error)
+        _record_failure(run_table, csv_log, spark, started, counts, error)
         raise
-    snap.append_run_log_csv(audit, csv_log)
-    try:
-        return append_runs(run_table, audit)
-    except Exception:  # a failing run table never undoes the load or the CSV log
-        log.exception("could not append the audit rows to the run table")
-        return audit
+    failed = _commit_runs(titles, audits, changes)
+    if failed:
+        log.warning("%d runs failed: %s", len(failed), failed)
+    titles.fold_if_due()
+    return file_committed_runs(titles, run_table, csv_log)
 
 
 def weekly_catalog_etl(spark: SparkSession, root: str) -> DataFrame:
@@ -220,21 +259,68 @@ def source_fetch_and_land(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("run_id", "page", "attempt", "http_status", "body", "wait_seconds")
 
 
-def run_weeks_on_store(spark: SparkSession, responses: DataFrame, catalog: DataFrame,
-                       store: str) -> VersionedTable:
+def run_weeks_on_store(spark: SparkSession, responses: DataFrame, catalog: DataFrame, store: str,
+                       runs: DataFrame | None = None, refused: DataFrame | None = None) -> KeyedTable:
     """Fetch and load every recorded run, in run order, on one store; returns its catalogue.
 
     Give it one week's run or a backlog: pages of all runs are fetched, landed and cleaned side by
-    side, then each run commits its own catalogue version on top of the one before. A run whose
-    first page fails is audited as failed and changes no title.
+    side, then each run commits its own changes on top of the one before. A run whose first page
+    fails is audited as failed and changes no title. Runs that took place before are not repeated.
     """
+    titles, run_table = KeyedTable(spark, f"{store}/catalog"), RunTable(spark, f"{store}/runs")
+    file_committed_runs(titles, run_table, f"{store}/run_log_csv")
+    done = run_table.read(run_ids=True).select("run_id")
+    responses = responses.join(done, "run_id", "left_anti")
     pages = fetch_and_land(responses, f"{store}/fetched/{uuid.uuid4().hex[:12]}")
-    run_weekly_job(spark, pages, catalog, None, store, run_ids=responses, version_per_run=True)
-    return VersionedTable(spark, f"{store}/catalog")
+    run_weekly_job(spark, pages, catalog, runs, store, run_ids=responses, refused=refused)
+    return titles
+
+
+def _recorded_store(spark: SparkSession, root: str, **options) -> KeyedTable:
+    """The catalogue store after all recorded runs."""
+    return run_weeks_on_store(spark, read_table(spark, root, "page_history"),
+                              read_table(spark, root, "title_catalog"),
+                              fresh_dir(spark, "weekly-store"), **options)
 
 
 def weekly_runs_on_one_store(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue after every recorded run was fetched and loaded on one lasting store."""
-    catalog = read_table(spark, root, "title_catalog")
-    return run_weeks_on_store(spark, read_table(spark, root, "page_history"), catalog,
-                              fresh_dir(spark, "weekly-store")).read()
+    return _recorded_store(spark, root).read()
+
+
+def every_third_run(spark: SparkSession, root: str) -> DataFrame:
+    """The 3rd, 6th, ... of the recorded runs."""
+    runs = read_table(spark, root, "page_history").select("run_id").distinct()
+    return landed(ordered_position(runs, [F.col("run_id")], "_n").where("_n % 3 = 0").select("run_id"),
+                  "third-runs")
+
+
+def weekly_backlog_with_outages(spark: SparkSession, root: str,
+                                refused: DataFrame | None = None) -> DataFrame:
+    """What became of each run of a backlog of which the store refuses some (every third one).
+
+    One row per run: its id in the run table, its counts, status and message, and the number of
+    titles in the catalogue after it.
+    """
+    store = fresh_dir(spark, "weekly-store")
+    titles = run_weeks_on_store(
+        spark, read_table(spark, root, "page_history"), read_table(spark, root, "title_catalog"),
+        store, read_table(spark, root, "etl_runs"),
+        every_third_run(spark, root) if refused is None else refused)
+    entries = [(titles.log.entry(n)["run"]["run_id"], n) for n in titles.log.numbers()
+               if "run" in titles.log.entry(n)]
+    versions = spark.createDataFrame(entries, "run_id long, version long")
+    runs = RunTable(spark, f"{store}/runs").read(run_ids=True)
+    return runs.join(versions, "run_id").join(titles_after(titles), "version").select(
+        "run_id", "id", "record_estratti", "record_trasformati", "record_caricati", "stato",
+        "errore", F.col("titles").alias("titles_after"))
+
+
+def catalog_run_withdrawal(spark: SparkSession, root: str,
+                           withdrawn: list[int] | None = None) -> DataFrame:
+    """The catalogue of all recorded runs after some (every third one) were taken back out."""
+    titles = _recorded_store(spark, root)
+    if withdrawn is None:
+        withdrawn = [r.run_id for r in every_third_run(spark, root).collect()]
+    withdraw_runs(titles, withdrawn)
+    return titles.read()

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from titlecat.functions.coerce import whole_number
 from titlecat.schema import RAW_RECORD_DDL
@@ -74,11 +75,14 @@ def attempts_read(pages: DataFrame) -> DataFrame:
 def _is_json_object(body: Column) -> Column:
     """Whether the whole text is one JSON object: nothing after it, double quotes only.
 
-    Inside brackets, text after the object makes the array malformed or longer.
+    The text is put before a mark of its own in an array, which then has to hold exactly both. Text
+    after the object makes the array malformed, longer or shorter.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>",
-                          {"allowSingleQuotes": "false"})
-    return F.json_object_keys(body).isNotNull() & F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    mark = F.md5(body)
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')),
+                          "array<string>", {"allowSingleQuotes": "false"})
+    both = (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == mark)
+    return F.json_object_keys(body).isNotNull() & F.coalesce(both, F.lit(False))
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
@@ -255,10 +259,9 @@ def records_with_all_fields(extracted: DataFrame) -> DataFrame:
     """
     fields = [r.field for r in field_inventory(extracted).select("field").orderBy("field")
               .collect()]
-    as_map = F.from_json(F.col("record"), "map<string,string>")
-    return extracted.select(
-        "run_id", "page", "pos", *[as_map.getItem(f).alias(f) for f in fields]
-    )
+    parsed = F.from_json("record", StructType([StructField(f, StringType()) for f in fields]))
+    return extracted.select("run_id", "page", "pos", parsed.alias("r")).select(
+        "run_id", "page", "pos", "r.*")
 
 
 # JSON type names reported for a value, keyed by the prefix of its variant type.
@@ -269,7 +272,12 @@ _JSON_TYPE_RULES = [
 
 def field_inventory(extracted: DataFrame) -> DataFrame:
     """Every top-level field of the extracted records: how often present, non-null, and its
-    sorted distinct JSON types among string, number, boolean, object and array."""
+    sorted distinct JSON types among string, number, boolean, object and array.
+
+    Of a key that a record repeats, the last value counts. Spark takes such records only with a
+    setting, which stays on in the session because plans are worked out later.
+    """
+    extracted.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = extracted.select(
         F.explode(F.parse_json("record").cast("map<string,variant>")).alias("field", "value")
     )
