@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from titlecat.llm import secret_scan
-from titlecat.llm.decontamination import benchmark_overlaps, drop_contaminated
+from titlecat.llm.decontamination import MASKS, SPAN, benchmark_overlaps, drop_contaminated
 from titlecat.llm.secret_scan import LEDGER, RULES, Rule, redact, scan_into_ledger, scan_unseen
 
 # Credentials below are made up for the test.
@@ -101,7 +102,53 @@ def test_passages_are_found_wherever_they_start(spark):
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(4, "")],
                                       "item_id long, text string")
     found = benchmark_overlaps(docs, benchmark).collect()
-    assert sorted((r.id, r.item_id) for r in found) == [(i, i // 10) for i, _ in rows]
+    # One word alone is no passage.
+    assert sorted((r.id, r.item_id) for r in found) == [(i, i // 10) for i, _ in rows if i < 30]
+
+
+def plainly_held(words, item):
+    """Whether a text holds an item, tried at every shift that a seed gives."""
+    n = len(item)
+    span, masks = (SPAN, MASKS) if n >= SPAN else (n, (range(n),))
+    shifts = {at - own for at in range(len(words) - span + 1) for own in range(n - span + 1)
+              if any(all(words[at + k] == item[own + k] for k in mask) for mask in masks)}
+    for first in shifts:
+        agree = [any(first <= s <= first + 3 and 0 <= i + s < len(words) and words[i + s] == word
+                     for s in shifts) for i, word in enumerate(item)]
+        if any(sum(agree[k:k + 15]) >= (min(10, n - 1) if n > SPAN else n) for k in range(max(n - 14, 1))):
+            return True
+    return False
+
+
+def test_passages_equal_plain_comparison(spark):
+    rng = random.Random(8)
+    draw = lambda words, n: [rng.choice(words) for _ in range(n)]
+    few, many = [f"w{k}" for k in range(4)], [f"v{k}" for k in range(40)]
+    items = [draw(rng.choice([few, many]), n) for n in (1, 2, 3, 7, 8, 9, 10, 10, 12, 16, 30)]
+    texts = []
+    for _ in range(120):
+        copied = list(rng.choice(items))
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(copied))
+            copied[at:at + rng.randint(0, 1)] = draw(many, rng.randint(0, 2)) or copied[:1]
+        texts.append(draw(rng.choice([few, many]), rng.randint(0, 9)) + copied + draw(many, rng.randint(0, 9)))
+    ten = items[6]
+    texts += [ten[:k] + ["changed"] + ten[k + 1:] for k in range(10)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                      "item_id long, text string")
+    found = {(r.id, r.item_id) for r in benchmark_overlaps(docs, benchmark).collect()}
+    want = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items)
+            if len(item) > 2 and plainly_held(text, item)}
+    assert found == want and {(120 + k, 6) for k in range(10)} <= found
+
+
+def test_long_repetitive_text_takes_seconds(spark):
+    docs = spark.createDataFrame([(1, "la " * 100_000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "la " * 40)], "item_id long, text string")
+    start = time.time()
+    assert [r.n_matched for r in benchmark_overlaps(docs, benchmark).collect()] == [40]
+    assert time.time() - start < 120
 
 
 def test_phrases_that_lie_apart_are_no_passage(spark):

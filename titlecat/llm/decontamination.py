@@ -18,6 +18,8 @@ from titlecat.sources.tables import read_table
 # Positions that count, of eight words each.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7), (0, 1, 2, 5, 6))
 SPAN = 8
+# Items with fewer words say too little to be a passage.
+SHORTEST = 3
 # Words put in or left out within a passage, at most, for its parts to count together.
 DRIFT = 3
 # Benchmark hashes sent to every task at most (24 bytes each); more of them are shuffled.
@@ -51,10 +53,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """(key, id, item_id, n_matched, n_words) of rows that hold `min_words` words of an item.
 
     Words of an item count where a seed placed it, and two of three have to agree in the stretch
-    that holds `min_words` of them. `n_matched` is that of the whole item in its best place. Items with fewer words than `min_words` are found
-    where all their words stand. Null texts hold nothing; repeated rows are found once.
+    that holds `min_words` of them. `n_matched` is that of the whole item in its best place. Items
+    of `min_words` or fewer may have one word changed, those of SPAN or fewer none, and those under
+    SHORTEST words, which any text may hold, are left out. Null texts hold nothing; repeated rows
+    are found once.
     """
-    items = benchmark.select(F.col("item_id"), _words("text").alias("item_words"))
+    items = benchmark.select(F.col("item_id"), _words("text").alias("item_words")).where(
+        F.size("item_words") >= SHORTEST)
     length = F.size("item_words")
     short = sorted(r.n for r in items.where(length.between(1, SPAN - 1)).select(
         length.alias("n")).distinct().collect())
@@ -76,21 +81,31 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     texts = items.select(F.col("item_id").alias("own_id"), "item_words")
     near = Window.partitionBy("key", "item_id").orderBy("shift").rangeBetween(0, DRIFT)
     placed = (hits.withColumn("shifts", F.collect_list("shift").over(near))
+              .groupBy("key", "item_id").agg(F.collect_list("shifts").alias("places"))
               .join(texts, F.col("item_id").eqNullSafe(F.col("own_id")))
-              .select("key", "item_id", "shifts", "item_words"))
-    agree = F.transform("item_words", lambda word, i: F.exists("shifts", lambda shift: F.coalesce(
-        F.get(F.col("words"), i + shift) == word, F.lit(False))).cast("int"))
+              .groupBy("key").agg(F.collect_list(F.struct("item_id", "places", "item_words"))
+                                  .alias("placed")))
+    # Written out, so that a text is split once and not again for every word compared.
+    split = landed(rows.join(placed.hint("shuffle_hash"), "key").select(
+        "key", "id", _words("text").alias("words"), "placed"), "placed-items")
+    n_words, stretch = F.size("item_words"), min_words * 3 // 2
+    needed = F.when(n_words > SPAN, F.least(F.lit(min_words), n_words - 1)).otherwise(n_words)
+    starts = F.sequence(F.lit(1), F.greatest(n_words - stretch + 1, F.lit(1)))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda n, flag: n + flag)
-    stretch = min_words * 3 // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.col("n_words") - stretch + 1, F.lit(1)))
-    held = F.exists(starts, lambda start: total(F.slice("agree", start, stretch)) >= F.least(
-        F.lit(min_words), F.col("n_words")))
-    return (rows.join(placed.groupBy("key").agg(F.collect_list(F.struct(
-                "item_id", "shifts", "item_words")).alias("placed")).hint("shuffle_hash"), "key")
-            .select("key", "id", _words("text").alias("words"), F.inline("placed"))
-            .select("key", "id", "item_id", F.size("item_words").alias("n_words"), agree.alias("agree"))
-            .where(held).groupBy("key", "id", "item_id", "n_words")
-            .agg(F.max(total(F.col("agree"))).alias("n_matched")))
+
+    def matched(shifts: Column) -> Column:
+        """Words of the item that agree in one place, 0 if too few do within a stretch."""
+        agree = F.transform("item_words", lambda word, i: F.exists(shifts, lambda shift: F.coalesce(
+            F.get(F.col("words"), i + shift) == word, F.lit(False))).cast("int"))
+        return F.element_at(F.transform(F.array(agree), lambda flags: F.when(
+            F.exists(starts, lambda start: total(F.slice(flags, start, stretch)) >= needed),
+            total(flags)).otherwise(0)), 1)
+
+    best = F.aggregate("places", F.lit(0), lambda most, shifts: F.greatest(most, matched(shifts)))
+    return (split.select("key", "id", "words", F.inline("placed"))
+            .select("key", "id", "item_id", best.alias("n_matched"), n_words.alias("n_words"))
+            .groupBy("key", "id", "item_id", "n_words").agg(F.max("n_matched").alias("n_matched"))
+            .where("n_matched > 0"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
