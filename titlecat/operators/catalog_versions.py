@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from titlecat.functions.timeparts import week_start_date
 from titlecat.operators.upsert import as_stored
 from titlecat.schema import CATALOG_NAMES
 from titlecat.session import landed
@@ -61,6 +62,66 @@ def version_history(catalog: DataFrame, batches: DataFrame) -> DataFrame:
         F.coalesce("old", none).alias("changed_keys"))
 
 
+def wiped_values(catalog: DataFrame, batches: DataFrame) -> DataFrame:
+    """Values that runs wiped: null in a title's last state, but not in every earlier one.
+
+    Gives the latest value as text, the run that held it last (null for the first catalogue) and the
+    next run, which left it out. A column's states meet as one small row per run.
+    """
+    states = as_stored(catalog).withColumn("run_id", F.lit(None).cast("bigint")).unionByName(
+        as_stored(batches, "run_id"))
+    columns = [c for c in CATALOG_NAMES if c != "mal_id"]
+    state = F.struct(F.col("run_id").isNotNull().alias("ran"), F.col("run_id").alias("run"))
+    values = states.select("mal_id", state.alias("state"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in columns])))
+    held = F.when(F.col("value").isNotNull(), F.struct("state", "value"))
+    found = values.groupBy("mal_id", "column_name").agg(
+        F.max(held).alias("held"), F.max("state").alias("last"),
+        F.collect_set(F.when(F.col("value").isNull(), F.col("state"))).alias("empty"))
+    later = F.filter("empty", lambda s: s > F.col("held.state"))
+    return found.where(F.col("held.state") < F.col("last")).select(
+        "mal_id", "column_name", F.col("held.value").alias("last_value"),
+        F.col("held.state.run").alias("held_by_run"), F.array_min(later)["run"].alias("wiped_by_run"))
+
+
+def genre_trend(catalog: DataFrame, batches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per week and genre: credits, members and mean score in the catalogue as the week left it.
+
+    `runs` has each run's first fetch time in `started`. Each state of a title adds to its genres
+    from its first run on and takes away from the run that replaced it, so that weeks are running
+    sums over these steps and no catalogue is built per week.
+    """
+    weeks = runs.groupBy(week_start_date(F.col("started")).cast("timestamp_ntz").alias("settimana")).agg(
+        F.max("run_id").alias("upto"))
+    following = Window.orderBy(F.col("run_id").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    first_week = landed(runs.select("run_id").join(
+        weeks.withColumn("run_id", F.col("upto")), "run_id", "left").select(
+        "run_id", F.min("upto").over(following).alias("upto")), "first-weeks")
+    periods = validity_periods(catalog, batches).where("genres != ''").select(
+        "valid_from_run", "valid_to_run", "members", F.col("score").cast("decimal(20,2)").alias("score"),
+        F.explode(F.split("genres", ", ")).alias("genere")).withColumn("genere", F.trim("genere"))
+    steps = periods.select("genere", "members", "score", F.inline(F.array(
+        F.struct(F.col("valid_from_run").alias("run_id"), F.lit(1).alias("sign")),
+        F.struct(F.col("valid_to_run").alias("run_id"), F.lit(-1).alias("sign"))))).where(
+        "run_id IS NOT NULL OR sign = 1")
+    sums = {"n": F.lit(1), "members": F.col("members"), "n_members": F.col("members").isNotNull().cast("int"),
+            "score": F.col("score"), "n_score": F.col("score").isNotNull().cast("int")}
+    start = F.lit(-(1 << 63)).cast("bigint")
+    changes = steps.join(F.broadcast(first_week), "run_id", "left").groupBy(
+        "genere", F.when(F.col("run_id").isNull(), start).otherwise(F.col("upto")).alias("upto")).agg(
+        *[F.sum(F.col("sign") * F.coalesce(v, F.lit(0))).alias(k) for k, v in sums.items()])
+    grid = changes.select("genere").distinct().select("genere", F.explode(
+        weeks.agg(F.collect_list(F.struct("settimana", "upto"))).scalar()).alias("w")).select("genere", "w.*")
+    so_far = Window.partitionBy("genere").orderBy("upto").rangeBetween(Window.unboundedPreceding, 0)
+    rows = changes.unionByName(grid, allowMissingColumns=True).select(
+        "genere", "settimana", *[F.sum(k).over(so_far).alias(k) for k in sums])
+    return rows.where("settimana IS NOT NULL AND n > 0").select(
+        "settimana", "genere", F.col("n").cast("bigint").alias("numero_anime"),
+        F.when(F.col("n_members") > 0, F.col("members")).cast("bigint").alias("members"),
+        F.when(F.col("n_score") > 0, F.col("score").cast("double") / F.col("n_score")).alias("mean_score"))
+
+
 def titles_after(table: KeyedTable) -> DataFrame:
     """(version, titles): how many titles the catalogue held after each entry of its log."""
     per_key = Window.partitionBy(table.key).orderBy("_version")

@@ -8,6 +8,7 @@ back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from titlecat.operators import catalog_versions, title_links, upsert
 from titlecat.operators.clean import clean_batch
@@ -96,6 +97,20 @@ def catalog_validity_periods(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "title_catalog"), _recorded_batches(spark, root))
 
 
+def wiped_values_report(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the catalogue that the recorded weekly runs wiped."""
+    return catalog_versions.wiped_values(
+        read_table(spark, root, "title_catalog"), _recorded_batches(spark, root))
+
+
+def genre_trend_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """How each genre's titles, members and scores developed over the recorded weekly runs."""
+    runs = read_table(spark, root, "page_history").groupBy("run_id").agg(
+        F.min("fetched_at").alias("started"))
+    return catalog_versions.genre_trend(read_table(spark, root, "title_catalog"),
+                                        _recorded_batches(spark, root), landed(runs, "run-starts"))
+
+
 def title_credits(spark: SparkSession, root: str) -> DataFrame:
     """Studios, genres, themes and demographics of every title, one name a row."""
     return title_links.title_credits(
