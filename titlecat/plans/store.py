@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlecat.operators import catalog_versions, title_links, upsert
+from titlecat.operators import similar_titles as likeness
 from titlecat.operators.clean import clean_batch
 from titlecat.schema import CATALOG_NAMES
 from titlecat.session import fresh_dir, landed
@@ -120,3 +121,8 @@ def title_credits(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_title_groups(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue entries that carry the same title under different keys."""
     return title_links.duplicate_title_groups(read_table(spark, root, "title_catalog"))
+
+
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The ten titles most like each title by studios, genres, themes and demographics."""
+    return likeness.similar_titles(read_table(spark, root, "title_catalog"))
