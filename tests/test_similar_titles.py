@@ -32,10 +32,13 @@ def test_order_repeats_and_lists_of_names(spark):
     assert similar_titles(catalog.limit(0)).count() == 0
 
 
-def test_many_titles_with_equal_credits(spark):
-    """A third of all titles have the same credits; each still gets the best others."""
-    shared = F.when(F.col("id") % 3 == 0, "Drama").otherwise(
-        F.concat(F.lit("Drama, G"), (F.col("id") % 40).cast("string")))
+def test_equal_credits_and_long_lists(spark):
+    """A third of all titles have the same credits, and some have very many."""
+    number = lambda n: (F.col("id") % n).cast("string")
+    many = F.array_join(F.transform(F.sequence(F.lit(1), 9 + F.col("id") % 5), lambda i: F.concat(
+        F.lit("G"), i.cast("string"))), ", ")
+    shared = (F.when(F.col("id") % 3 == 0, "Drama").when(F.col("id") % 20 == 1, many)
+              .otherwise(F.concat(F.lit("Drama, G"), number(40), F.lit(", H"), number(7))))
     catalog = spark.range(900).select(F.col("id").alias("mal_id"), (F.col("id") % 50).alias("members"),
                                       F.lit(None).cast("string").alias("studios"), shared.alias("genres"),
                                       F.lit(None).cast("string").alias("themes"),

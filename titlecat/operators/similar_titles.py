@@ -1,14 +1,16 @@
 """The titles most like each title by studios, genres, themes and demographics.
 
-Titles with equal credits are compared as one set. Sets are compared only if they share one of
-their rarest credits: two sets with a similarity of at least t share one among the first few of
-each, rarest first. Most sets have enough neighbours at a high t; only the others ask again at a
-lower one, and few are left to meet everything that shares any credit with them.
+Titles with equal credits are one set. Every group of credits that occurs within some set is filed
+with the few smallest sets that hold it. If a set lacks a place there, that many others share the
+same credits with the asker and have fewer besides, so they are nearer: a set's nearest are
+always among those filed under its own groups of credits. No two sets are compared, however many
+hold the same genre, and the work grows with the number of sets. A set of n credits has 2^n groups;
+the rare ones of over `LONG` credits are compared with all that share a credit instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlecat.functions.names import name_tokens
@@ -17,16 +19,19 @@ from titlecat.operators.title_links import TITLE_CREDITS_STORED_SQL
 from titlecat.schema import NAME_LIST_FIELDS
 from titlecat.session import landed
 
-# Least similarity looked for at first, and for the titles that then lack neighbours.
-STEPS = (0.5, 0.25, 0.0)
+LONG = 10
+
+
+def _named(column: str) -> Column:
+    """The names of one list, each with the list's name before it."""
+    names = F.filter(name_tokens(F.col(column)), lambda name: name != "")
+    return F.coalesce(F.transform(names, lambda name: F.concat(F.lit(f"{column}:"), name)),
+                      F.array().cast("array<string>"))
 
 
 def _credits(catalog: DataFrame) -> DataFrame:
     """(mal_id, rank, credits) of titles with credits; `rank` sorts by members, then key."""
-    named = [F.transform(F.filter(name_tokens(F.col(c)), lambda name: name != ""),
-                         lambda name, c=c: F.concat(F.lit(f"{c}:"), name)) for c in NAME_LIST_FIELDS]
-    none = F.array().cast("array<string>")
-    credits = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.coalesce(n, none) for n in named]))))
+    credits = F.array_sort(F.array_distinct(F.flatten(F.array(*map(_named, NAME_LIST_FIELDS)))))
     rank = F.struct(F.col("members").isNull().alias("unknown"), (-F.col("members")).alias("fewer"),
                     F.col("mal_id").alias("id"))
     return catalog.select("mal_id", rank.alias("rank"), credits.alias("credits")).where(
@@ -34,43 +39,53 @@ def _credits(catalog: DataFrame) -> DataFrame:
 
 
 def _credit_sets(titles: DataFrame, most: int) -> DataFrame:
-    """(set, credits, best, codes) of each distinct set of credits.
+    """(set, credits, best, codes, n) of each distinct set of credits.
 
-    `best` holds its first `most` titles by rank, and `codes` its credits as numbers, rarest first.
+    `best` holds its first `most` titles by rank, and `codes` its `n` credits as numbers.
     """
     place = F.row_number().over(Window.partitionBy("credits").orderBy("rank"))
     sets = landed(titles.withColumn("place", place).where(F.col("place") <= most)
                   .groupBy("credits").agg(F.array_sort(F.collect_list("rank")).alias("best"))
                   .select(F.col("best")[0]["id"].alias("set"), "credits", "best"), "credit-sets")
     held = sets.select("set", F.explode("credits").alias("credit"))
-    codes = ordered_position(held.groupBy("credit").count(), [F.col("count"), F.col("credit")], "code")
+    codes = ordered_position(held.select("credit").distinct(), [F.col("credit")], "code")
     coded = held.join(codes, "credit").groupBy("set").agg(
-        F.array_sort(F.collect_list("code")).alias("codes"))
+        F.array_sort(F.collect_list("code")).alias("codes"), F.count(F.lit(1)).alias("n"))
     return landed(sets.join(coded, "set"), "coded-sets")
 
 
-def _nearest(asking: DataFrame, sets: DataFrame, least: float, most: int) -> DataFrame:
-    """(set, near): the first `most` titles with a similarity of `least` or more, own ones included.
+def _likeness(shared: Column) -> Column:
+    return (shared / (F.col("n") + F.col("m") - shared)).alias("similarity")
+
 
-    A pair of sets is compared where both name their first common credit, so it is found once.
+def _by_groups(sets: DataFrame, most: int) -> DataFrame:
+    """(set, other, first, similarity) from the groups of credits that sets have in common.
+
+    A pair can come several times; the highest similarity is the right one for the nearest.
     """
-    size = F.size("codes")
-    first = F.explode(F.slice("codes", F.lit(1), (size - F.ceil(size * least) + 1).cast("int")))
-    ours = asking.select("set", F.col("codes").alias("ours"), first.alias("code"))
-    theirs = sets.select("best", F.col("codes").alias("theirs"), first.alias("code"))
-    n, m = F.size("ours"), F.size("theirs")
-    shared = F.size("shared")
-    pairs = (ours.join(theirs, "code").where(F.least(n, m) >= F.greatest(n, m) * least)
-             .withColumn("shared", F.array_intersect("ours", "theirs"))
+    numbers = F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), "n").cast("int") - 1))
+    group = F.filter("codes", lambda code, place: F.bit_get("number", place) == 1)
+    grouped = landed(sets.where(F.col("n") <= LONG).select(
+        "set", "n", "codes", F.col("best")[0].alias("first"), numbers.alias("number"))
+        .select("set", "n", "first", group.alias("group")), "credit-groups")
+    place = F.row_number().over(Window.partitionBy("group").orderBy("n", "first"))
+    filed = landed(grouped.withColumn("place", place).where(F.col("place") <= most).select(
+        "group", F.col("set").alias("other"), F.col("n").alias("m"), "first"), "smallest-sets")
+    return grouped.select("set", "n", "group").join(filed, "group").select(
+        "set", "other", "first", _likeness(F.size("group")))
+
+
+def _by_credits(sets: DataFrame) -> DataFrame:
+    """(set, other, first, similarity) of all pairs with a long set that share any credit."""
+    ours = sets.select("set", "n", "codes", F.explode("codes").alias("code"))
+    theirs = sets.select(F.col("set").alias("other"), F.col("n").alias("m"), F.col("best")[0].alias(
+        "first"), F.col("codes").alias("others"), F.explode("codes").alias("code"))
+    long = [(ours.where(F.col("n") > LONG), theirs),
+            (ours.where(F.col("n") <= LONG), theirs.where(F.col("m") > LONG))]
+    pairs = [a.join(b, "code").withColumn("shared", F.array_intersect("codes", "others"))
              .where(F.col("shared")[0] == F.col("code"))
-             .select("set", "best", (shared / (n + m - shared)).alias("similarity"))
-             .where(F.col("similarity") >= least))
-    order = Window.partitionBy("set").orderBy(F.desc("similarity"), F.col("best")[0])
-    titles = F.transform("best", lambda rank: F.struct(
-        (-F.col("similarity")).alias("unlike"), rank.alias("rank")))
-    return (pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-            .groupBy("set").agg(F.slice(F.array_sort(F.flatten(F.collect_list(titles))), 1, most)
-                                .alias("near")))
+             .select("set", "other", "first", _likeness(F.size("shared"))) for a, b in long]
+    return pairs[0].unionByName(pairs[1])
 
 
 def similar_titles(catalog: DataFrame, count: int = 10) -> DataFrame:
@@ -81,16 +96,20 @@ def similar_titles(catalog: DataFrame, count: int = 10) -> DataFrame:
     never listed, so a title may have fewer rows or none.
     """
     titles = landed(_credits(catalog), "title-credits")
-    # A title is among its own nearest, so one more is looked for.
-    sets = _credit_sets(titles, count + 1)
-    asking, found = sets, None
-    for least in STEPS:
-        near = landed(_nearest(asking, sets, least, count + 1), "nearest-titles")
-        enough = near.where(F.size("near") > count) if least else near
-        found = enough if found is None else found.unionByName(enough)
-        asking = asking.join(enough, "set", "left_anti")
-    lists = landed(found.join(sets.select("set", "credits"), "set").select("credits", "near"),
-                   "nearest-by-credits")
+    most = count + 1  # a title is among its own nearest
+    sets = _credit_sets(titles, most)
+    order = Window.partitionBy("set").orderBy(F.desc("similarity"), "first")
+    nearest = (_by_groups(sets, most).unionByName(_by_credits(sets)).repartition("set")
+               .groupBy("set", "other", "first").agg(F.max("similarity").alias("similarity"))
+               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most))
+    near = F.transform("best", lambda rank: F.struct(
+        (-F.col("similarity")).alias("unlike"), rank.alias("rank")))
+    lists = (landed(nearest.select("set", "other", "similarity"), "nearest-sets")
+             .join(sets.select(F.col("set").alias("other"), "best"), "other")
+             .groupBy("set").agg(F.slice(F.array_sort(F.flatten(F.collect_list(near))), 1, most)
+                                 .alias("near")))
+    lists = landed(lists.join(sets.select("set", "credits"), "set").select("credits", "near"),
+                   "nearest-titles")
     others = F.slice(F.filter("near", lambda t: t["rank"]["id"] != F.col("mal_id")), 1, count)
     return titles.join(lists, "credits").select("mal_id", F.posexplode(others)).select(
         "mal_id", (F.col("pos") + 1).alias("position"), F.col("col.rank.id").alias("similar_id"),
