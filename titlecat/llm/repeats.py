@@ -150,20 +150,25 @@ def repeated_windows(rows: DataFrame, windows: Windows, crowded: int = 20_000) -
         _list_runs(windows),
         "doc long, text_hash int, first int, count int, key long, digest long"), "anchor-runs")
 
-    keys = (runs.groupBy("key")
-            .agg(F.count(F.lit(1)).alias("total"), F.min("digest").alias("low"),
-                 F.max("digest").alias("high"))
-            .where("total > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")))
+    # What is counted per key is written before it is joined, so that a key with very many runs
+    # can be split among tasks.
+    keys = landed(runs.groupBy("key")
+                  .agg(F.count(F.lit(1)).alias("total"), F.min("digest").alias("low"),
+                       F.max("digest").alias("high"))
+                  .where("total > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")),
+                  "shared-keys")
     shared = landed(runs.join(keys, "key"), "shared-runs")
     alike = shared.where("not mixed").select(*ROW, "first", "count")
 
     mixed = shared.where("mixed")
-    texts = mixed.groupBy("key", "digest").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*ROW, "first", "count")).alias("at"))
+    texts = landed(mixed.groupBy("key", "digest").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*ROW, "first", "count")).alias("at")),
+        "distinct-runs")
     copied = (mixed.join(texts.where("n > 1").select("key", "digest"), ["key", "digest"])
               .select(*ROW, "first", "count"))
-    per_key = texts.groupBy("key").agg((F.count(F.lit(1)) > crowded).alias("crowded"))
-    chosen = (texts.join(per_key, "key")
+    full = landed(texts.groupBy("key").agg((F.count(F.lit(1)) > crowded).alias("crowded"))
+                  .where("crowded"), "crowded-keys")
+    chosen = (texts.join(full, "key", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
               .select("at.*", "key", "n", "crowded").groupBy(*ROW)
               .agg(F.collect_list(F.struct("key", "n", "first", "count", "crowded"))
                    .alias("chosen")))
@@ -177,8 +182,9 @@ def repeated_windows(rows: DataFrame, windows: Windows, crowded: int = 20_000) -
                 .mapInArrow(_resolve_shards(windows),
                             "doc long, text_hash int, first int, count int"))
     single = passages.where("passage is null")
-    often = single.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1")
-    counted = single.join(often.select("key"), "key").select(*ROW, "first",
+    often = landed(single.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1")
+                   .select("key"), "repeated-keys")
+    counted = single.join(often, "key").select(*ROW, "first",
                                                              F.lit(1).alias("count"))
     return (alike.unionByName(copied).unionByName(resolved).unionByName(counted)
             .groupBy(*ROW).agg(F.collect_list(F.struct("first", "count")).alias("found")))
