@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlecat.session import fresh_dir
+from titlecat.session import fresh_dir, landed
 from titlecat.sources.tables import read_table
 
 
@@ -101,6 +101,8 @@ def findings(versions: DataFrame, ledger: DataFrame, text_col: str = "text",
              .select("blob", order.cast("int").alias("order"), "rule", F.explode("spans").alias("s"))
              .groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
                  "s.begin", "order", "rule", "s.end"))).alias("findings")))
+    # Written first, so that the join can split a content that very many rows share.
+    found = landed(found, "findings")
     kept = [c for c in versions.columns if c not in (text_col, "blob", "findings")]
     return (addressed(versions, text_col).select(*kept, "blob").join(found, "blob", "left")
             .withColumn("findings", F.coalesce("findings", F.array().cast(
