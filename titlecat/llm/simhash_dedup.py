@@ -121,8 +121,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document; groups go by their least id."""
-    members = near_duplicate_members(read_table(spark, root, "documents"))
-    least = members.groupBy("group").agg(F.min("id").alias("component_id"))
+    members = landed(near_duplicate_members(read_table(spark, root, "documents")), "members")
+    least = landed(members.groupBy("group").agg(F.min("id").alias("component_id")), "least-ids")
     return members.join(least, "group").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
         .alias("fingerprint"), "component_id")
