@@ -38,6 +38,14 @@ def test_links_equal_comparing_all(spark):
     assert link_embeddings(df.where(F.lit(False))).count() == 0
 
 
+def test_vectors_of_another_length_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 0), (2, [2.0, 0.0, 0.0], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], 0),
+            (5, [0.0, 1.0, 0.0], 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert {tuple(r) for r in link_embeddings(df).collect()} == {
+        (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4), (5, 0, 5)}
+
+
 def test_dense_groups_are_joined(spark):
     rng = np.random.default_rng(8)
     first, second = np.eye(32)[0], 0.95 * np.eye(32)[0] + np.sqrt(1 - 0.95 ** 2) * np.eye(32)[1]

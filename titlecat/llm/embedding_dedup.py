@@ -203,8 +203,8 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
                     draws: int = 8, recall: float = 0.99, most_rounds: int = 4) -> DataFrame:
     """(id, n_links, component_id) of every row; only rows with equal labels can link.
 
-    Vectors that are null, zero or hold null or non-finite parts, and rows without label or id,
-    link with nothing. Equal vectors are compared once and count as linked to each other.
+    Vectors that are null, zero or hold null or non-finite parts, vectors of another length than
+    most, and rows without label or id, link with nothing. Equal vectors are compared once and count as linked to each other.
     """
     part = F.col(vector_col).cast("array<float>")
     whole = F.coalesce(F.forall(part, lambda x: x.isNotNull() & ~F.isnan(x) & (
@@ -214,9 +214,11 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = given.where("id is not null and label is not null and vector is not null")
     vectors = landed(usable.groupBy("label", "vector").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    lengths = vectors.groupBy(F.size("vector").alias("width")).agg(F.sum("copies").alias("n"))
+    width = (lengths.orderBy(F.desc("n"), F.desc("width")).first() or [0])[0]
+    vectors = vectors.where(F.size("vector") == width)
     counts = {r.label: r["count"] for r in vectors.groupBy("label").count().orderBy(
         F.desc("count")).limit(1).collect()}
-    width = (vectors.select(F.size("vector")).first() or [0])[0]
 
     graph = groups = None
     for number in range(most_rounds):
