@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,20 @@ def test_lost_runs_come_back_once(spark):
     assert refused == {"timestamp_fine missing", "known stato"}
     again = restore_runs(table, log, f"{folder}/refused-again")
     assert again.count() == len(restored) and again.where("recovered").count() == 0
+
+
+def test_restores_at_once_add_each_run_once(spark):
+    runs = spark.read.parquet(f"{data_root('sf0.001')}/etl_runs.parquet")
+    folder = fresh_dir(spark, "restore-test")
+    lines = run_log_rows_as_text(runs)
+    RunTable(spark, f"{folder}/runs").seed(runs.where("id % 2 = 0"))
+
+    def restore(n):
+        table = RunTable(spark, f"{folder}/runs")
+        return restore_runs(table, lines, f"{folder}/refused-{n}").where("recovered").count()
+
+    with ThreadPoolExecutor(2) as pool:
+        added = list(pool.map(restore, range(2)))
+    assert sorted(added) == [0, runs.where("id % 2 = 1").count()]
+    rows = RunTable(spark, f"{folder}/runs").read()
+    assert rows.count() == rows.select("id").distinct().count() == runs.count()

@@ -1,8 +1,8 @@
 """The whole weekly job: fetch, raw snapshot, clean, clean snapshot, upsert, audit.
 
 Every job works on one lasting store folder and builds on what earlier jobs left there:
-`catalog` (a keyed table), `runs` (the run table), `run_log_csv`, and
-`jobs/<start>_<id>` with what one job landed. The catalogue and the run table are seeded only
+`catalog` (a keyed table), `runs` (the run table), `run_log_csv` with a small log of what was written
+to it (`run_log_csv_claims`), and `jobs/<start>_<id>` with what one job landed. The catalogue and the run table are seeded only
 when they are absent. A job lands every intermediate result once, so no stage re-reads the
 source per action and a lost executor only recomputes from the last landed table:
 
@@ -20,12 +20,12 @@ source per action and a lost executor only recomputes from the last landed table
    committed by one entry of the catalogue's log that holds its rows' folder and its audit row, so
    that neither stands without the other. A run whose commit is refused or fails is noted there as
    failed, changes no title, and the next run goes on;
-6. audit: the new entries' audit rows are appended to the CSV run log and to the run table.
+6. audit: the new entries' audit rows are appended to the run table and to the CSV run log.
 
 Runs that the run table holds are left out, so a job that starts again after a crash goes on behind
 the last committed run. If a stage before the commits fails, one failed audit row records the counts
 of the stages that finished, in both sinks, and the error is raised again. A failing audit sink is
-logged and never blocks the other sink; the next job files what the run table lacks.
+logged and never blocks the other sink; the next job gives each sink the committed runs it lacks.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ from titlecat.schema import (CATALOG_NAMES, CATALOG_RULES, CLEAN_COLUMNS, RUN_LO
                              RUN_LOG_RULES, STATUS_FAILED, ddl)
 from titlecat.session import fresh_dir, landed
 from titlecat.sources import snapshots as snap
+from titlecat.sources.commit_log import CommitLog
 from titlecat.sources.landed_pages import (
     DEFAULT_MAX_PAGES,
     failed_first_pages,
@@ -100,27 +101,59 @@ AUDIT_COLUMNS = [("run_id", "bigint")] + [
 AUDIT_SCHEMA = ddl(AUDIT_COLUMNS)
 
 
-def _file(run_table: RunTable, csv_log: str, rows: DataFrame, **notes) -> DataFrame:
-    """Append audit rows to the CSV log and the run table, neither of which blocks the other."""
-    rows = conform(rows.withColumn("id", F.lit(None)), RUN_LOG_RULES, "run_id")
-    snap.append_run_log_csv(rows, csv_log)
+def _as_run_rows(spark: SparkSession, audits: list[tuple]) -> DataFrame:
+    rows = spark.createDataFrame(audits, AUDIT_SCHEMA).withColumn("id", F.lit(None))
+    return conform(rows, RUN_LOG_RULES, "run_id")
+
+
+def _append_to_table(run_table: RunTable, rows: DataFrame, **notes) -> DataFrame:
     try:
         return run_table.append(rows, [F.col("run_id").asc()], **notes)
-    except Exception:  # a failing run table never undoes the load or the CSV log
+    except Exception:  # a failing run table never undoes the load or stops the CSV log
         log.exception("could not append audit rows to the run table")
         return rows
 
 
+def _committed_audits(titles: KeyedTable, after: int, last: int) -> list[tuple]:
+    """The audit rows in the catalogue's log entries from `after` + 1 to `last`."""
+    entries = map(titles.log.entry, range(after + 1, last + 1))
+    return [tuple(entry["run"].values()) for entry in entries if "run" in entry]
+
+
+def _log_committed_runs(titles: KeyedTable, csv_log: str, last: int) -> None:
+    """Append to the CSV log the committed runs up to entry `last` that it lacks.
+
+    A job claims the runs before it writes them, so that no other job writes them too, and gives
+    them back if the write fails. Runs claimed by a job that crashed are only in the run table.
+    """
+    claims = CommitLog(titles.spark, f"{csv_log}_claims")
+
+    def logged() -> int:
+        return next((entry["last"] for _, entry in claims.newest_first()), 0)
+
+    if logged() >= last:
+        return
+    number = claims.append(lambda: {"after": logged(), "last": max(last, logged())})
+    after = claims.entry(number)["after"]
+    audits = _committed_audits(titles, after, last)
+    if audits and not snap.append_run_log_csv(_as_run_rows(titles.spark, audits), csv_log):
+        if claims.numbers()[-1] == number:
+            claims.append(lambda: {"after": after, "last": after})
+
+
 def file_committed_runs(titles: KeyedTable, run_table: RunTable, csv_log: str) -> DataFrame:
-    """Append the audit rows of all runs that the catalogue's log has and the run table lacks."""
-    filed, entries = run_table.filed(), []
-    for number, entry in titles.log.newest_first():
-        if number <= filed:
-            break
-        entries.append((number, entry))
-    audits = [tuple(entry["run"].values()) for _, entry in entries if "run" in entry]
-    rows = titles.spark.createDataFrame(audits, AUDIT_SCHEMA)
-    return _file(run_table, csv_log, rows, filed=entries[0][0]) if audits else rows
+    """Append the audit rows of committed runs to the run table and the CSV log, once to each.
+
+    Each of the two gets what it lacks, whatever became of the other. The table comes first, so a
+    line of the log without a row in the table is a run that the table lost.
+    """
+    last = max(titles.log.numbers(), default=0)
+    audits = _committed_audits(titles, run_table.filed(), last)
+    rows = _as_run_rows(titles.spark, audits)
+    if audits:
+        rows = _append_to_table(run_table, rows, filed=last)
+    _log_committed_runs(titles, csv_log, last)
+    return rows
 
 
 def _record_failure(run_table: RunTable, csv_log: str, spark: SparkSession, started: dt.datetime,
@@ -129,7 +162,9 @@ def _record_failure(run_table: RunTable, csv_log: str, spark: SparkSession, star
     row = (None, str(started), str(ended), str(round((ended - started).total_seconds(), 1)),
            counts.get("extracted", 0), counts.get("transformed", 0), 0, STATUS_FAILED,
            f"{type(error).__name__}: {error}")
-    _file(run_table, csv_log, spark.createDataFrame([row], AUDIT_SCHEMA))
+    rows = _as_run_rows(spark, [row])
+    _append_to_table(run_table, rows)
+    snap.append_run_log_csv(rows, csv_log)
 
 
 def _commit_runs(titles: KeyedTable, audits: DataFrame, changes: dict[str, str]) -> list[int]:
