@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from titlecat.operators.components import connected_components
 from titlecat.llm.simhash_dedup import (drop_near_duplicates, fingerprint, fingerprint_groups,
-                                        near_duplicate_members)
+                                        near_duplicate_members, near_fingerprints)
 
 
 def groups(nodes, linked):
@@ -64,6 +64,13 @@ def test_groups_equal_comparing_all(spark):
         assert {p: got.get(p, p) for p in set(prints)} == want
 
 
+def test_fingerprint_segments_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "p"))
+    pairs = near_fingerprints(spark.read.parquet(str(tmp_path / "p")), 3)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_per_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(200))
     rows = [(5, text, "a"), (3, text + " more", "b"), (None, text, "c"), (9, None, "d"), (8, "", "e"), (None, "left alone with no id", "g"),

@@ -59,9 +59,8 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
     return landed(rows.mapInArrow(run, "id long, text_hash long, fingerprint long"), "fingerprints")
 
 
-def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
-    """(fingerprint, group) for fingerprints linked to others by `distance` bits or fewer."""
-    distinct = landed(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+def near_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, other): pairs of different fingerprints that differ in `distance` bits or fewer."""
     segments = distance // 2 + 1
     edges = [64 * i // segments for i in range(segments + 1)]
 
@@ -76,14 +75,21 @@ def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
             keys += [F.struct(F.lit(i).alias("segment"), v.alias("value")) for v in near]
         return F.inline(F.array(*keys))
 
-    filed = distinct.select("fingerprint", under(flips=False))
-    sought = distinct.select(F.col("fingerprint").alias("other"), under(flips=True))
-    links = (filed.join(sought, ["segment", "value"])
-             .where(F.col("fingerprint") < F.col("other"))
-             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= distance)
-             .select("fingerprint", "other"))
-    return connected_components(links).select(F.col("node").alias("fingerprint"),
-                                              F.col("component").alias("group"))
+    # Each fingerprint gives dozens of rows, which size estimates leave out. Without the hints,
+    # Spark broadcasts them all and the driver runs out of memory.
+    filed = distinct.select("fingerprint", under(flips=False)).hint("merge")
+    sought = distinct.select(F.col("fingerprint").alias("other"), under(flips=True)).hint("merge")
+    return (filed.join(sought, ["segment", "value"])
+            .where(F.col("fingerprint") < F.col("other"))
+            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= distance)
+            .select("fingerprint", "other"))
+
+
+def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, group) for fingerprints linked to others by `distance` bits or fewer."""
+    distinct = landed(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    return connected_components(near_fingerprints(distinct, distance)).select(
+        F.col("node").alias("fingerprint"), F.col("component").alias("group"))
 
 
 def near_duplicate_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
