@@ -7,11 +7,13 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import normalise
 from tests.conftest import data_root
 from titlecat.operators import run_reports
 from titlecat.operators.upsert import refresh_catalog
+from titlecat.schema import CATALOG_COLUMNS, RAW_RECORD_DDL, ddl
 from titlecat.sources import landed_pages
 from titlecat.streaming import failed_run_alerts, page_extract, record_ingest, run_health
 
@@ -100,3 +102,17 @@ def test_record_ingest_survives_a_run_whose_batch_becomes_empty(spark):
     got = record_ingest.run_record_ingest(spark, landing, records.schema, catalog, out)
     want = refresh_catalog(catalog, rows)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_record_ingest_keeps_many_runs_in_few_folders(spark, tmp_path):
+    # 300 made-up runs with one title each.
+    schema = StructType.fromDDL(f"run_id bigint, page int, pos int, {RAW_RECORD_DDL}")
+    rows = [{"run_id": run, "page": 1, "pos": 0, "mal_id": str(run), "title": f"t{run}"}
+            for run in range(1, 301)]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/arrival-0")
+    catalog = spark.createDataFrame([], ddl(CATALOG_COLUMNS))
+    got = record_ingest.run_record_ingest(spark, landing, schema, catalog, out)
+    assert {r.mal_id for r in got.collect()} == set(range(1, 301))
+    for table in ("landed", "run_keys"):
+        assert len([f for f in os.listdir(f"{out}/{table}") if "=" in f]) == 2
