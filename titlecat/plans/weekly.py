@@ -282,8 +282,8 @@ def fetch_and_land(responses: DataFrame, path: str,
     answer, are reported in `path`/failed_first_pages.
     """
     pages, _ = _land(fetch_recorded(responses, max_pages), f"{path}/pages")
-    judged = judge_pages(pages, max_pages)
-    failed_first_pages(walks_from_judged(judged, responses, max_pages)).write.parquet(
+    first = judge_pages(pages.where("page = 1"), max_pages)
+    failed_first_pages(walks_from_judged(first, responses, max_pages)).write.parquet(
         f"{path}/failed_first_pages")
     return pages
 
