@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from titlecat.llm.embedding_dedup import _group_links, link_embeddings
+from titlecat.llm import embedding_dedup
+from titlecat.llm.embedding_dedup import _compare_groups, _group_links, link_embeddings
 from titlecat.llm.preference_format import format_preferences
 
 
@@ -80,6 +81,32 @@ def test_pairs_beside_a_large_group_are_found(spark):
     assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links.tolist()))
 
 
+def test_far_vectors_give_no_edges(spark):
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(900, 64))
+    vectors[600:] = vectors[300:600] + rng.normal(size=(300, 64)) * 0.1
+    members = spark.createDataFrame([(0, i, i, v.tolist()) for i, v in enumerate(vectors)],
+                                    "cell long, id long, side long, vector array<float>")
+    edges = _compare_groups(members, ["cell"], 12, 0.73).collect()
+    assert sorted((e.a, e.b) for e in edges) == sorted(
+        pair for i in range(300, 600) for pair in ((i, i + 300), (i + 300, i)))
+    assert all(e.beyond and e.cosine > 0.95 for e in edges)
+
+
+def test_links_across_many_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF", 32)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 64)
+    rng = np.random.default_rng(12)
+    vectors = np.repeat(rng.normal(size=(250, 24)), 4, axis=0) + rng.normal(size=(1000, 24)) * 0.15
+    vectors[:200] = np.eye(24)[0] + rng.normal(size=(200, 24)) * 0.03
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors.astype(np.float32))],
+                               "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in link_embeddings(df).collect()}
+    assert got == dict(enumerate(((unit @ unit.T >= 0.93).sum(1) - 1).tolist()))
+
+
 def test_preference_pairs(spark):
     # Invented chat turns.
     ask, good, bad = ("user", "Hi?"), ("assistant", "Yes"), ("assistant", "No no")
