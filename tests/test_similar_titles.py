@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck
-from titlecat.operators.similar_titles import SIMILAR_TITLES_SQL, similar_titles
+from titlecat.operators.similar_titles import (SIMILAR_TITLES_SQL, _by_groups, _credit_sets, _credits,
+                                               similar_titles)
 from titlecat.plans import store
 from titlecat.schema import NAME_LIST_FIELDS
 
@@ -50,3 +51,10 @@ def test_equal_credits_and_long_lists(spark):
                       for other, (members, theirs) in rows.items() if other != key)[:10]
         want += [(key, place, other, -unlike) for place, (unlike, _, other) in enumerate(near, 1)]
     assert_same_rows(similar_titles(catalog), want)
+
+
+def test_a_set_meets_itself_once(spark):
+    catalog = spark.createDataFrame([(1, 5, "Oak", "Drama, Comedy, Sports", None, None),
+                                     (2, 4, "Elm", "Drama, Horror", None, None)], COLUMNS)
+    pairs = [tuple(r) for r in _by_groups(_credit_sets(_credits(catalog), 11), 11).collect()]
+    assert sorted(pairs) == [(1, 1, 1.0), (1, 2, 1 / 6), (2, 1, 1 / 6), (2, 2, 1.0)]

@@ -41,12 +41,14 @@ def _credits(catalog: DataFrame) -> DataFrame:
 def _credit_sets(titles: DataFrame, most: int) -> DataFrame:
     """(set, credits, best, codes, n) of each distinct set of credits.
 
-    `best` holds its first `most` titles by rank, and `codes` its `n` credits as numbers.
+    `best` holds its first `most` titles by rank, and `codes` its `n` credits as numbers. `set` numbers
+    the sets by the rank of their first title.
     """
     place = F.row_number().over(Window.partitionBy("credits").orderBy("rank"))
-    sets = landed(titles.withColumn("place", place).where(F.col("place") <= most)
-                  .groupBy("credits").agg(F.array_sort(F.collect_list("rank")).alias("best"))
-                  .select(F.col("best")[0]["id"].alias("set"), "credits", "best"), "credit-sets")
+    sets = (titles.withColumn("place", place).where(F.col("place") <= most)
+            .groupBy("credits").agg(F.array_sort(F.collect_list("rank")).alias("best")))
+    first = [F.col("best")[0][part] for part in ("unknown", "fewer", "id")]
+    sets = landed(ordered_position(sets, first, "set"), "credit-sets")
     held = sets.select("set", F.explode("credits").alias("credit"))
     codes = ordered_position(held.select("credit").distinct(), [F.col("credit")], "code")
     coded = held.join(codes, "credit").groupBy("set").agg(
@@ -59,32 +61,35 @@ def _likeness(shared: Column) -> Column:
 
 
 def _by_groups(sets: DataFrame, most: int) -> DataFrame:
-    """(set, other, first, similarity) from the groups of credits that sets have in common.
+    """(set, other, similarity) from the groups of credits that sets have in common.
 
     A pair can come several times; the highest similarity is the right one for the nearest.
     """
     numbers = F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), "n").cast("int") - 1))
     group = F.filter("codes", lambda code, place: F.bit_get("number", place) == 1)
     grouped = landed(sets.where(F.col("n") <= LONG).select(
-        "set", "n", "codes", F.col("best")[0].alias("first"), numbers.alias("number"))
-        .select("set", "n", "first", group.alias("group")), "credit-groups")
-    place = F.row_number().over(Window.partitionBy("group").orderBy("n", "first"))
+        "set", "n", "codes", numbers.alias("number")).select("set", "n", group.alias("group"))
+        .withColumn("hash", F.xxhash64("group")), "credit-groups")
+    # Sorting by the hash first spares most comparisons of arrays.
+    place = F.row_number().over(Window.partitionBy("hash", "group").orderBy("n", "set"))
     filed = landed(grouped.withColumn("place", place).where(F.col("place") <= most).select(
-        "group", F.col("set").alias("other"), F.col("n").alias("m"), "first"), "smallest-sets")
-    return grouped.select("set", "n", "group").join(filed, "group").select(
-        "set", "other", "first", _likeness(F.size("group")))
+        "hash", "group", F.col("set").alias("other"), F.col("n").alias("m")), "smallest-sets")
+    # Most groups occur in one set only. A set meets itself once, by all its credits.
+    return (grouped.join(filed, ["hash", "group"])
+            .where((F.col("set") != F.col("other")) | (F.size("group") == F.col("n")))
+            .select("set", "other", _likeness(F.size("group"))))
 
 
 def _by_credits(sets: DataFrame) -> DataFrame:
-    """(set, other, first, similarity) of all pairs with a long set that share any credit."""
+    """(set, other, similarity) of all pairs with a long set that share any credit."""
     ours = sets.select("set", "n", "codes", F.explode("codes").alias("code"))
-    theirs = sets.select(F.col("set").alias("other"), F.col("n").alias("m"), F.col("best")[0].alias(
-        "first"), F.col("codes").alias("others"), F.explode("codes").alias("code"))
+    theirs = sets.select(F.col("set").alias("other"), F.col("n").alias("m"),
+                         F.col("codes").alias("others"), F.explode("codes").alias("code"))
     long = [(ours.where(F.col("n") > LONG), theirs),
             (ours.where(F.col("n") <= LONG), theirs.where(F.col("m") > LONG))]
     pairs = [a.join(b, "code").withColumn("shared", F.array_intersect("codes", "others"))
              .where(F.col("shared")[0] == F.col("code"))
-             .select("set", "other", "first", _likeness(F.size("shared"))) for a, b in long]
+             .select("set", "other", _likeness(F.size("shared"))) for a, b in long]
     return pairs[0].unionByName(pairs[1])
 
 
@@ -98,9 +103,9 @@ def similar_titles(catalog: DataFrame, count: int = 10) -> DataFrame:
     titles = landed(_credits(catalog), "title-credits")
     most = count + 1  # a title is among its own nearest
     sets = _credit_sets(titles, most)
-    order = Window.partitionBy("set").orderBy(F.desc("similarity"), "first")
+    order = Window.partitionBy("set").orderBy(F.desc("similarity"), "other")
     nearest = (_by_groups(sets, most).unionByName(_by_credits(sets)).repartition("set")
-               .groupBy("set", "other", "first").agg(F.max("similarity").alias("similarity"))
+               .groupBy("set", "other").agg(F.max("similarity").alias("similarity"))
                .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most))
     near = F.transform("best", lambda rank: F.struct(
         (-F.col("similarity")).alias("unlike"), rank.alias("rank")))
