@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from titlecat.llm.mapping import map_column
-from titlecat.llm.memo import Memo
+from titlecat.llm.memo import Memo, only_one
 from titlecat.sources.tables import read_table
 
 # The pattern published with the rank files; each match is encoded separately.
@@ -164,9 +164,8 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
             for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
-@lru_cache(maxsize=2)
 def _encoder(rank_file: bytes) -> Memo:
-    """Packed ids of each piece, from one transducer per Python process.
+    """Packed ids of each piece, from one transducer.
 
     Packed 32-bit numbers join without an object for each.
     """
@@ -208,7 +207,7 @@ def encode_texts(df: DataFrame, ranks: bytes, text_col: str = "text",
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def convert(text):
-        pieces = _encoder(shared.value)
+        pieces = only_one(_encoder, shared.value)
         return np.frombuffer(b"".join(map(pieces.__getitem__, SPLIT.findall(text or ""))), "i4")
 
     return map_column(df, text_col, ids_col, T.ArrayType(T.IntegerType()),

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 
 from titlecat.session import landed
 from titlecat.llm.mapping import map_column
-from titlecat.llm.memo import Memo
+from titlecat.llm.memo import Memo, only_one
 from titlecat.sources.tables import read_table
 
 WORD = regex.compile(r"\p{L}+")
@@ -33,6 +32,8 @@ BEGINNINGS = range(4, 9)
 OFTEN = 3
 OFTEN_BIT = 1 << 30
 BUCKETS = 1 << 14
+# Words whose terms a process keeps while texts are read to learn from: each has up to seven.
+WORDS_KEPT = 50_000
 
 
 def word_terms(word: str) -> tuple[int, ...]:
@@ -42,6 +43,10 @@ def word_terms(word: str) -> tuple[int, ...]:
     return ~(hashes[0] % BUCKETS), *(h & (OFTEN_BIT - 1) for h in hashes)
 
 
+def _all_terms(words: int) -> Memo:
+    return Memo(word_terms, words)
+
+
 def text_terms(text: str | None, terms_of: dict[str, tuple[int, ...]]) -> list[int]:
     """The distinct terms of a text; those mentioned often come a second time, marked."""
     counts: dict[int, int] = defaultdict(int)
@@ -133,10 +138,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    terms_of = Memo(word_terms)
     rows = landed(map_column(texts.join(F.broadcast(chosen), "doc_id"), "text", "terms",
                              T.ArrayType(T.IntegerType()), pa.list_(pa.int32()),
-                             lambda text: text_terms(text, terms_of))
+                             lambda text: text_terms(text, only_one(_all_terms, WORDS_KEPT)))
                   .select("toxic", "terms"), "labelled-terms")
     total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     clean = total - toxic
@@ -157,9 +161,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
                        data["toxic"].to_numpy().astype(float), terms)
 
 
-@lru_cache(maxsize=1)
 def _known_terms(terms: frozenset[int]) -> Memo:
-    """Per process: each word's bucket, and its terms that a machine knows, plain or marked."""
+    """Each word's bucket, and its terms that a machine knows, plain or marked."""
     return Memo(lambda word: tuple(t for t in word_terms(word)
                                    if t < 0 or t in terms or t | OFTEN_BIT in terms))
 
@@ -174,7 +177,7 @@ def score_texts(docs: DataFrame, machine: FactorizationMachine, text_col: str =
 
     def convert(text):
         fitted, terms = shared.value
-        return fitted.score(text_terms(text, _known_terms(terms)))
+        return fitted.score(text_terms(text, only_one(_known_terms, terms)))
 
     return map_column(docs, text_col, score_col, T.DoubleType(), pa.float64(), convert)
 
